@@ -25,6 +25,14 @@ def collect_at_most(rows: DataFrame, limit: int, what: str) -> list[Row]:
     return collected
 
 
+def arrow_table_of_at_most(rows: DataFrame, limit: int, what: str) -> pa.Table:
+    """The same as an Arrow table, for statistics with many cells."""
+    table = rows.limit(limit + 1).toArrow()
+    if table.num_rows > limit:
+        raise ValueError(f"expected at most {limit:,} {what}")
+    return table
+
+
 def distinct_days(rows: DataFrame, day: Column | str) -> list[date]:
     """The distinct non-null values of a date column, in order."""
     days = rows.select(day).dropna().distinct()

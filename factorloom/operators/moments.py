@@ -6,20 +6,24 @@ matrix. Matrices of disjoint rows add up, so splits and growing windows cost no
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from factorloom.functions.vectors import from_matrix, to_matrix
+from factorloom.functions.vectors import from_matrix
 
 _MAX_CELLS = 20_000_000
 # A variance this small against the mean square is what floating point leaves of a constant.
 _CONSTANT_TOLERANCE = 1e-13
 
+# Gives the vectors of a batch of rows as a matrix.
+Vectors = Callable[[pa.RecordBatch], np.ndarray]
+
 
 @dataclass(frozen=True)
 class Moments:
@@ -59,9 +63,9 @@ class Moments:
 
 
 def moments_by_group(
-    rows: DataFrame, vector: Column, width: int, group: Column, group_count: int
+    rows: DataFrame, vectors: Vectors, width: int, group_count: int
 ) -> list[Moments]:
-    """The moments of groups 0 to ``group_count - 1``; other rows are left out.
+    """The moments of the rows whose ``group`` is 0, 1 and so on up to ``group_count - 1``.
 
     Each task multiplies its own rows, and Spark adds the tasks' matrices cell by cell. What is
     collected depends on ``width`` and ``group_count`` alone.
@@ -70,9 +74,8 @@ def moments_by_group(
     if group_count * len(upper_rows) > _MAX_CELLS:
         raise ValueError(f"{group_count} matrices of width {width} are too large to collect")
     cells = (
-        rows.select(group.cast("int").alias("group"), vector.alias("vector"))
-        .where(F.col("group").between(0, group_count - 1))
-        .mapInArrow(_task_products, "group int, cells array<double>")
+        rows.where(F.col("group").between(0, group_count - 1))
+        .mapInArrow(partial(_task_products, vectors), "group int, cells array<double>")
         .select("group", F.posexplode("cells").alias("cell", "value"))
         .groupBy("group", "cell")
         .agg(F.sum("value").alias("value"))
@@ -85,16 +88,12 @@ def moments_by_group(
     return [Moments(matrix) for matrix in matrices]
 
 
-def moments_of(rows: DataFrame, vector: Column, width: int) -> Moments:
-    return moments_by_group(rows, vector, width, F.lit(0), 1)[0]
-
-
-def _task_products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _task_products(vectors: Vectors, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     totals: dict[int, np.ndarray] = {}
     for batch in batches:
-        groups, vectors = batch["group"].to_numpy(), to_matrix(batch["vector"])
+        groups, matrix = batch["group"].to_numpy(), vectors(batch)
         for group in np.unique(groups):
-            members = vectors[groups == group]
+            members = matrix[groups == group]
             sums = members.sum(axis=0, keepdims=True)
             products = np.block([[len(members), sums], [sums.T, members.T @ members]])
             totals[group] = totals.get(group, 0) + products

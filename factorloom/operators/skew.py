@@ -7,6 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from factorloom.operators.bounded import broadcast_if_at_most
 from factorloom.operators.reuse import materialize
 
 MAX_GROUP_ROWS_SETTING = "spark.factorloom.maxGroupRows"
@@ -31,10 +32,8 @@ def by_group_size(
     keys = list(keys)
     sizes = rows.groupBy(*keys).count()
     oversized = materialize(sizes.where(F.col("count") > max_group_rows(rows.sparkSession)))
-    oversized_count = oversized.count()
-    if not oversized_count:
+    if oversized.isEmpty():
         return in_one_task(rows)
-    if oversized_count <= _MAX_BROADCAST_KEYS:
-        oversized = F.broadcast(oversized)
+    oversized = broadcast_if_at_most(oversized, _MAX_BROADCAST_KEYS)
     ordinary = in_one_task(rows.join(oversized, keys, "left_anti"))
     return ordinary.unionByName(across_tasks(rows.join(oversized, keys, "left_semi")))

@@ -1,6 +1,6 @@
 """The price and volume factors, and their scaling."""
 
-from factorloom.plans.factors.scaling import factor_select_standardize
+from factorloom.plans.factors.outliers import factor_select_standardize
 from factorloom.plans.factors.smoothing import smoothed_trend_factors
 from factorloom.plans.factors.themes import (
     candle_factors,

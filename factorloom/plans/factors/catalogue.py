@@ -10,6 +10,8 @@ from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from itertools import product
 
+import numpy as np
+
 from factorloom.operators.rolling import Frame
 
 WINDOW_LENGTHS = (5, 10, 20, 60)
@@ -143,6 +145,8 @@ def _numbered_factors() -> list[Factor]:
 FACTORS = tuple(_numbered_factors())
 FACTOR_NAMES = tuple(factor.name for factor in FACTORS)
 FAMILIES = tuple(dict.fromkeys(factor.family for factor in FACTORS))
+# Momentum, volatility and drawdown over 20 bars.
+HEADLINE_FACTORS = ("alpha_003", "alpha_023", "alpha_103")
 
 
 def factors_named(names: Iterable[str]) -> list[Factor]:
@@ -155,3 +159,9 @@ def factors_named(names: Iterable[str]) -> list[Factor]:
 
 def factors_of_theme(theme: str) -> list[Factor]:
     return [factor for factor in FACTORS if factor.theme == theme]
+
+
+def family_membership(names: Iterable[str]) -> np.ndarray:
+    """One row per family and one column per named factor, 1 where the factor belongs."""
+    families = [factor.family for factor in factors_named(names)]
+    return np.array([[member == family for member in families] for family in FAMILIES], float)

@@ -7,16 +7,15 @@ copies, caches and shuffles one array several times faster than 120 separate col
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from itertools import groupby
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from factorloom.functions.exchange import on_main_board
-from factorloom.functions.vectors import array_literal, total
+from factorloom.functions.vectors import array_literal
 from factorloom.operators.rolling import Rolling
 from factorloom.plans.factors import catalogue
-from factorloom.plans.factors.catalogue import FACTORS, Factor, factors_named
+from factorloom.plans.factors.catalogue import FACTORS, Factor
 from factorloom.plans.market.universe import with_special_treatment
 from factorloom.sources.tables import BAR_KEY
 
@@ -43,7 +42,8 @@ def factor_vectors(
     """The same values as a panel."""
     names = [factor.name for factor in factors]
     vector = F.expr(f"array({', '.join(f'`{name}`' for name in names)})")
-    return factor_columns(bars, factors, keep).select(*BAR_KEY, *keep, as_factors(vector, names))
+    labelled = vector.alias("factors", metadata={"names": names})
+    return factor_columns(bars, factors, keep).select(*BAR_KEY, *keep, labelled)
 
 
 def eligible_panel(
@@ -61,11 +61,6 @@ def eligible_panel(
     return panel.where(~F.col("under_st")).drop("under_st")
 
 
-def as_factors(vector: Column, names: Sequence[str]) -> Column:
-    """Label an array as a panel's ``factors`` column."""
-    return vector.alias("factors", metadata={"names": list(names)})
-
-
 def factor_names(panel: DataFrame) -> list[str]:
     return panel.schema["factors"].metadata["names"]
 
@@ -81,16 +76,5 @@ def name_of_slot(panel: DataFrame) -> Column:
     return F.get(array_literal(factor_names(panel), "string"), "slot").alias("factor")
 
 
-def family_totals(panel: DataFrame, vector: str) -> dict[str, Column]:
-    """Per factor family, the sum of its elements in a ``vector`` laid out like the panel's."""
-    totals: dict[str, Column] = {}
-    start = 1
-    for family, members in groupby(factors_named(factor_names(panel)), lambda f: f.family):
-        size = len(list(members))
-        totals[family] = totals.get(family, 0) + total(F.slice(vector, start, size))
-        start += size
-    return totals
-
-
 def _aliased(expressions: Mapping[str, str], suffix: str = "") -> list[str]:
     return [f"{expression}{suffix} AS {name}" for name, expression in expressions.items()]

@@ -1,109 +1,103 @@
-"""Making factors comparable by scaling each within its day."""
+"""Making factors comparable by scaling each within its day.
+
+A day's means and deviations are aggregated and sent to the rows, which stay where they are.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from factorloom.functions.numeric import z_score
-from factorloom.functions.vectors import collect_in_order
-from factorloom.operators.bounded import broadcast_if_at_most
-from factorloom.operators.order_statistics import medians
-from factorloom.operators.reuse import materialize
-from factorloom.operators.skew import by_group_size
-from factorloom.plans.factors.catalogue import factors_named
-from factorloom.plans.factors.panel import (
-    as_factors,
-    eligible_panel,
-    factor_names,
-    factor_values,
-    name_of_slot,
-)
-from factorloom.plans.market.bars import Market
-
-# Momentum, volatility and drawdown over 20 bars.
-HEADLINE_FACTORS = ("alpha_003", "alpha_023", "alpha_103")
-# Values further than this many median absolute deviations from the median are clipped.
-CLIP_DEVIATIONS = 5
-
-_MAX_BROADCAST_STATISTICS = 5_000_000
-_CROSS_SECTION = ["dt", "slot"]
-
-
-def scaled_by_day(panel: DataFrame) -> DataFrame:
-    """The panel with each factor as a z-score within its day; missing values become 0.
-
-    The days' means and deviations come to the rows, which stay where they are. The panel is read
-    twice, so persist it first.
-    """
-    names = factor_names(panel)
-    statistics = (
-        factor_values(panel, "dt")
-        .groupBy(*_CROSS_SECTION)
-        .agg(F.avg("value").alias("mean"), F.stddev_samp("value").alias("deviation"))
-        .groupBy("dt")
-        .agg(*(collect_in_order(name, "slot").alias(name) for name in ("mean", "deviation")))
-    )
-    statistics = broadcast_if_at_most(statistics, _MAX_BROADCAST_STATISTICS // len(names))
-    scaled = F.transform(
-        "factors", lambda value, slot: z_score(value, F.col("mean")[slot], F.col("deviation")[slot])
-    )
-    others = [name for name in panel.columns if name != "factors"]
-    return panel.join(statistics, "dt").select(*others, as_factors(scaled, names))
+from factorloom.functions.numeric import NEGLIGIBLE_SPREAD, z_score
+from factorloom.functions.vectors import from_matrix, to_matrix
+from factorloom.operators.bounded import MAX_DAYS, arrow_table_of_at_most, broadcast_if_at_most
+from factorloom.operators.moments import Moments, moments_by_group
+from factorloom.plans.factors.panel import factor_names, factor_values
 
 
-def clipped_z_scores(panel: DataFrame) -> DataFrame:
-    """One row per non-null factor value: raw, clipped about the day's median, and scaled."""
-    values = materialize(factor_values(panel, "dt", "trade_code").dropna())
-    scored = by_group_size(values, _CROSS_SECTION, _clip_in_windows, _clip_by_aggregation)
-    return scored.select(
-        "dt", "trade_code", name_of_slot(panel), F.col("value").alias("raw_value"), "clipped", "z_score"
+def with_z_scores(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Replace a few columns by their z-scores within ``dt``. The rows are read twice."""
+    statistics = rows.groupBy("dt").agg(
+        *(F.avg(name).alias(f"{name}_mean") for name in columns),
+        *(F.stddev_samp(name).alias(f"{name}_deviation") for name in columns),
     )
+    scores = {name: z_score(name, f"{name}_mean", f"{name}_deviation") for name in columns}
+    joined = rows.join(broadcast_if_at_most(statistics, MAX_DAYS), "dt")
+    return joined.withColumns(scores).select(*rows.columns)
 
 
-def _distance() -> Column:
-    return F.abs(F.col("value") - F.col("median"))
+@dataclass(frozen=True)
+class ScaledPanel:
+    """A panel seen as z-scores within each day, with 0 for a missing value.
 
+    ``rows`` still holds the raw factors. Each use scales them on the way, as part of the matrix
+    arithmetic that it does anyway, so the scaled panel is never stored.
+    """
 
-def _clipped() -> Column:
-    reach = CLIP_DEVIATIONS * F.col("median_distance")
-    return F.least(F.greatest("value", F.col("median") - reach), F.col("median") + reach)
+    rows: DataFrame
+    scale: Callable[[pa.Array, pa.Array], np.ndarray]
 
+    @classmethod
+    def fit(cls, panel: DataFrame) -> ScaledPanel:
+        """Measure the days. What is broadcast grows with the calendar, not with the market."""
+        statistics = panel.sparkSession.sparkContext.broadcast(_day_statistics(panel))
 
-def _result(rows: DataFrame, mean: Column, deviation: Column) -> DataFrame:
-    score = z_score("clipped", mean, deviation).alias("z_score")
-    return rows.select(*_CROSS_SECTION, "trade_code", "value", "clipped", score)
+        def scale(dates: pa.Array, factors: pa.Array) -> np.ndarray:
+            days, means, deviations = statistics.value
+            day = np.searchsorted(days, dates.to_numpy(zero_copy_only=False))
+            scores = to_matrix(factors) - means[day]
+            scores /= deviations[day]
+            scores[np.isnan(scores)] = 0
+            return scores
 
+        return cls(panel, scale)
 
-def _clip_in_windows(values: DataFrame) -> DataFrame:
-    day = Window.partitionBy(*_CROSS_SECTION)
-    clipped = (
-        values.withColumn("median", F.median("value").over(day))
-        .withColumn("median_distance", F.median(_distance()).over(day))
-        .withColumn("clipped", _clipped())
-    )
-    return _result(clipped, F.avg("clipped").over(day), F.stddev_samp("clipped").over(day))
+    @property
+    def names(self) -> list[str]:
+        return factor_names(self.rows)
 
+    def where(self, condition: Column) -> ScaledPanel:
+        """Some of the rows, still scaled by all rows of their day."""
+        return replace(self, rows=self.rows.where(condition))
 
-def _clip_by_aggregation(values: DataFrame) -> DataFrame:
-    def joined(rows: DataFrame, statistics: DataFrame) -> DataFrame:
-        return rows.join(broadcast_if_at_most(statistics, _MAX_BROADCAST_STATISTICS), _CROSS_SECTION)
+    def vector(self, weights: np.ndarray | None = None) -> Column:
+        """The array of a row's scaled factors, or of their sums under each row of ``weights``."""
+        scale = self.scale
 
-    centred = joined(values, medians(values, _CROSS_SECTION, "value", "median"))
-    centred = centred.withColumn("distance", _distance())
-    clipped = joined(centred, medians(centred, _CROSS_SECTION, "distance", "median_distance"))
-    clipped = clipped.withColumn("clipped", _clipped())
-    spread = clipped.groupBy(*_CROSS_SECTION).agg(
-        F.avg("clipped").alias("mean"), F.stddev_samp("clipped").alias("deviation")
-    )
-    return _result(joined(clipped, spread), F.col("mean"), F.col("deviation"))
+        @F.arrow_udf("array<double>")
+        def scaled(dates: pa.Array, factors: pa.Array) -> pa.Array:
+            scores = scale(dates, factors)
+            return from_matrix(scores if weights is None else scores @ weights.T)
+
+        return scaled("dt", "factors")
+
+    def moments(self, group: Column, group_count: int, *extras: str) -> list[Moments]:
+        """Per group, the moments of the scaled factors followed by the ``extras`` columns."""
+        scale = self.scale
+
+        def vectors(batch: pa.RecordBatch) -> np.ndarray:
+            scores = scale(batch["dt"], batch["factors"])
+            return np.column_stack([scores, *(batch[name].to_numpy() for name in extras)])
 
+        rows = self.rows.select(group.alias("group"), "dt", "factors", *extras)
+        return moments_by_group(rows, vectors, len(self.names) + len(extras), group_count)
 
-def factor_select_standardize(
-    spark: SparkSession, data_dir: str, factors: Sequence[str] = HEADLINE_FACTORS
-) -> DataFrame:
-    """The chosen factors of the universe, with outliers clipped and each scaled within its day."""
-    market = Market.read(spark, data_dir)
-    return clipped_z_scores(eligible_panel(market.bars, market.st_periods, factors_named(factors)))
+
+def _day_statistics(panel: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The sorted days, and per day and factor the mean and the deviation, NaN if it is useless."""
+    width = len(factor_names(panel))
+    deviation = F.stddev_samp("value")
+    cells = (
+        factor_values(panel, "dt")
+        .groupBy("dt", "slot")
+        .agg(F.avg("value"), F.when(deviation >= NEGLIGIBLE_SPREAD, deviation))
+    )
+    table = arrow_table_of_at_most(cells, MAX_DAYS * width, "daily factor statistics")
+    table = table.sort_by([("dt", "ascending"), ("slot", "ascending")])
+    days, _, means, deviations = (column.to_numpy().reshape(-1, width) for column in table.columns)
+    return days[:, 0], means, deviations

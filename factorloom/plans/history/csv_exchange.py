@@ -54,7 +54,7 @@ def export_history(history: DataFrame, output: Folder) -> DataFrame:
     ]
     lines = bars.select("row_pos", F.array_join(F.array(*fields), ",", "").alias("csv_line"))
     with Versions(output).publishing() as draft:
-        write_formatted_lines(lines.select("csv_line"), BAR_HEADERS.values(), draft.path)
+        write_formatted_lines(lines.select("csv_line"), BAR_HEADERS.values(), draft)
     return lines
 
 

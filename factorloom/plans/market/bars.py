@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from factorloom.functions.calendar import Calendar, date_literal
 from factorloom.functions.numeric import simple_return
-from factorloom.operators.bounded import distinct_days
+from factorloom.operators.bounded import MAX_DAYS, collect_at_most
 from factorloom.operators.dedup import keep_last
 from factorloom.sources.tables import BAR_KEY, BAR_VALUES, read_table
 
@@ -77,7 +77,7 @@ class Market:
 
     @cached_property
     def calendar(self) -> Calendar:
-        return Calendar(distinct_days(self.trade_calendar, "dt"))
+        return Calendar(row.dt for row in collect_at_most(self.trade_calendar, MAX_DAYS, "days"))
 
     @cached_property
     def newest_day(self) -> date | None:
@@ -95,5 +95,14 @@ class Market:
         return replace(self, deliveries=self.deliveries.where(F.col("dt") <= date_literal(day)))
 
 
-def last_date(rows: DataFrame) -> date | None:
-    return rows.agg(F.max("dt")).first()[0]
+def first_date(rows: DataFrame, day: Column | str = "dt") -> date | None:
+    return _leading_date(rows, day, ascending=True)
+
+
+def last_date(rows: DataFrame, day: Column | str = "dt") -> date | None:
+    return _leading_date(rows, day, ascending=False)
+
+
+def _leading_date(rows: DataFrame, day: Column | str, ascending: bool) -> date | None:
+    leader = rows.select(day).toDF("day").dropna().orderBy("day", ascending=ascending).first()
+    return leader.day if leader else None

@@ -13,7 +13,8 @@ from factorloom.plans.market.bars import Market, by_stock, read_bars
 def carried_forward(bars: DataFrame, days: Calendar, past_last_bar: bool = True) -> DataFrame:
     """Each stock's latest bar as of each of ``days``: ``dt`` is the day, ``price_dt`` the bar's.
 
-    This turns an as-of lookup into a plain join on stock and day.
+    This turns an as-of lookup into a plain join on stock and day. Spark cannot tell how many rows
+    the days add, so the result is marked as a side to shuffle rather than to broadcast.
     """
     valid_until = F.date_sub(F.lead("dt").over(by_stock()), 1)
     if not past_last_bar:
@@ -23,6 +24,7 @@ def carried_forward(bars: DataFrame, days: Calendar, past_last_bar: bool = True)
         .withColumnRenamed("dt", "price_dt")
         .withColumn("dt", F.explode(days.between("price_dt", "valid_until")))
         .drop("valid_until")
+        .hint("merge")
     )
 
 

@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 from factorloom.functions.calendar import Calendar, date_literal
 from factorloom.functions.numeric import simple_return
 from factorloom.functions.vectors import array_literal
-from factorloom.operators.moments import Moments, moments_by_group
-from factorloom.operators.reuse import persisted
+from factorloom.operators.moments import Moments
+from factorloom.operators.reuse import materialize, persisted
 from factorloom.plans.factors.catalogue import FACTORS, Factor
-from factorloom.plans.factors.panel import eligible_panel, factor_names
-from factorloom.plans.factors.scaling import scaled_by_day
+from factorloom.plans.factors.panel import eligible_panel
+from factorloom.plans.factors.scaling import ScaledPanel
 from factorloom.plans.market.bars import Market
 
 # A pick is bought at the next trading day's close and held for this many trading days.
@@ -40,14 +40,14 @@ class Periods:
         day, label_end = F.col("dt"), F.col("label_end")
         train_end, valid_end = date_literal(self.train_end), date_literal(self.valid_end)
         return (
-            F.when(day > valid_end, "test")
+            F.when(self.is_test(), "test")
             .when(F.col("label").isNull(), None)
             .when(label_end <= train_end, "train")
             .when((day > train_end) & (label_end <= valid_end), "valid")
         )
 
-    def test_rows(self, rows: DataFrame) -> DataFrame:
-        return rows.where(F.col("dt") > date_literal(self.valid_end))
+    def is_test(self) -> Column:
+        return F.col("dt") > date_literal(self.valid_end)
 
 
 def with_forward_returns(
@@ -81,45 +81,46 @@ def labelled_panel(market: Market, factors: Sequence[Factor] = FACTORS) -> DataF
     return eligible_panel(bars, market.st_periods, factors, keep=["label"])
 
 
+def with_label_end(rows: DataFrame, calendar: Calendar) -> DataFrame:
+    """Add ``label_end``, the day at whose close the row's label becomes known."""
+    return rows.withColumn("label_end", calendar.day_after("dt", HOLDING_DAYS + 1))
+
+
 @contextmanager
-def model_rows(market: Market, factors: Sequence[Factor] = FACTORS) -> Iterator[DataFrame]:
+def model_panel(market: Market, factors: Sequence[Factor] = FACTORS) -> Iterator[ScaledPanel]:
     """The labelled panel scaled by day, with ``label_end``; cached for the length of the block."""
     with persisted(labelled_panel(market, factors)) as panel:
-        label_end = market.calendar.day_after("dt", HOLDING_DAYS + 1)
-        yield scaled_by_day(panel).withColumn("label_end", label_end)
+        yield ScaledPanel.fit(with_label_end(panel, market.calendar))
 
 
-def labelled_moments(rows: DataFrame, group: Column, group_count: int) -> list[Moments]:
+def labelled_moments(panel: ScaledPanel, group: Column, group_count: int) -> list[Moments]:
     """Per group of labelled rows, the moments of the factors followed by the label."""
-    labelled = rows.where(F.col("label").isNotNull())
-    vector = F.concat("factors", F.array("label"))
-    return moments_by_group(labelled, vector, len(factor_names(rows)) + 1, group, group_count)
+    return panel.where(F.col("label").isNotNull()).moments(group, group_count, "label")
 
 
-def split_moments(rows: DataFrame, periods: Periods, *splits: str) -> list[Moments]:
+def split_moments(panel: ScaledPanel, periods: Periods, *splits: str) -> list[Moments]:
     """``labelled_moments`` of the named splits, in one pass."""
     group = F.array_position(array_literal(splits, "string"), periods.split()) - 1
-    return labelled_moments(rows, group, len(splits))
+    return labelled_moments(panel, group, len(splits))
 
 
 def training_moments(market: Market, periods: Periods) -> Moments:
     """The training rows' moments. Later bars are not even read."""
-    with model_rows(market.until(periods.train_end)) as rows:
-        return split_moments(rows, periods, "train")[0]
+    with model_panel(market.until(periods.train_end)) as panel:
+        return split_moments(panel, periods, "train")[0]
 
 
 def tuning_moments(market: Market, periods: Periods) -> list[Moments]:
     """The moments of the training and of the validation rows."""
-    with model_rows(market.until(periods.valid_end)) as rows:
-        return split_moments(rows, periods, "train", "valid")
+    with model_panel(market.until(periods.valid_end)) as panel:
+        return split_moments(panel, periods, "train", "valid")
 
 
 def training_set(spark: SparkSession, data_dir: str, periods: Periods = Periods()) -> DataFrame:
     """The rows that models learn from and score, with one column per scaled factor."""
-    with model_rows(Market.read(spark, data_dir)) as rows:
-        columns = [f"factors[{slot}] AS {name}" for slot, name in enumerate(factor_names(rows))]
-        return (
-            rows.withColumn("data_split", periods.split())
-            .where(F.col("data_split").isNotNull())
-            .selectExpr("dt", "trade_code", "data_split", "label", "label_end", *columns)
-        )
+    with model_panel(Market.read(spark, data_dir)) as panel:
+        split, scaled = periods.split().alias("data_split"), panel.vector().alias("scaled")
+        rows = panel.rows.select("dt", "trade_code", split, "label", "label_end", scaled)
+        rows = materialize(rows.dropna(subset="data_split"))
+    columns = [f"scaled[{slot}] AS {name}" for slot, name in enumerate(panel.names)]
+    return rows.selectExpr("*", *columns).drop("scaled")

@@ -8,15 +8,14 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from factorloom.functions.vectors import array_literal, products
 from factorloom.operators.bounded import local_table
 from factorloom.operators.reuse import materialize
 from factorloom.plans.factors.catalogue import FACTOR_NAMES, WINDOW_LENGTHS
-from factorloom.plans.factors.panel import family_totals
+from factorloom.plans.factors.scaling import ScaledPanel
 from factorloom.plans.market.bars import Market
 from factorloom.plans.models.dataset import (
     Periods,
-    model_rows,
+    model_panel,
     split_moments,
     training_moments,
     tuning_moments,
@@ -31,24 +30,8 @@ from factorloom.sources.dated import replace_dates
 from factorloom.sources.workspace import output_folder
 
 
-def scores(panel: DataFrame, model: LinearModel) -> DataFrame:
-    return panel.select("dt", "trade_code", model.prediction(panel).alias("pred"))
-
-
-def family_contributions(panel: DataFrame, model: LinearModel) -> DataFrame:
-    """Each row's ``pred`` as the intercept plus one ``from_<family>`` column per factor family."""
-    terms = products("factors", array_literal(model.weights_for(panel), "double"))
-    parts = {f"from_{name}": part for name, part in family_totals(panel, "terms").items()}
-    return (
-        panel.select("dt", "trade_code", F.lit(model.intercept).alias("intercept"), terms.alias("terms"))
-        .withColumns(parts)
-        .drop("terms")
-        .withColumn("pred", sum(map(F.col, parts), F.col("intercept")))
-    )
-
-
-def _rows_to_score(rows: DataFrame, periods: Periods, model: LinearModel) -> DataFrame:
-    return periods.test_rows(rows).where(F.lit(model.train_rows > 0))
+def _rows_to_score(panel: ScaledPanel, periods: Periods, model: LinearModel) -> ScaledPanel:
+    return panel.where(periods.is_test() & F.lit(model.train_rows > 0))
 
 
 def ridge_fit(
@@ -97,11 +80,11 @@ def model_score(
 ) -> DataFrame:
     """Score the test period with the saved linear model, and store the scores by date."""
     folder = output_folder(spark, "model_score", output_dir)
-    with model_rows(Market.read(spark, data_dir)) as rows:
-        (train,) = split_moments(rows, periods, "train")
+    with model_panel(Market.read(spark, data_dir)) as panel:
+        (train,) = split_moments(panel, periods, "train")
         LinearModel.fit(train, penalty, periods.train_end).save(folder)
         model = LinearModel.load(folder)
-        result = materialize(scores(_rows_to_score(rows, periods, model), model))
+        result = materialize(model.scores(_rows_to_score(panel, periods, model)))
     replace_dates(result, folder.child("scores"))
     return result
 
@@ -113,10 +96,10 @@ def prediction_attribution(
     periods: Periods = Periods(),
 ) -> DataFrame:
     """Each test-period score as the contributions of the six factor families."""
-    with model_rows(Market.read(spark, data_dir)) as rows:
-        (train,) = split_moments(rows, periods, "train")
+    with model_panel(Market.read(spark, data_dir)) as panel:
+        (train,) = split_moments(panel, periods, "train")
         model = LinearModel.fit(train, penalty, periods.train_end)
-        return materialize(family_contributions(_rows_to_score(rows, periods, model), model))
+        return materialize(model.family_contributions(_rows_to_score(panel, periods, model)))
 
 
 def factor_importance(

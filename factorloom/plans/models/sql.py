@@ -29,9 +29,12 @@ labels AS (
 
 _SCALED_COLUMNS = ", ".join(f"zs[{number}] AS alpha_{number:03d}" for number in range(1, 121))
 
-TRAINING_SET_SQL = f"""
+# All eligible rows, also those that belong to no split.
+SCALED_EXAMPLES_SQL = f"""
 WITH {LABEL_CTES},
 vectors AS (SELECT dt, trade_code, list(z ORDER BY factor) AS zs FROM scaled GROUP BY 1, 2)
 SELECT dt, trade_code, data_split, label, label_end, {_SCALED_COLUMNS}
-FROM vectors JOIN labels USING (dt, trade_code) WHERE data_split IS NOT NULL
+FROM vectors JOIN labels USING (dt, trade_code)
 """
+
+TRAINING_SET_SQL = f"{SCALED_EXAMPLES_SQL} WHERE data_split IS NOT NULL"

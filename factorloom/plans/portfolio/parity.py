@@ -13,11 +13,11 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from factorloom.functions.calendar import Calendar
-from factorloom.functions.vectors import array_literal, collect_in_order, dot, to_matrix, total
+from factorloom.functions.vectors import collect_in_order, dot, to_matrix, total
 from factorloom.operators.bounded import collect_at_most, distinct_days, local_table
 from factorloom.operators.moments import moments_by_group
 from factorloom.operators.reuse import materialize
@@ -129,7 +129,7 @@ def _solve_across_tasks(holdings: DataFrame) -> DataFrame:
         states = local_table(
             holdings.sparkSession,
             zip(ids, range(len(ids)), y.tolist()),
-            "strategy_id bigint, portfolio_no int, y array<double>",
+            "strategy_id bigint, group int, y array<double>",
         )
         joined = holdings.join(F.broadcast(states), "strategy_id")
         return joined.withColumn("u", F.exp(-F.asinh(dot("unit", "y") / 2)))
@@ -138,8 +138,9 @@ def _solve_across_tasks(holdings: DataFrame) -> DataFrame:
         # Both sums are cross products of this vector.
         root = F.sqrt(1 + u * u)
         vector = F.array_append(F.transform("unit", lambda value: value * u / root), root)
+        rows = with_stakes(y).select("group", vector.alias("vector"))
         moments = moments_by_group(
-            with_stakes(y), vector, RETURN_DAYS + 1, F.col("portfolio_no"), len(ids)
+            rows, lambda batch: to_matrix(batch["vector"]), RETURN_DAYS + 1, len(ids)
         )
         products = np.array([moment.products[1:, 1:] for moment in moments])
         return products[:, -1, :-1], products[:, :-1, :-1]

@@ -5,11 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from factorloom.functions.calendar import Calendar
-from factorloom.operators.bounded import distinct_days
 from factorloom.operators.reuse import materialize
 from factorloom.plans.market.bars import Market, by_stock, read_bars
-from factorloom.plans.market.resample import carried_forward
 from factorloom.plans.portfolio.attribution import contributions, drifted_weight
 from factorloom.plans.portfolio.positions import (
     PORTFOLIO_KEY,

@@ -12,18 +12,19 @@ from factorloom.functions.numeric import without_noise
 from factorloom.functions.vectors import total
 from factorloom.operators.bounded import collect_at_most, local_table
 from factorloom.operators.reuse import materialize
+from factorloom.plans.factors.scaling import ScaledPanel
 from factorloom.plans.market.bars import Market
-from factorloom.plans.models.dataset import Periods, model_rows
+from factorloom.plans.models.dataset import Periods, model_panel
 
 _MAX_ITERATIONS = 100
 _MAX_STARTS = 10
 
 
-def stock_profiles(panel: DataFrame) -> DataFrame:
+def stock_profiles(panel: ScaledPanel) -> DataFrame:
     """Each stock's mean factor vector as ``profile``, and the ``day_count`` behind it."""
-    mean = vector_to_array(Summarizer.mean(array_to_vector(F.col("factors"))))
+    mean = vector_to_array(Summarizer.mean(array_to_vector(panel.vector())))
     return (
-        panel.groupBy("trade_code")
+        panel.rows.groupBy("trade_code")
         .agg(F.count("*").alias("day_count"), mean.alias("profile"))
         .withColumn("profile", F.transform("profile", without_noise))
     )
@@ -70,6 +71,6 @@ def stock_clusters(
     spark: SparkSession, data_dir: str, cluster_count: int = 8, periods: Periods = Periods()
 ) -> DataFrame:
     """Clusters of stocks whose scaled factors were alike during the test period."""
-    with model_rows(Market.read(spark, data_dir)) as rows:
-        profiles = materialize(stock_profiles(periods.test_rows(rows)))
+    with model_panel(Market.read(spark, data_dir)) as panel:
+        profiles = materialize(stock_profiles(panel.where(periods.is_test())))
     return clustered(profiles, cluster_count)

@@ -9,9 +9,10 @@ from factorloom.operators.regression import fit_per_key, with_residual
 from factorloom.operators.reuse import materialize
 from factorloom.plans.factors.catalogue import Factor, factors_named
 from factorloom.plans.factors.panel import factor_columns
+from factorloom.plans.factors.scaling import with_z_scores
 from factorloom.plans.market.bars import Market
 from factorloom.plans.market.universe import eligible_only
-from factorloom.plans.models.dataset import Periods, model_rows
+from factorloom.plans.models.dataset import Periods, labelled_panel, with_label_end
 from factorloom.sources.tables import read_table
 
 # The factor that stands for each style.
@@ -45,9 +46,11 @@ def factor_neutralize(spark: SparkSession, data_dir: str, factor: str = "alpha_0
 
 def factor_returns(spark: SparkSession, data_dir: str, periods: Periods = Periods()) -> DataFrame:
     """What each of four styles earned over each day's coming week, holding the others equal."""
-    with model_rows(Market.read(spark, data_dir), factors_named(STYLES.values())) as rows:
-        labelled = rows.where(periods.split().isNotNull() & F.col("label").isNotNull())
-        exposures = labelled.withColumns({s: F.col("factors")[at] for at, s in enumerate(STYLES)})
-        fits = fit_per_key(exposures, ["dt"], "label", list(STYLES), STYLE_PENALTY)
+    market = Market.read(spark, data_dir)
+    styles = [F.col("factors")[slot].alias(style) for slot, style in enumerate(STYLES)]
+    raw = labelled_panel(market, factors_named(STYLES.values())).select("dt", "label", *styles)
+    exposures = with_label_end(with_z_scores(materialize(raw), list(STYLES)), market.calendar)
+    labelled = exposures.where(periods.split().isNotNull() & F.col("label").isNotNull())
+    fits = fit_per_key(labelled, ["dt"], "label", list(STYLES), STYLE_PENALTY)
     slopes = [F.col("slopes")[at].alias(style) for at, style in enumerate(STYLES)]
     return fits.select("dt", F.col("row_count").alias("stock_count"), "intercept", *slopes)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,11 +14,12 @@ from factorloom.functions.vectors import total
 from factorloom.operators.bounded import broadcast_if_at_most
 from factorloom.operators.order_statistics import values_at_places
 from factorloom.operators.reuse import materialize, persisted
+from factorloom.plans.factors.catalogue import FACTOR_NAMES
 from factorloom.plans.factors.panel import (
     eligible_panel,
+    factor_columns,
     factor_names,
     factor_values,
-    factor_vectors,
     name_of_slot,
 )
 from factorloom.plans.market.bars import Market, read_bars
@@ -27,7 +29,8 @@ from factorloom.sources.dated import month_of
 QUANTILES = {"p01": 0.01, "p50": 0.5, "p99": 0.99}
 DRIFT_BINS = 10
 
-_QUANTILE_ACCURACY = 500
+# KLL sketches of this size place a value within about 0.25% of its true rank.
+_SKETCH_SIZE = 1200
 _BIN_SMOOTHING = 0.5
 
 
@@ -49,19 +52,28 @@ def monthly_profile(panel: DataFrame) -> DataFrame:
     )
 
 
-def daily_quantiles(panel: DataFrame) -> DataFrame:
-    """Per day and factor, estimates of ``QUANTILES`` that are within 0.2% of the true rank."""
-    estimates = F.percentile_approx("value", list(QUANTILES.values()), _QUANTILE_ACCURACY)
+def daily_quantiles(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Per day and column, the exact ``value_count`` and sketched estimates of ``QUANTILES``.
+
+    A task that holds all days of a few stocks would emit sketches as large as its rows. So the rows
+    first meet in slices of a day, whose sketches are then merged.
+    """
+    slices = max(1, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) // 8)
+    sketches = ", ".join(f"'{name}', kll_sketch_agg_double({name}, {_SKETCH_SIZE})" for name in columns)
+    value_count = F.kll_sketch_get_n_double("sketch")
+    estimates = F.kll_sketch_get_quantile_double("sketch", F.lit(list(QUANTILES.values())))
     return (
-        factor_values(panel, "dt")
-        .dropna()
-        .groupBy("dt", "slot")
-        .agg(
-            name_of_slot(panel),
-            F.count("*").alias("value_count"),
-            *(estimates[at].alias(name) for at, name in enumerate(QUANTILES)),
-        )
-        .drop("slot")
+        rows.withColumn("slice", F.pmod(F.xxhash64("trade_code"), F.lit(slices)))
+        .repartition("dt", "slice")
+        .groupBy("dt", "slice")
+        .agg(F.expr(f"map({sketches})").alias("sketches"))
+        .select("dt", F.explode("sketches").alias("factor", "sketch"))
+        .where(value_count > 0)
+        .groupBy("dt", "factor")
+        .agg(F.kll_merge_agg_double("sketch", _SKETCH_SIZE).alias("sketch"))
+        .select("dt", "factor", value_count.alias("value_count"), estimates.alias("estimates"))
+        .withColumns({name: F.col("estimates")[at] for at, name in enumerate(QUANTILES)})
+        .drop("estimates")
     )
 
 
@@ -112,7 +124,7 @@ def factor_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_factor_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated daily outlier bounds and medians of all factors over the whole market."""
-    return daily_quantiles(factor_vectors(read_bars(spark, data_dir)))
+    return daily_quantiles(factor_columns(read_bars(spark, data_dir)), FACTOR_NAMES)
 
 
 def factor_drift(spark: SparkSession, data_dir: str, periods: Periods = Periods()) -> DataFrame:

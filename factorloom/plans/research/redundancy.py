@@ -10,11 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from factorloom.operators.bounded import local_table
-from factorloom.operators.moments import moments_of
 from factorloom.operators.reuse import persisted
 from factorloom.plans.factors.catalogue import FACTOR_NAMES
 from factorloom.plans.factors.panel import eligible_panel
-from factorloom.plans.factors.scaling import scaled_by_day
+from factorloom.plans.factors.scaling import ScaledPanel
 from factorloom.plans.market.bars import Market
 from factorloom.plans.models.dataset import Periods, training_moments
 from factorloom.sources.workspace import output_folder
@@ -49,7 +48,7 @@ def factor_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The correlation of every pair of scaled factors over all days."""
     market = Market.read(spark, data_dir)
     with persisted(eligible_panel(market.bars, market.st_periods)) as panel:
-        moments = moments_of(scaled_by_day(panel), F.col("factors"), len(FACTOR_NAMES))
+        (moments,) = ScaledPanel.fit(panel).moments(F.lit(0), 1)
     correlation = moments.correlation
     pairs = [
         (FACTOR_NAMES[a], FACTOR_NAMES[b], nan_to_null(correlation[a, b]))

@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
+from itertools import product
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from factorloom.functions.numeric import NEGLIGIBLE_SPREAD
@@ -20,23 +19,19 @@ HORIZONS = (1, 5, 10, 20)
 
 
 def information_coefficients(market: Market, horizons: Sequence[int]) -> DataFrame:
-    """Per factor and horizon, the mean and spread of its daily correlation with later returns."""
+    """Per factor and horizon, the mean and spread of its daily correlation with later returns.
+
+    The panel is computed once and never stored; only each task's running moments are shuffled.
+    """
     returns = {f"return_{days}": days for days in horizons}
     bars = with_forward_returns(market.bars, market.calendar, returns)
     panel = eligible_panel(bars, market.st_periods, keep=list(returns))
-
-    def daily_ic(later_return: str):
-        pair = (later_return, "value")
-        count, xx, yy = F.regr_count(*pair), F.regr_sxx(*pair), F.regr_syy(*pair)
-        defined = (count >= MIN_STOCKS_FOR_CORRELATION) & (F.least(xx, yy) >= (count - 1) * NEGLIGIBLE_SPREAD**2)
-        return F.when(defined, F.regr_sxy(*pair) / F.sqrt(xx * yy))
-
-    by_horizon = [F.struct(F.lit(days).alias("horizon"), daily_ic(name).alias("ic")) for name, days in returns.items()]
-    every_pair = local_table(
-        market.spark,
-        ((slot, days) for slot in range(len(factor_names(panel))) for days in horizons),
-        "slot int, horizon int",
-    )
+    by_horizon = [
+        F.struct(F.lit(days).alias("horizon"), _correlation_with(name).alias("ic"))
+        for name, days in returns.items()
+    ]
+    slots = range(len(factor_names(panel)))
+    every_pair = local_table(market.spark, product(slots, horizons), "slot int, horizon int")
     return (
         factor_values(panel, "dt", *returns)
         .groupBy("dt", "slot")
@@ -53,6 +48,15 @@ def information_coefficients(market: Market, horizons: Sequence[int]) -> DataFra
     )
 
 
+def _correlation_with(later_return: str) -> Column:
+    """Over the stocks that have both; null if they are too few or either side hardly varies."""
+    pair = (later_return, "value")
+    count, xx, yy = F.regr_count(*pair), F.regr_sxx(*pair), F.regr_syy(*pair)
+    both_vary = F.least(xx, yy) >= (count - 1) * NEGLIGIBLE_SPREAD**2
+    correlation = F.regr_sxy(*pair) / F.sqrt(xx * yy)
+    return F.when((count >= MIN_STOCKS_FOR_CORRELATION) & both_vary, correlation)
+
+
 def factor_screening(
     spark: SparkSession, data_dir: str, horizons: Sequence[int] = HORIZONS
 ) -> DataFrame:

@@ -14,7 +14,7 @@ from factorloom.operators.moments import Moments
 from factorloom.operators.rolling import Frame
 from factorloom.plans.factors.catalogue import FACTOR_NAMES, FACTORS, Factor, Formula
 from factorloom.plans.market.bars import Market
-from factorloom.plans.models.dataset import Periods, model_rows, split_moments
+from factorloom.plans.models.dataset import Periods, model_panel, split_moments
 from factorloom.plans.research.redundancy import first_blockers, nan_to_null, similarities
 
 SEARCH_TERMS = (
@@ -103,7 +103,7 @@ def factor_search(
 ) -> DataFrame:
     """Try 120 further formulas for ones that predict returns and differ from the catalogue."""
     candidates = candidate_factors()
-    with model_rows(Market.read(spark, data_dir), [*FACTORS, *candidates]) as rows:
-        splits = split_moments(rows, periods, "train", "valid", "test")
+    with model_panel(Market.read(spark, data_dir), [*FACTORS, *candidates]) as panel:
+        splits = split_moments(panel, periods, "train", "valid", "test")
     names = [candidate.name for candidate in candidates]
     return local_table(spark, judge_candidates(names, splits, min_ic, max_similarity), _SCHEMA)

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from factorloom.operators.ranking import top_k
 from factorloom.operators.reuse import materialize
 from factorloom.plans.factors.catalogue import factors_named
-from factorloom.plans.factors.panel import eligible_panel
-from factorloom.plans.factors.scaling import scaled_by_day
+from factorloom.plans.factors.panel import factor_columns
+from factorloom.plans.factors.scaling import with_z_scores
 from factorloom.plans.market.bars import Market
+from factorloom.plans.market.universe import eligible_only
 
 # Long-run momentum counts for a stock; last week's gain and unusual volume count against it.
 BLEND = {"alpha_004": 1.0, "alpha_001": -1.0, "alpha_031": -1.0}
@@ -18,10 +19,10 @@ BLEND = {"alpha_004": 1.0, "alpha_001": -1.0, "alpha_031": -1.0}
 
 def blended_scores(market: Market) -> DataFrame:
     """The signed sum of the blend's daily z-scores, for eligible bars that have all three."""
-    panel = eligible_panel(market.bars, market.st_periods, factors_named(BLEND))
-    complete = materialize(panel.where(~F.exists("factors", F.isnull)))
-    score = sum(sign * F.col("factors")[slot] for slot, sign in enumerate(BLEND.values()))
-    return scaled_by_day(complete).select("dt", "trade_code", score.alias("score"))
+    factors = factor_columns(market.bars, factors_named(BLEND))
+    complete = materialize(eligible_only(factors.dropna(), market.st_periods))
+    score = sum(sign * F.col(name) for name, sign in BLEND.items())
+    return with_z_scores(complete, list(BLEND)).select("dt", "trade_code", score.alias("score"))
 
 
 def daily_top_n(spark: SparkSession, data_dir: str, top_n: int = 200) -> DataFrame:

@@ -14,6 +14,12 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The JVM does not compile methods above 8,000 bytes; let Spark split them instead.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # The factor plans generate more classes than the default cache holds, and jobs share them.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Recording the Python call site of every column expression triples the cost of building one.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 

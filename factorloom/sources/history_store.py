@@ -5,12 +5,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from factorloom.sources.csv_dialect import BAR_HEADERS, READ_OPTIONS, WRITE_OPTIONS
+from factorloom.sources.csv_dialect import (
+    BAR_HEADERS,
+    MAX_LINES_PER_TASK,
+    READ_OPTIONS,
+    WRITE_OPTIONS,
+    line_in_task,
+)
 from factorloom.sources.files import Folder
 from factorloom.sources.versions import Versions
 
 _SCHEMA_FILE = "_schema.ddl"
-_MAX_LINES_PER_FILE = 2**33
 
 
 def history_order() -> list[Column]:
@@ -39,8 +44,7 @@ class HistoryStore:
         )
         # Files are numbered in sort order, and each is read from start to end by one task.
         file_no = F.regexp_extract("_metadata.file_name", r"^part-(\d+)", 1).cast("bigint")
-        line_in_task = F.monotonically_increasing_id() % _MAX_LINES_PER_FILE
-        line_no = (file_no * _MAX_LINES_PER_FILE + line_in_task).alias("line_no")
+        line_no = (file_no * MAX_LINES_PER_TASK + line_in_task()).alias("line_no")
         names = {header: name for name, header in BAR_HEADERS.items()}
         return lines.select(line_no, "*").withColumnsRenamed(names)
 

@@ -12,7 +12,7 @@ from factorloom.sources.files import Folder
 from factorloom.sources.tables import BAR_KEY
 from factorloom.sources.workspace import output_folder
 from factorloom.streaming.changes import ChangeFeed
-from factorloom.streaming.closes import KnownCloses
+from factorloom.streaming.closes import CLOSE_VERSION, KnownCloses
 from factorloom.streaming.feeds import batch_writer, replay
 
 _SCHEMA = "dt date, trade_code string, close_price decimal(12,2), limit_price decimal(13,2)"
@@ -24,18 +24,22 @@ class LimitUpAlerts:
     def __init__(self, folder: Folder):
         self._folder = folder
         self._closes = KnownCloses(folder.child("closes"))
-        self.alerts = ChangeFeed(folder.child("alerts"), _SCHEMA, BAR_KEY, F.year("dt"))
+        self.alerts = ChangeFeed(folder.child("alerts"), _SCHEMA, BAR_KEY)
 
     def writer(self, bars: DataFrame) -> DataStreamWriter:
-        closes = bars.where(on_main_board()).select(*BAR_KEY, "row_id", "close_price")
+        closes = bars.where(on_main_board()).select(*CLOSE_VERSION)
         return batch_writer(closes, self.apply, self._folder)
 
     def apply(self, batch: DataFrame, batch_no: int) -> None:
         changed = self._closes.absorb(batch)
         affected = F.col("dt") >= F.col("since")
-        due = with_limit_up(self._closes.bars_of(changed)).where(affected & F.col("limit_up"))
-        standing = self.alerts.current().join(changed, "trade_code").where(affected)
-        self.alerts.replace(standing, due, batch_no)
+        rechecked = with_limit_up(self._closes.bars_since(changed, earlier_bars=1))
+        standing = self.alerts.current()
+        untouched = standing.join(changed, "trade_code", "left").where(~affected.eqNullSafe(True))
+        alerts = untouched.unionByName(
+            rechecked.where(affected & F.col("limit_up")), allowMissingColumns=True
+        )
+        self.alerts.publish(alerts, batch_no)
 
 
 def stream_limit_up_alerts(

@@ -1,52 +1,57 @@
-"""A result that is published both as changes per batch and as a current table."""
+"""A result that is published after every batch, together with what changed in it."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from factorloom.operators.bounded import local_table
 from factorloom.sources.files import Folder
-from factorloom.sources.keyed_table import KeyedTable
 from factorloom.sources.versions import Versions
 
 
 class ChangeFeed:
-    """Each batch publishes its new or revised rows as ``raised`` and its lost ones as ``withdrawn``.
+    """One version per batch, for results that are far smaller than the history behind them.
 
-    The changes are published first and then applied to the table. A batch that is repeated after a
-    stop finds its changes already there and only applies them again, so nobody sees them twice.
+    A version has the folders ``change=raised`` for new and revised rows, ``change=withdrawn`` and
+    ``change=none``. Subscribers read the first two. A batch that is repeated after a stop finds
+    its version already there, so nobody sees a change twice.
     """
 
-    def __init__(self, folder: Folder, schema: str, keys: list[str], partition: Column):
+    def __init__(self, folder: Folder, schema: str, keys: list[str]):
         self._spark = folder.spark
+        self._versions = Versions(folder)
+        self._schema = f"{schema}, change string"
         self._columns = StructType.fromDDL(schema).names
         self._keys = keys
-        self._schema = f"{schema}, change string, batch_no bigint"
-        self._batches = Versions(folder.child("changes"))
-        self._table = KeyedTable(folder.child("current"), self._schema, keys, "batch_no", partition)
 
     def current(self) -> DataFrame:
-        return self._table.read().where(F.col("change") == "raised").select(*self._columns)
+        return self._latest().where(F.col("change") != "withdrawn").drop("change")
 
     def latest_changes(self) -> DataFrame:
-        return self._spark.read.schema(self._schema).parquet(self._batches.latest().folder.path)
+        return self._latest().where(F.col("change") != "none")
 
-    def replace(self, old: DataFrame, new: DataFrame, batch_no: int) -> None:
-        """Put ``new`` in the place of ``old``, a part of the current rows."""
-        if not self._batches.has_reached(batch_no):
-            changes = self._difference(old, new).withColumn("batch_no", F.lit(batch_no).cast("bigint"))
-            with self._batches.publishing(batch_no) as draft:
-                changes.write.parquet(draft.path)
-        self._table.upsert(self.latest_changes())
-
-    def _difference(self, old: DataFrame, new: DataFrame) -> DataFrame:
+    def publish(self, rows: DataFrame, batch_no: int) -> None:
+        """Make ``rows`` the current result."""
+        if self._versions.has_reached(batch_no):
+            return
         row, before, after = F.struct(*self._columns), F.col("before"), F.col("after")
-        change = F.when(after.isNull(), "withdrawn").otherwise("raised")
-        return (
-            old.select(*self._keys, row.alias("before"))
-            .join(new.select(*self._keys, row.alias("after")), self._keys, "full")
-            .where(~before.eqNullSafe(after))
+        change = (
+            F.when(after.isNull(), "withdrawn")
+            .when(before.eqNullSafe(after), "none")
+            .otherwise("raised")
+        )
+        compared = (
+            self.current()
+            .select(*self._keys, row.alias("before"))
+            .join(rows.select(*self._keys, row.alias("after")), self._keys, "full")
             .select(F.coalesce(after, before).alias("row"), change.alias("change"))
-            .select("row.*", "change")
         )
+        with self._versions.publishing(batch_no) as draft:
+            compared.select("row.*", "change").write.partitionBy("change").parquet(draft.path)
+
+    def _latest(self) -> DataFrame:
+        if latest := self._versions.latest():
+            return self._spark.read.schema(self._schema).parquet(latest.folder.path)
+        return local_table(self._spark, [], self._schema)

@@ -2,24 +2,32 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from factorloom.operators.bounded import broadcast_if_at_most
 from factorloom.operators.reuse import materialize
-from factorloom.plans.market.bars import has_bar_key, has_usable_close
+from factorloom.plans.market.bars import first_date, has_bar_key, has_usable_close
 from factorloom.sources.dated import month_of
 from factorloom.sources.files import Folder
 from factorloom.sources.keyed_table import KeyedTable
 from factorloom.sources.tables import BAR_KEY
 
+CLOSE_VERSION = [*BAR_KEY, "row_id", "close_price"]
+
 _SCHEMA = "dt date, trade_code string, row_id bigint, close_price decimal(12,2)"
+# Long enough to hold the earlier bars that a job needs, unless the stock was halted.
+_USUAL_LOOKBACK_DAYS = 45
+_MAX_BROADCAST_STOCKS = 1_000_000
 
 
 class KnownCloses:
     """The last version of every close. Unusable ones are kept too: they outrank older versions."""
 
     def __init__(self, folder: Folder):
-        self._table = KeyedTable(folder, _SCHEMA, BAR_KEY, "row_id", month_of("dt"))
+        self._table = KeyedTable(folder, _SCHEMA, BAR_KEY, order="row_id", day="dt")
 
     def absorb(self, deliveries: DataFrame) -> DataFrame:
         """Take in a batch. Returns its stocks, each with the day ``since`` which it changed."""
@@ -27,6 +35,21 @@ class KnownCloses:
         self._table.upsert(keyed)
         return materialize(keyed.groupBy("trade_code").agg(F.min("dt").alias("since")))
 
-    def bars_of(self, stocks: DataFrame) -> DataFrame:
-        """The usable closes of some stocks, with the other columns of ``stocks``."""
-        return self._table.read().where(has_usable_close()).drop("row_id").join(stocks, "trade_code")
+    def bars_since(self, stocks: DataFrame, earlier_bars: int) -> DataFrame:
+        """The stocks' usable closes from their ``since`` on, and at least so many before it.
+
+        Old months contribute only the few stocks that the recent ones leave short.
+        """
+        cutoff = first_date(stocks, month_of(F.date_sub("since", _USUAL_LOOKBACK_DAYS))) or date.min
+        months = self._table.periods()
+        old_months = {month for month in months if month < cutoff}
+        recent = self._usable(months - old_months).join(stocks, "trade_code")
+        if not old_months:
+            return recent
+        earlier = recent.where(F.col("dt") < F.col("since")).groupBy("trade_code").count()
+        short = stocks.join(earlier.where(F.col("count") >= earlier_bars), "trade_code", "left_anti")
+        short = broadcast_if_at_most(short, _MAX_BROADCAST_STOCKS)
+        return recent.union(self._usable(old_months).join(short, "trade_code"))
+
+    def _usable(self, months: set[date]) -> DataFrame:
+        return self._table.read(months).where(has_usable_close()).drop("row_id")

@@ -10,12 +10,10 @@ from factorloom.operators.dedup import keep_last
 from factorloom.operators.reuse import materialize
 from factorloom.plans.market.limits import with_limit_up
 from factorloom.plans.portfolio.positions import POSITION_KEY, has_valid_weight
-from factorloom.sources.dated import month_of
 from factorloom.sources.files import Folder
 from factorloom.sources.keyed_table import KeyedTable
-from factorloom.sources.tables import BAR_KEY
 from factorloom.sources.workspace import output_folder
-from factorloom.streaming.closes import KnownCloses
+from factorloom.streaming.closes import CLOSE_VERSION, KnownCloses
 from factorloom.streaming.feeds import batch_writer, replay
 
 _LINE = [*POSITION_KEY, "line_id", "weight"]
@@ -47,15 +45,13 @@ class ExecutionCheck:
         self._closes = KnownCloses(folder.child("closes"))
         # Withdrawn positions stay in the table, where they outrank older lines that come late.
         newer = F.struct("line_id", "batch_no")
-        self._table = KeyedTable(
-            folder.child("statuses"), _SCHEMA, POSITION_KEY, newer, month_of("exec_date")
-        )
+        self._table = KeyedTable(folder.child("statuses"), _SCHEMA, POSITION_KEY, newer, "exec_date")
 
     def statuses(self) -> DataFrame:
         return self._table.read().where(has_valid_weight()).drop("line_id", "batch_no")
 
     def writer(self, lines: DataFrame, bars: DataFrame) -> DataStreamWriter:
-        closes = bars.select(*BAR_KEY, "row_id", "close_price")
+        closes = bars.select(*CLOSE_VERSION)
         events = lines.select(*_LINE).unionByName(closes, allowMissingColumns=True)
         return batch_writer(events, self.apply, self._folder)
 
@@ -65,7 +61,8 @@ class ExecutionCheck:
         stale = stale.where(F.col("exec_date") >= F.col("since")).select(*_LINE)
         arrived = events.select(*_LINE).dropna(subset=POSITION_KEY)
         due = materialize(keep_last(stale.union(arrived), POSITION_KEY, "line_id"))
-        checked = with_status(due, self._closes.bars_of(due.select("trade_code").distinct()))
+        stocks = materialize(due.groupBy("trade_code").agg(F.min("exec_date").alias("since")))
+        checked = with_status(due, self._closes.bars_since(stocks, earlier_bars=1))
         self._table.upsert(materialize(checked.withColumn("batch_no", F.lit(batch_no))))
 
 

@@ -7,29 +7,27 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from factorloom.operators.ranking import top_k
-from factorloom.plans.factors.catalogue import factors_named
+from factorloom.plans.factors.catalogue import HEADLINE_FACTORS, factors_named
 from factorloom.plans.factors.panel import factor_columns
-from factorloom.plans.factors.scaling import HEADLINE_FACTORS
 from factorloom.sources.files import Folder
-from factorloom.sources.tables import BAR_KEY, BAR_TYPES, BAR_VALUES
+from factorloom.sources.tables import BAR_TYPES, BAR_VALUES
 from factorloom.sources.workspace import output_folder
 from factorloom.streaming.changes import ChangeFeed
-from factorloom.streaming.closes import KnownCloses
+from factorloom.streaming.closes import CLOSE_VERSION, KnownCloses
 from factorloom.streaming.feeds import batch_writer, replay
 
 _SCHEMA = "trade_code string, dt date, close_price decimal(12,2), " + ", ".join(
     f"{name} double" for name in HEADLINE_FACTORS
 )
-_BUCKETS = 4
+_FACTORS = factors_named(HEADLINE_FACTORS)
+_BARS_NEEDED = max(factor.length for factor in _FACTORS) + 1
 
 
 def newest_factors(closes: DataFrame) -> DataFrame:
     """The headline factors, which need only closes, at each stock's latest bar."""
-    factors = factors_named(HEADLINE_FACTORS)
-    depth = max(factor.length for factor in factors) + 1
-    recent = top_k(closes, ["trade_code"], [F.desc("dt")], depth, "age")
+    recent = top_k(closes, ["trade_code"], [F.desc("dt")], _BARS_NEEDED, "age")
     absent = {n: F.lit(None).cast(BAR_TYPES[n]) for n in BAR_VALUES if n not in recent.columns}
-    values = factor_columns(recent.withColumns(absent), factors, keep=["close_price", "age"])
+    values = factor_columns(recent.withColumns(absent), _FACTORS, keep=["close_price", "age"])
     return values.where(F.col("age") == 1).drop("age")
 
 
@@ -39,16 +37,16 @@ class RollingFactors:
     def __init__(self, folder: Folder):
         self._folder = folder
         self._closes = KnownCloses(folder.child("closes"))
-        bucket = F.pmod(F.xxhash64("trade_code"), F.lit(_BUCKETS))
-        self.factors = ChangeFeed(folder.child("factors"), _SCHEMA, ["trade_code"], bucket)
+        self.factors = ChangeFeed(folder.child("factors"), _SCHEMA, ["trade_code"])
 
     def writer(self, bars: DataFrame) -> DataStreamWriter:
-        return batch_writer(bars.select(*BAR_KEY, "row_id", "close_price"), self.apply, self._folder)
+        return batch_writer(bars.select(*CLOSE_VERSION), self.apply, self._folder)
 
     def apply(self, batch: DataFrame, batch_no: int) -> None:
         changed = self._closes.absorb(batch)
-        published = self.factors.current().join(changed, "trade_code", "left_semi")
-        self.factors.replace(published, newest_factors(self._closes.bars_of(changed)), batch_no)
+        untouched = self.factors.current().join(changed, "trade_code", "left_anti")
+        recomputed = newest_factors(self._closes.bars_since(changed, _BARS_NEEDED))
+        self.factors.publish(untouched.unionByName(recomputed), batch_no)
 
 
 def stream_rolling_factors(

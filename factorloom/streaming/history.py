@@ -3,11 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from factorloom.plans.market.bars import has_bar_key
-from factorloom.sources.dated import month_of
 from factorloom.sources.files import Folder
 from factorloom.sources.keyed_table import KeyedTable
 from factorloom.sources.tables import BAR_KEY, BAR_VERSION_SCHEMA, SCHEMAS
@@ -22,10 +20,9 @@ class HistoryFollower:
 
     def __init__(self, folder: Folder):
         self._folder = folder
-        self.history = KeyedTable(folder.child("history"), _SCHEMA, BAR_KEY, "row_id", month_of("dt"))
-        arrival_month = month_of(F.col("loaded_at").cast("date"))
+        self.history = KeyedTable(folder.child("history"), _SCHEMA, BAR_KEY, "row_id", day="dt")
         self.quarantine = KeyedTable(
-            folder.child("quarantine"), SCHEMAS["marketinfo"], ["row_id"], "loaded_at", arrival_month
+            folder.child("quarantine"), SCHEMAS["marketinfo"], ["row_id"], "loaded_at", "loaded_at"
         )
 
     def writer(self, bars: DataFrame) -> DataStreamWriter:

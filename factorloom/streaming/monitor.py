@@ -40,7 +40,7 @@ class FeedMonitor:
         self._folder = folder
         # An hour's row count only ever grows, so it tells the newer figures from the older.
         self.figures = KeyedTable(
-            folder.child("figures"), _SCHEMA, ["hour_start"], "row_count", F.year("hour_start")
+            folder.child("figures"), _SCHEMA, ["hour_start"], "row_count", "hour_start", "year"
         )
 
     def writer(self, bars: DataFrame) -> DataStreamWriter:
