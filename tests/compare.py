@@ -2,20 +2,53 @@
 
 from __future__ import annotations
 
+from importlib import import_module
+from importlib.util import find_spec
+
 import duckdb
 import numpy as np
+import pandas as pd
 import pyarrow as pa
+from pyspark.sql import DataFrame
 
+from factorloom.jobs import PACKAGES
 from factorloom.sources.tables import SCHEMAS
 
 
+def _statements() -> dict[str, str]:
+    modules = [f"{package.__name__}.sql" for package in PACKAGES]
+    return {
+        name.removesuffix("_SQL").lower(): statement
+        for module in filter(find_spec, modules)
+        for name, statement in vars(import_module(module)).items()
+        if name.endswith("_SQL")
+    }
+
+
+# The library's SQL statements by the name of what they compute.
+STATEMENTS = _statements()
+
+
 def run_sql(sql: str, data_dir: str) -> pa.Table:
-    with duckdb.connect() as connection:
+    with duckdb.connect(config={"threads": 2}) as connection:
         for name in SCHEMAS:
             connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
         return connection.sql(sql).to_arrow_table()
 
 
+def indexed(rows: DataFrame, *keys: str) -> pd.DataFrame:
+    return rows.toArrow().to_pandas().set_index(list(keys), verify_integrity=True).sort_index()
+
+
+def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
+    return sorted(map(tuple, rows.select(*(columns or rows.columns)).collect()), key=str)
+
+
+def assert_close(actual: pd.Series, expected: pd.Series, tolerance: float = 1e-9) -> None:
+    assert len(actual) == len(expected) > 0
+    np.testing.assert_allclose(actual.loc[expected.index], expected, rtol=0, atol=tolerance)
+
+
 def assert_same_table(actual: pa.Table, expected: pa.Table, tolerance: float = 1e-9) -> None:
     assert actual.column_names == expected.column_names
     assert actual.schema.types == expected.schema.types
@@ -25,17 +58,14 @@ def assert_same_table(actual: pa.Table, expected: pa.Table, tolerance: float = 1
     order = [(name, "ascending") for name in exact + doubles]
     actual, expected = actual.sort_by(order), expected.sort_by(order)
     for name in exact + doubles:
-        if actual[name].equals(expected[name]):
-            continue
         left, right = actual[name], expected[name]
+        if left.equals(right):
+            continue
         if name in doubles:
             same = np.isclose(left.to_numpy(), right.to_numpy(), 1e-11, tolerance, equal_nan=True)
             same &= left.is_null().to_numpy() == right.is_null().to_numpy()
         else:
             same = np.array([a == b for a, b in zip(left.to_pylist(), right.to_pylist())])
-        wrong = np.flatnonzero(~same)
-        shown = list(dict.fromkeys([*exact, name]))
-        assert not len(wrong), (
-            f"{name} differs in {len(wrong)} rows: {actual.select(shown).take(wrong[:2]).to_pylist()}"
-            f" instead of {expected.select(shown).take(wrong[:2]).to_pylist()}"
-        )
+        wrong, shown = np.flatnonzero(~same), list(dict.fromkeys([*exact, name]))
+        got, wanted = (table.select(shown).take(wrong[:2]).to_pylist() for table in (actual, expected))
+        assert not len(wrong), f"{name} differs in {len(wrong)} rows: {got} instead of {wanted}"
