@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-from bisect import bisect_right
 from collections.abc import Iterable
 from datetime import date, timedelta
 from functools import cached_property
-from itertools import pairwise
+from itertools import accumulate, pairwise
 from typing import NamedTuple
 
 from pyspark.sql import Column
@@ -15,6 +14,9 @@ from pyspark.sql import functions as F
 from factorloom.functions.numeric import as_column
 from factorloom.functions.vectors import array_literal
 
+# As many dates as a positive 64-bit integer has bits.
+_BLOCK_DAYS = 63
+
 
 class Rebalance(NamedTuple):
     """Stocks are picked at the close of ``signal_date`` and traded at that of ``exec_date``."""
@@ -45,10 +47,13 @@ class Calendar:
         """How many days fall on or before ``day``. For one of the days, that is its number."""
         first, last = (self.days[0], self.days[-1]) if self.days else (date.max, date.max)
         elapsed = F.datediff(day, date_literal(first))
+        block = (elapsed / _BLOCK_DAYS).cast("int")
+        earlier, bits = (F.get(table, block) for table in self._blocks)
+        bits_through_day = F.call_function("shiftleft", bits, _BLOCK_DAYS - elapsed % _BLOCK_DAYS)
         return (
             F.when(elapsed < 0, 0)
             .when(elapsed >= (last - first).days, len(self.days))
-            .otherwise(F.get(self._counts_by_elapsed_days, elapsed))
+            .otherwise(earlier + F.bit_count(bits_through_day))
         )
 
     def count_before(self, day: Column | str) -> Column:
@@ -77,7 +82,11 @@ class Calendar:
         return array_literal(self.days, "date")
 
     @cached_property
-    def _counts_by_elapsed_days(self) -> Column:
-        ordinals = [day.toordinal() for day in self.days]
-        span = range(ordinals[0], ordinals[-1]) if ordinals else ()
-        return array_literal((bisect_right(ordinals, ordinal) for ordinal in span), "int")
+    def _blocks(self) -> tuple[Column, Column]:
+        """Per block of dates: how many days come before it, and one bit for each day in it."""
+        offsets = [(day - self.days[0]).days for day in self.days]
+        bits = [0] * (max(offsets, default=0) // _BLOCK_DAYS + 1)
+        for offset in offsets:
+            bits[offset // _BLOCK_DAYS] |= 1 << offset % _BLOCK_DAYS
+        earlier = accumulate((block.bit_count() for block in bits), initial=0)
+        return array_literal(earlier, "int"), array_literal(bits, "bigint")

@@ -10,6 +10,8 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from factorloom.functions.numeric import as_column
+
 
 def array_literal(values: Iterable, element_type: str) -> Column:
     """A constant array, sent to the JVM in one call where ``lit`` makes one per element."""
@@ -30,8 +32,8 @@ def dot(left: Column | str, right: Column | str) -> Column:
 
 def collect_in_order(value: Column | str, order: str) -> Column:
     """Aggregate a group of bounded size into the array of its values, sorted by ``order``."""
-    value = F.col(value) if isinstance(value, str) else value
-    return F.sort_array(F.collect_list(F.struct(order, value.alias("element"))))["element"]
+    entry = F.struct(order, as_column(value).alias("element"))
+    return F.sort_array(F.collect_list(entry))["element"]
 
 
 def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:

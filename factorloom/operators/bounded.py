@@ -1,4 +1,4 @@
-"""The only ways in which rows are collected or broadcast, each behind a check of their number."""
+"""Collecting and broadcasting rows, each behind a check of their number."""
 
 from __future__ import annotations
 
@@ -15,6 +15,7 @@ from factorloom.operators.reuse import materialize
 
 # Lists of dates do not grow with the market; this is more than two centuries of days.
 MAX_DAYS = 100_000
+MAX_BROADCAST_ROWS = 1_000_000
 
 
 def collect_at_most(rows: DataFrame, limit: int, what: str) -> list[Row]:
@@ -39,10 +40,15 @@ def distinct_days(rows: DataFrame, day: Column | str) -> list[date]:
     return sorted(row[0] for row in collect_at_most(days, MAX_DAYS, "distinct dates"))
 
 
-def broadcast_if_at_most(rows: DataFrame, limit: int) -> DataFrame:
-    """Compute a join side once; broadcast it up to ``limit`` rows, and shuffle it beyond."""
+def lookup_side(rows: DataFrame, max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Prepare the narrow, smaller side of a join with rows that may pile up on one key.
+
+    It is computed once and counted. Up to the limit it is broadcast. Beyond, both sides are
+    shuffled afresh, which lets adaptive execution split a hot key over many tasks; it cannot do
+    that for a side that is still partitioned from its own aggregation.
+    """
     rows = materialize(rows)
-    return F.broadcast(rows) if rows.count() <= limit else rows.hint("merge")
+    return F.broadcast(rows) if rows.count() <= max_broadcast_rows else rows.hint("merge")
 
 
 def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

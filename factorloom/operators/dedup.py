@@ -18,5 +18,5 @@ def keep_last(
     each column on its own keeps numeric rows in Spark's hash aggregation and lets it prune the
     columns that nobody reads.
     """
-    winners = [F.max_by(f"`{name}`", order).alias(name) for name in rows.columns if name not in keys]
+    winners = [F.max_by(f"`{name}`", order).alias(name) for name in rows.drop(*keys).columns]
     return rows.groupBy(*keys).agg(*winners, *aggregates)

@@ -13,12 +13,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from factorloom.functions.vectors import collect_in_order
+from factorloom.operators.bounded import MAX_BROADCAST_ROWS
 from factorloom.operators.reuse import materialize
 
 _CELLS = 1024
 # In a range with this few values, each distinct value is a cell, which settles the search.
 _FEW_VALUES = 4096
-_MAX_BROADCAST_RANGES = 500_000
 
 
 def values_at_places(
@@ -58,7 +58,7 @@ def _extent(prefix: str = "") -> list[Column]:
 
 def _narrow(values: DataFrame, keys: list[str], searches: DataFrame, count: int) -> DataFrame:
     ranges = searches.select(*keys, "size", "low", "high").distinct()
-    if count <= _MAX_BROADCAST_RANGES:
+    if count <= MAX_BROADCAST_ROWS:
         ranges = F.broadcast(ranges)
     value, low, high = F.col("value"), F.col("low"), F.col("high")
     cell = F.when(F.col("size") <= _FEW_VALUES, value).otherwise(

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from factorloom.functions.vectors import array_literal
-from factorloom.operators.bounded import collect_at_most
+from factorloom.operators.bounded import collect_at_most, lookup_side
 from factorloom.operators.reuse import materialize
 
 _MAX_PARTITIONS = 1_000_000
@@ -60,7 +60,8 @@ def with_group_position(rows: DataFrame, keys: Sequence[str], order: Ordering) -
         F.min("position").alias("_first"), F.count("*").alias("group_size")
     )
     within_group = F.col("position") - F.col("_first") + 1
-    return placed.join(extents, list(keys)).withColumn("position", within_group).drop("_first")
+    joined = placed.join(lookup_side(extents), list(keys))
+    return joined.withColumn("position", within_group).drop("_first")
 
 
 def with_mean_rank(
@@ -74,4 +75,4 @@ def with_mean_rank(
     ties = placed.groupBy(*keys, value).agg(
         ((F.min("position") + F.max("position")) / 2).alias(name)
     )
-    return placed.join(ties, [*keys, value]).drop("position", "group_size")
+    return placed.join(lookup_side(ties), [*keys, value]).drop("position", "group_size")

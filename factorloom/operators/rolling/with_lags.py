@@ -16,8 +16,8 @@ def attach(
     window = f"PARTITION BY {key} ORDER BY {order}"
     block = 1
     for rung, frame in enumerate(frames):
-        needed = {s for longer in frames[rung:] for s in longer.used if s.kind not in DRAWDOWN_KINDS}
-        if needed:
+        from_here_up = set().union(*(longer.used for longer in frames[rung:]))
+        if needed := [s for s in from_here_up if s.kind not in DRAWDOWN_KINDS]:
             rows = _Step(block, frame.length // block).pool(rows, sorted(needed), window)
         block = frame.length
     results = [_result(s, frame.length, window) for frame in frames for s in sorted(frame.used)]
@@ -52,7 +52,9 @@ class _Step:
         centred = sorted({x for s in statistics if s.kind == "moment" for x in s.series})
         offsets = [offset for x in centred for offset in self._mean_offsets(x)]
         pooled = [f"{self._pooled(s)} AS {s.column(self.block * self.count)}" for s in statistics]
-        return rows.selectExpr("*", *earlier_blocks).selectExpr("*", *offsets).selectExpr("*", *pooled)
+        for layer in (earlier_blocks, offsets, pooled):
+            rows = rows.selectExpr("*", *layer)
+        return rows
 
     def _parts(self, statistic: Statistic) -> tuple[str, ...]:
         """The statistic of each block, newest first. That of a single row is the row's value."""

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from factorloom.functions.vectors import from_matrix, to_matrix
+from factorloom.operators.bounded import lookup_side
 from factorloom.operators.reuse import materialize
 from factorloom.operators.skew import max_group_rows
 
@@ -96,12 +97,12 @@ def _with_signatures(series: DataFrame, banding: Banding, seed: int) -> DataFram
 
 
 def _in_tiles(buckets: DataFrame) -> DataFrame:
-    """Cut crowded buckets into parts and pair the parts, so tasks stay small and no pair is lost."""
+    """Cut crowded buckets into parts and pair those: tasks stay small and no pair is lost."""
     part_rows = min(_MAX_TILE_ROWS, max_group_rows(buckets.sparkSession))
     sizes = buckets.groupBy(*_BUCKET).count().where(F.col("count") > 1)
     part_count = F.ceil(F.col("count") / part_rows)
     return (
-        buckets.join(sizes, _BUCKET)
+        buckets.join(lookup_side(sizes), _BUCKET)
         .withColumn("part", F.pmod(F.xxhash64("id"), part_count))
         .withColumn("partner", F.explode(F.sequence(F.lit(0), part_count - 1)))
         .select(

@@ -7,12 +7,11 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from factorloom.operators.bounded import broadcast_if_at_most
+from factorloom.operators.bounded import lookup_side
 from factorloom.operators.reuse import materialize
 
 MAX_GROUP_ROWS_SETTING = "spark.factorloom.maxGroupRows"
 _DEFAULT_MAX_GROUP_ROWS = 100_000
-_MAX_BROADCAST_KEYS = 100_000
 
 Transform = Callable[[DataFrame], DataFrame]
 
@@ -34,6 +33,6 @@ def by_group_size(
     oversized = materialize(sizes.where(F.col("count") > max_group_rows(rows.sparkSession)))
     if oversized.isEmpty():
         return in_one_task(rows)
-    oversized = broadcast_if_at_most(oversized, _MAX_BROADCAST_KEYS)
+    oversized = lookup_side(oversized)
     ordinary = in_one_task(rows.join(oversized, keys, "left_anti"))
     return ordinary.unionByName(across_tasks(rows.join(oversized, keys, "left_semi")))

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from factorloom.functions.numeric import z_score
-from factorloom.operators.bounded import broadcast_if_at_most
+from factorloom.operators.bounded import lookup_side
 from factorloom.operators.order_statistics import medians
 from factorloom.operators.reuse import materialize
 from factorloom.operators.skew import by_group_size
@@ -19,7 +19,6 @@ from factorloom.plans.market.bars import Market
 # Values further than this many median absolute deviations from the median are clipped.
 CLIP_DEVIATIONS = 5
 
-_MAX_BROADCAST_STATISTICS = 1_000_000
 _CROSS_SECTION = ["dt", "slot"]
 
 
@@ -61,8 +60,7 @@ def _clip_in_windows(panel: DataFrame) -> DataFrame:
 
 def _clip_by_aggregation(panel: DataFrame) -> DataFrame:
     def joined(rows: DataFrame, statistics: DataFrame) -> DataFrame:
-        small = broadcast_if_at_most(statistics, _MAX_BROADCAST_STATISTICS)
-        return rows.join(small, _CROSS_SECTION)
+        return rows.join(lookup_side(statistics), _CROSS_SECTION)
 
     values = _values(panel)
     centred = joined(values, medians(values, _CROSS_SECTION, "value", "median"))

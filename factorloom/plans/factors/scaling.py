@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from factorloom.functions.numeric import NEGLIGIBLE_SPREAD, z_score
 from factorloom.functions.vectors import from_matrix, to_matrix
-from factorloom.operators.bounded import MAX_DAYS, arrow_table_of_at_most, broadcast_if_at_most
+from factorloom.operators.bounded import MAX_DAYS, arrow_table_of_at_most, lookup_side
 from factorloom.operators.moments import Moments, moments_by_group
 from factorloom.plans.factors.panel import factor_names, factor_values
 
@@ -27,7 +27,7 @@ def with_z_scores(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         *(F.stddev_samp(name).alias(f"{name}_deviation") for name in columns),
     )
     scores = {name: z_score(name, f"{name}_mean", f"{name}_deviation") for name in columns}
-    joined = rows.join(broadcast_if_at_most(statistics, MAX_DAYS), "dt")
+    joined = rows.join(lookup_side(statistics), "dt")
     return joined.withColumns(scores).select(*rows.columns)
 
 

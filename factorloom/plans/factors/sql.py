@@ -67,7 +67,9 @@ def _per_length(template: str) -> str:
 _WINDOWS = "stock AS (PARTITION BY trade_code ORDER BY dt),\n" + _per_length(
     "w{w} AS (PARTITION BY trade_code ORDER BY dt ROWS {w} - 1 PRECEDING)"
 )
-_FIRST_LEVEL = _per_length(f"c / {_over('max', 'c')} - 1 AS dd{{w}}, list(r) OVER w{{w}} AS rs{{w}}")
+_FIRST_LEVEL = _per_length(
+    f"c / {_over('max', 'c')} - 1 AS dd{{w}}, list(r) OVER w{{w}} AS rs{{w}}"
+)
 _FACTORS = [
     f"{formula.format(w=w)} AS alpha_{number:03d}"
     for number, (formula, w) in enumerate(product(_FORMULAS, _LENGTHS), start=1)

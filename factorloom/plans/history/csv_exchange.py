@@ -37,8 +37,8 @@ def import_csv_files(inbox: Folder, output: Folder, strict: bool = False) -> Dat
 def unpack_archive(archive: DataFrame, folder: Folder) -> None:
     """Write each archived text back as a file, in ``file_id=<id>/``, from the executors."""
     texts = archive.where(F.col("csv_text") != "").select("file_id", "csv_text")
-    writers = archive.sparkSession.sparkContext.defaultParallelism
-    texts.repartition(writers, "file_id").write.partitionBy("file_id").text(folder.path, lineSep="\r\n")
+    spread = texts.repartition(folder.spark.sparkContext.defaultParallelism, "file_id")
+    spread.write.partitionBy("file_id").text(folder.path, lineSep="\r\n")
 
 
 def export_history(history: DataFrame, output: Folder) -> DataFrame:

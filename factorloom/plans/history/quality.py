@@ -37,7 +37,9 @@ def _rules(calendar: Calendar) -> dict[str, Column]:
     }
 
 
-def with_broken_rules(deliveries: DataFrame, securities: DataFrame, calendar: Calendar) -> DataFrame:
+def with_broken_rules(
+    deliveries: DataFrame, securities: DataFrame, calendar: Calendar
+) -> DataFrame:
     """Add ``rules``, the names of all rules that the row breaks."""
     listed = securities.select("trade_code", F.lit(True).alias("is_listed"))
     broken = [F.when(breaks, name) for name, breaks in _rules(calendar).items()]

@@ -24,9 +24,8 @@ def compacted(marketinfo: DataFrame) -> DataFrame:
 
 def known_versions(marketinfo: DataFrame) -> DataFrame:
     """Each change of a bar's values, and from when until when it was the known version."""
-    deliveries = marketinfo.where(has_bar_key()).select(
-        *BAR_KEY, "row_id", F.struct(*BAR_VALUES).alias("bar"), F.col("loaded_at").alias("known_from")
-    )
+    bar, known_from = F.struct(*BAR_VALUES).alias("bar"), F.col("loaded_at").alias("known_from")
+    deliveries = marketinfo.where(has_bar_key()).select(*BAR_KEY, "row_id", bar, known_from)
     return by_group_size(deliveries, BAR_KEY, _versions_in_windows, _versions_across_tasks)
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from factorloom.functions.exchange import on_main_board
-from factorloom.operators.bounded import MAX_DAYS, broadcast_if_at_most
+from factorloom.operators.bounded import lookup_side
 from factorloom.operators.rolling import Rolling
 from factorloom.plans.market.bars import by_stock, read_bars, with_stock_return
 from factorloom.sources.tables import read_table
@@ -40,7 +40,7 @@ def style_indexes(bars: DataFrame, pool: DataFrame) -> DataFrame:
 
 def rolling_betas(bars: DataFrame) -> DataFrame:
     """Each main-board return split by a beta fitted on the stock's 60 earlier returns."""
-    market = broadcast_if_at_most(market_returns(bars), MAX_DAYS)
+    market = lookup_side(market_returns(bars))
     returns = stock_returns(bars.where(on_main_board())).join(market, "dt")
     rolling = Rolling("trade_code", "dt", _BETA_LADDER)
     slope = F.expr(rolling.last(BETA_BARS).slope("stock_return", "market_return"))

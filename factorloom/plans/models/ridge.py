@@ -26,10 +26,17 @@ from factorloom.plans.models.linear import (
     LinearModel,
     try_penalties,
 )
-from factorloom.sources.dated import replace_dates
+from factorloom.sources.files import Folder
+from factorloom.sources.period_tables import PeriodTable
 from factorloom.sources.workspace import output_folder
 
 
+def score_table(folder: Folder) -> PeriodTable:
+    """The stored scores, one partition per date."""
+    schema = "dt date, trade_code string, pred double"
+    return PeriodTable(folder.child("scores"), schema, day="dt", period="day")
+
+
 def _rows_to_score(panel: ScaledPanel, periods: Periods, model: LinearModel) -> ScaledPanel:
     return panel.where(periods.is_test() & F.lit(model.train_rows > 0))
 
@@ -85,7 +92,7 @@ def model_score(
         LinearModel.fit(train, penalty, periods.train_end).save(folder)
         model = LinearModel.load(folder)
         result = materialize(model.scores(_rows_to_score(panel, periods, model)))
-    replace_dates(result, folder.child("scores"))
+    score_table(folder).replace_periods(result)
     return result
 
 

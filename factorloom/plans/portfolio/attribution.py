@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from factorloom.functions.calendar import Calendar, date_literal
 from factorloom.functions.numeric import simple_return
-from factorloom.operators.bounded import distinct_days
+from factorloom.operators.bounded import distinct_days, lookup_side
 from factorloom.operators.reuse import materialize
 from factorloom.plans.market.bars import Market
 from factorloom.plans.market.resample import carried_forward, with_price
@@ -41,7 +41,9 @@ def return_since_entry(price: str) -> Column:
     return F.coalesce(simple_return(price, "entry_price"), F.lit(0.0))
 
 
-def contributions(positions: DataFrame, market: Market, prices: DataFrame | None = None) -> DataFrame:
+def contributions(
+    positions: DataFrame, market: Market, prices: DataFrame | None = None
+) -> DataFrame:
     """Each executed position's return over its holding period, and that times its weight."""
     prices = prices or boundary_prices(positions, market)
     held = with_holding_period(positions, market.newest_day)
@@ -96,17 +98,16 @@ def valued_holdings(positions: DataFrame, market: Market) -> DataFrame:
     last_prices = prices.where(F.col("dt") == date_literal(market.newest_day)).select(
         "trade_code", F.col("close_price").alias("last_price"), "price_dt"
     )
+    held = held.select("strategy_id", "trade_code", "exec_date", "weight")
     valued = materialize(
         with_price(held, prices, "exec_date", "entry_price")
         .join(last_prices, "trade_code", "left")
-        .select("strategy_id", "trade_code", "exec_date", "weight", "entry_price", "last_price", "price_dt")
+        .select(*held.columns, "entry_price", "last_price", "price_dt")
         .withColumn("stock_return", return_since_entry("last_price"))
     )
     gain = F.sum(F.col("weight") * F.col("stock_return")).alias("gross_return")
-    return (
-        valued.join(valued.groupBy(*PORTFOLIO_KEY).agg(gain), PORTFOLIO_KEY)
-        .select(*valued.columns, drifted_weight().alias("current_weight"))
-    )
+    with_gain = valued.join(lookup_side(valued.groupBy(*PORTFOLIO_KEY).agg(gain)), PORTFOLIO_KEY)
+    return with_gain.select(*valued.columns, drifted_weight().alias("current_weight"))
 
 
 def drifted_weight() -> Column:

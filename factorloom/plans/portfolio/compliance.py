@@ -18,11 +18,10 @@ def rule_violations(positions: DataFrame, market: Market, strategies: DataFrame)
     """Per portfolio: its size and weight, and how many positions break each rule."""
     days = Calendar(distinct_days(positions, F.explode(F.array("signal_date", "exec_date"))))
     flags = with_limit_up(market.closes).where(days.contains("dt"))
+    flags = flags.select("trade_code", "dt", "limit_up")
     checked = with_special_treatment(positions, market.st_periods, "exec_date")
     for day in ("signal", "exec"):
-        on_day = flags.select(
-            "trade_code", F.col("dt").alias(f"{day}_date"), F.col("limit_up").alias(f"{day}_limit_up")
-        )
+        on_day = flags.toDF("trade_code", f"{day}_date", f"{day}_limit_up")
         checked = checked.join(on_day, ["trade_code", f"{day}_date"], "left")
 
     next_day = market.calendar.day_after("signal_date")

@@ -17,8 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from factorloom.functions.calendar import Calendar
+from factorloom.functions.numeric import simple_return
 from factorloom.functions.vectors import collect_in_order, dot, to_matrix, total
-from factorloom.operators.bounded import collect_at_most, distinct_days, local_table
+from factorloom.operators.bounded import collect_at_most, distinct_days, local_table, lookup_side
 from factorloom.operators.moments import moments_by_group
 from factorloom.operators.reuse import materialize
 from factorloom.operators.skew import by_group_size
@@ -30,7 +31,7 @@ RETURN_DAYS = 60
 
 _TOLERANCE = 1e-11
 _MAX_STEPS = 200
-_MAX_OVERSIZED_PORTFOLIOS = 10_000
+_MAX_OVERSIZED = 10_000
 _HOLDING = ["strategy_id", "trade_code", "exec_date", "daily_volatility"]
 
 # Maps one ``y`` per portfolio to each portfolio's ``Zᵀ u`` and ``Zᵀ diag(u² / (1 + u²)) Z``.
@@ -54,21 +55,21 @@ def with_recent_returns(positions: DataFrame, market: Market) -> DataFrame:
     # A stock's series starts with its first price and runs to the last of the days.
     start = days.count_before("exec_date") - RETURN_DAYS - (len(days.days) - F.size("prices"))
     earlier, later = (F.slice("prices", F.col("start") + shift, RETURN_DAYS) for shift in (0, 1))
-    histories = (
+    histories = materialize(
         positions.select("trade_code", "exec_date")
         .distinct()
         .join(series, "trade_code")
         .withColumn("start", F.when(start >= 1, start))
-        .withColumn("returns", F.zip_with(later, earlier, lambda now, before: now / before - 1))
+        .withColumn("returns", F.zip_with(later, earlier, simple_return))
         .withColumn("mean", total("returns") / RETURN_DAYS)
         .withColumn("centred", F.transform("returns", lambda value: value - F.col("mean")))
-        .select("trade_code", "exec_date", "centred", F.sqrt(dot("centred", "centred")).alias("norm"))
+        .withColumn("norm", F.sqrt(dot("centred", "centred")))
+        .select("trade_code", "exec_date", "centred", "norm")
     )
-    moved = materialize(histories).where(F.col("norm") > 0).withColumns(
-        {
-            "daily_volatility": F.col("norm") / (RETURN_DAYS - 1) ** 0.5,
-            "unit": F.transform("centred", lambda value: value / F.col("norm")),
-        }
+    moved = (
+        histories.where(F.col("norm") > 0)
+        .withColumn("daily_volatility", F.col("norm") / (RETURN_DAYS - 1) ** 0.5)
+        .withColumn("unit", F.transform("centred", lambda value: value / F.col("norm")))
     )
     return positions.join(moved, ["trade_code", "exec_date"]).select(*_HOLDING, "unit")
 
@@ -81,7 +82,7 @@ def equal_risk_weights(holdings: DataFrame) -> DataFrame:
     stakes = materialize(solved.withColumn("stake", F.col("u") / F.col("daily_volatility")))
     totals = stakes.groupBy("strategy_id").agg(F.sum("stake").alias("total"))
     weight = (F.col("stake") / F.col("total")).alias("parity_weight")
-    return stakes.join(totals, "strategy_id").select(*_HOLDING, weight)
+    return stakes.join(lookup_side(totals), "strategy_id").select(*_HOLDING, weight)
 
 
 def _newton(sums: _Sums, portfolios: int) -> np.ndarray:
@@ -93,8 +94,9 @@ def _newton(sums: _Sums, portfolios: int) -> np.ndarray:
         pull, curvature = sums(trial)
         trial_gap = np.linalg.norm(pull - trial, axis=1)
         better = (trial_gap < gap)[:, np.newaxis]
-        full_step = np.linalg.solve(np.eye(RETURN_DAYS) + curvature, (pull - trial)[..., np.newaxis])
-        y, step = np.where(better, trial, y), np.where(better, full_step[..., 0], step / 2)
+        hessian = np.eye(RETURN_DAYS) + curvature
+        full_step = np.linalg.solve(hessian, (pull - trial)[..., np.newaxis])[..., 0]
+        y, step = np.where(better, trial, y), np.where(better, full_step, step / 2)
         gap = np.minimum(gap, trial_gap)
         if (gap <= _TOLERANCE * (1 + np.linalg.norm(y, axis=1)) ** 2).all():
             return y
@@ -121,8 +123,8 @@ def _solve_portfolio(portfolio: pa.Table) -> pa.Table:
 
 def _solve_across_tasks(holdings: DataFrame) -> DataFrame:
     """The same iteration for the few oversized portfolios, with one Spark aggregation per step."""
-    ids = holdings.select("strategy_id").distinct()
-    ids = [row[0] for row in collect_at_most(ids, _MAX_OVERSIZED_PORTFOLIOS, "oversized portfolios")]
+    strategies = holdings.select("strategy_id").distinct()
+    ids = [row[0] for row in collect_at_most(strategies, _MAX_OVERSIZED, "oversized portfolios")]
     u = F.col("u")
 
     def with_stakes(y: np.ndarray) -> DataFrame:

@@ -79,7 +79,7 @@ def turnover(held: DataFrame, cost_rate: float) -> DataFrame:
 
 
 def whole_lot_orders(positions: DataFrame, bars: DataFrame, strategies: DataFrame) -> DataFrame:
-    """The most whole lots that each position's share of the capital buys at the last known close."""
+    """The most whole lots that each position's share of capital buys at the last known close."""
     funded = positions.join(strategies.where(F.col("capital") > 0), "strategy_id")
     closes = bars.select("dt", "trade_code", F.col("close_price").alias("ref_price"))
     lots = F.expr(f"(capital * cast(weight AS decimal(7,6))) div (ref_price * {LOT_SIZE})")

@@ -23,11 +23,8 @@ _MAX_STARTS = 10
 def stock_profiles(panel: ScaledPanel) -> DataFrame:
     """Each stock's mean factor vector as ``profile``, and the ``day_count`` behind it."""
     mean = vector_to_array(Summarizer.mean(array_to_vector(panel.vector())))
-    return (
-        panel.rows.groupBy("trade_code")
-        .agg(F.count("*").alias("day_count"), mean.alias("profile"))
-        .withColumn("profile", F.transform("profile", without_noise))
-    )
+    by_stock = panel.rows.groupBy("trade_code")
+    return by_stock.agg(F.count("*").alias("day_count"), mean.alias("profile"))
 
 
 def clustered(profiles: DataFrame, cluster_count: int) -> DataFrame:
@@ -49,10 +46,11 @@ def clustered(profiles: DataFrame, cluster_count: int) -> DataFrame:
 
 def _with_cluster(profiles: DataFrame, cluster_count: int) -> DataFrame:
     """K-means over the distinct profiles, restarted in the rare case that a cluster ends empty."""
-    features = array_to_vector(F.col("profile"))
-    points = materialize(profiles.groupBy("profile").count().withColumn("features", features))
+    profiles = profiles.withColumn("point", F.transform("profile", without_noise))
+    features = array_to_vector(F.col("point"))
+    points = materialize(profiles.groupBy("point").count().withColumn("features", features))
     if points.count() <= cluster_count:
-        return profiles.withColumn("cluster", F.xxhash64("profile"))
+        return profiles.withColumn("cluster", F.xxhash64("point"))
     for seed in range(_MAX_STARTS):
         model = KMeans(
             k=cluster_count,

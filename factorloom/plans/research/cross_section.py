@@ -29,9 +29,10 @@ STYLE_PENALTY = 0.001
 def neutralized(market: Market, securities: DataFrame, factor: Factor) -> DataFrame:
     """A factor's ``residual`` after its day's industry levels and traded value are taken out."""
     values = factor_columns(market.bars.withColumn("size", F.log("amount")), [factor], ["size"])
+    values = values.withColumnRenamed(factor.name, "raw_value").dropna()
+    industries = securities.select("trade_code", "industry")
     rows = materialize(
-        eligible_only(values.withColumnRenamed(factor.name, "raw_value").dropna(), market.st_periods)
-        .join(securities.select("trade_code", "industry"), "trade_code", "left")
+        eligible_only(values, market.st_periods).join(industries, "trade_code", "left")
     )
     fits = fit_per_key(rows, ["dt"], "raw_value", ["size"], level="industry")
     residuals = with_residual(rows, fits, "raw_value", ["size"])

@@ -11,14 +11,13 @@ from pyspark.sql import functions as F
 from factorloom.functions.calendar import date_literal
 from factorloom.functions.numeric import without_noise
 from factorloom.functions.vectors import total
-from factorloom.operators.bounded import broadcast_if_at_most
+from factorloom.operators.bounded import lookup_side
 from factorloom.operators.order_statistics import values_at_places
 from factorloom.operators.reuse import materialize, persisted
 from factorloom.plans.factors.catalogue import FACTOR_NAMES
 from factorloom.plans.factors.panel import (
     eligible_panel,
     factor_columns,
-    factor_names,
     factor_values,
     name_of_slot,
 )
@@ -59,14 +58,14 @@ def daily_quantiles(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     first meet in slices of a day, whose sketches are then merged.
     """
     slices = max(1, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) // 8)
-    sketches = ", ".join(f"'{name}', kll_sketch_agg_double({name}, {_SKETCH_SIZE})" for name in columns)
+    sketches = [f"'{name}', kll_sketch_agg_double({name}, {_SKETCH_SIZE})" for name in columns]
     value_count = F.kll_sketch_get_n_double("sketch")
     estimates = F.kll_sketch_get_quantile_double("sketch", F.lit(list(QUANTILES.values())))
     return (
         rows.withColumn("slice", F.pmod(F.xxhash64("trade_code"), F.lit(slices)))
         .repartition("dt", "slice")
         .groupBy("dt", "slice")
-        .agg(F.expr(f"map({sketches})").alias("sketches"))
+        .agg(F.expr(f"map({', '.join(sketches)})").alias("sketches"))
         .select("dt", F.explode("sketches").alias("factor", "sketch"))
         .where(value_count > 0)
         .groupBy("dt", "factor")
@@ -93,9 +92,9 @@ def population_stability(panel: DataFrame, base_end: date) -> DataFrame:
         lambda n: [F.ceil(k * n / DRIFT_BINS) for k in range(1, DRIFT_BINS)],
     )
     bin_no = sum((F.col("values")[k] < F.col("value")).cast("int") for k in range(DRIFT_BINS - 1))
-    counts = [F.sum(F.when(F.col("bin") == k, F.col("count")).otherwise(0)) for k in range(DRIFT_BINS)]
+    counts = [F.expr(f"sum(if(bin = {k}, count, 0))") for k in range(DRIFT_BINS)]
     histograms = materialize(
-        values.join(broadcast_if_at_most(edges, len(factor_names(panel))), "slot")
+        values.join(lookup_side(edges), "slot")
         .groupBy("slot", "month_start", bin_no.alias("bin"))
         .count()
         .groupBy("slot", "month_start")

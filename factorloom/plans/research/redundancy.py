@@ -9,6 +9,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from factorloom.functions.numeric import NEGLIGIBLE_SPREAD
 from factorloom.operators.bounded import local_table
 from factorloom.operators.reuse import persisted
 from factorloom.plans.factors.catalogue import FACTOR_NAMES
@@ -87,7 +88,7 @@ def factor_components(
     covariance = training_moments(Market.read(spark, data_dir), periods).covariance[:-1, :-1]
     total_variance = np.trace(covariance)
     loadings = []
-    if total_variance > 0:
+    if total_variance > NEGLIGIBLE_SPREAD:
         variances, vectors = np.linalg.eigh(covariance)
         for number in range(1, components + 1):
             vector, share = vectors[:, -number], max(variances[-number], 0) / total_variance

@@ -45,13 +45,14 @@ def closes_as_known(deliveries: DataFrame, signal_days: Calendar, depth: int) ->
         F.count_if(is_final).over(next_finals) == depth,
         F.max(F.when(is_final, F.col("arrived"))).over(next_finals),
     )
+    never = F.lit(len(signal_days.days) + 1)
     return (
         keep_last(arrivals, ["trade_code", "dt", "arrived"], "row_id")
         .repartition("trade_code")
         .withColumn("replaced", F.min("arrived").over(later_versions))
         .where(has_usable_close())
         .withColumn("finals_so_far", F.count_if(is_final).over(by_stock()))
-        .withColumn("last_week", F.least("replaced", outdated, F.lit(len(signal_days.days) + 1)) - 1)
+        .withColumn("last_week", F.least("replaced", outdated, never) - 1)
         .where(F.col("arrived") <= F.col("last_week"))
         .withColumn("week", F.explode(F.sequence("arrived", "last_week")))
         .select("trade_code", "week", "dt", "close_price")

@@ -44,8 +44,8 @@ def hold_with_buffer(candidates: DataFrame, exec_dates: Sequence[date], top_n: i
         return pa.Table.from_pylist(holdings, schema)
 
     return (
-        candidates.select("exec_date", "trade_code", "pick_rank", rules.is_buyable().alias("buyable"))
-        .withColumn("top_n", F.lit(top_n))
+        candidates.withColumns({"top_n": F.lit(top_n), "buyable": rules.is_buyable()})
+        .select("top_n", "exec_date", "trade_code", "pick_rank", "buyable")
         .groupBy("top_n")
         .applyInArrow(walk, _SCHEMA)
     )

@@ -22,7 +22,9 @@ from factorloom.sources.versions import Versions
 from factorloom.sources.workspace import output_folder
 
 
-def write_reports(holdings: DataFrame, market: Market, sizes: Sequence[int], folder: Folder) -> None:
+def write_reports(
+    holdings: DataFrame, market: Market, sizes: Sequence[int], folder: Folder
+) -> None:
     """Write the portfolios' daily returns, trades and final holdings, and a signal file each."""
     positions = holdings.withColumnRenamed("top_n", "strategy_id")
     reports = {

@@ -94,8 +94,8 @@ def _fields(line: Column) -> Column:
         inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
         return F.when(field.rlike(rf"\A{_QUOTED}\z"), inner).otherwise(field)
 
-    with_quotes = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD))
-    return F.when(line.contains('"'), F.transform(with_quotes, unquoted)).otherwise(F.split(line, ","))
+    fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD))
+    return F.when(line.contains('"'), F.transform(fields, unquoted)).otherwise(F.split(line, ","))
 
 
 def _number(text: Column, kind: str) -> Column:

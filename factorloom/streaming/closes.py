@@ -7,12 +7,12 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from factorloom.operators.bounded import broadcast_if_at_most
+from factorloom.operators.bounded import lookup_side
 from factorloom.operators.reuse import materialize
 from factorloom.plans.market.bars import first_date, has_bar_key, has_usable_close
 from factorloom.sources.dated import month_of
 from factorloom.sources.files import Folder
-from factorloom.sources.keyed_table import KeyedTable
+from factorloom.sources.period_tables import KeyedTable
 from factorloom.sources.tables import BAR_KEY
 
 CLOSE_VERSION = [*BAR_KEY, "row_id", "close_price"]
@@ -20,7 +20,6 @@ CLOSE_VERSION = [*BAR_KEY, "row_id", "close_price"]
 _SCHEMA = "dt date, trade_code string, row_id bigint, close_price decimal(12,2)"
 # Long enough to hold the earlier bars that a job needs, unless the stock was halted.
 _USUAL_LOOKBACK_DAYS = 45
-_MAX_BROADCAST_STOCKS = 1_000_000
 
 
 class KnownCloses:
@@ -47,8 +46,8 @@ class KnownCloses:
         if not old_months:
             return recent
         earlier = recent.where(F.col("dt") < F.col("since")).groupBy("trade_code").count()
-        short = stocks.join(earlier.where(F.col("count") >= earlier_bars), "trade_code", "left_anti")
-        short = broadcast_if_at_most(short, _MAX_BROADCAST_STOCKS)
+        covered = earlier.where(F.col("count") >= earlier_bars)
+        short = lookup_side(stocks.join(covered, "trade_code", "left_anti"))
         return recent.union(self._usable(old_months).join(short, "trade_code"))
 
     def _usable(self, months: set[date]) -> DataFrame:

@@ -11,7 +11,7 @@ from factorloom.operators.reuse import materialize
 from factorloom.plans.market.limits import with_limit_up
 from factorloom.plans.portfolio.positions import POSITION_KEY, has_valid_weight
 from factorloom.sources.files import Folder
-from factorloom.sources.keyed_table import KeyedTable
+from factorloom.sources.period_tables import KeyedTable
 from factorloom.sources.workspace import output_folder
 from factorloom.streaming.closes import CLOSE_VERSION, KnownCloses
 from factorloom.streaming.feeds import batch_writer, replay
@@ -45,7 +45,9 @@ class ExecutionCheck:
         self._closes = KnownCloses(folder.child("closes"))
         # Withdrawn positions stay in the table, where they outrank older lines that come late.
         newer = F.struct("line_id", "batch_no")
-        self._table = KeyedTable(folder.child("statuses"), _SCHEMA, POSITION_KEY, newer, "exec_date")
+        self._table = KeyedTable(
+            folder.child("statuses"), _SCHEMA, POSITION_KEY, order=newer, day="exec_date"
+        )
 
     def statuses(self) -> DataFrame:
         return self._table.read().where(has_valid_weight()).drop("line_id", "batch_no")

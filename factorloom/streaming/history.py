@@ -7,7 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from factorloom.plans.market.bars import has_bar_key
 from factorloom.sources.files import Folder
-from factorloom.sources.keyed_table import KeyedTable
+from factorloom.sources.period_tables import KeyedTable
 from factorloom.sources.tables import BAR_KEY, BAR_VERSION_SCHEMA, SCHEMAS
 from factorloom.sources.workspace import output_folder
 from factorloom.streaming.feeds import batch_writer, replay

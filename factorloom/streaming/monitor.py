@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from factorloom.operators.reuse import materialize
 from factorloom.plans.market.bars import has_bar_key, has_usable_close
 from factorloom.sources.files import Folder
-from factorloom.sources.keyed_table import KeyedTable
+from factorloom.sources.period_tables import KeyedTable
 from factorloom.sources.workspace import output_folder
 from factorloom.streaming.feeds import batch_writer, replay
 

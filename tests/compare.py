@@ -67,5 +67,5 @@ def assert_same_table(actual: pa.Table, expected: pa.Table, tolerance: float = 1
         else:
             same = np.array([a == b for a, b in zip(left.to_pylist(), right.to_pylist())])
         wrong, shown = np.flatnonzero(~same), list(dict.fromkeys([*exact, name]))
-        got, wanted = (table.select(shown).take(wrong[:2]).to_pylist() for table in (actual, expected))
+        got, wanted = (t.select(shown).take(wrong[:2]).to_pylist() for t in (actual, expected))
         assert not len(wrong), f"{name} differs in {len(wrong)} rows: {got} instead of {wanted}"

@@ -15,13 +15,16 @@ from tests.markets import awkward_market, write_tables
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     scratch = tmp_path_factory.mktemp("spark")
-    java_options = f"-XX:TieredStopAtLevel=1 -Xmn200m -Dderby.stream.error.file={scratch}/derby.log"
+    java_options = [
+        "-XX:+UseParallelGC -XX:+UseTransparentHugePages -Xmn300m -XX:ReservedCodeCacheSize=512m",
+        f"-Dderby.stream.error.file={scratch}/derby.log",
+    ]
     session = build_session(
         "tests",
         {
             "spark.master": "local[3]",
             "spark.driver.memory": "3g",
-            "spark.driver.extraJavaOptions": f"{java_options} -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": " ".join(java_options),
             "spark.buffer.pageSize": "1m",
             "spark.sql.shuffle.partitions": "3",
             # Even tiny tables stay spread over several tasks, as large ones would be.

@@ -35,7 +35,8 @@ def write_tables(folder: Path, **tables: list[dict]) -> str:
     for name, ddl in SCHEMAS.items():
         columns = (column.split(" ") for column in ddl.split(", "))
         schema = pa.schema([(column, _ARROW_TYPES[kind]) for column, kind in columns])
-        pq.write_table(pa.Table.from_pylist(tables.get(name, []), schema), folder / f"{name}.parquet")
+        table = pa.Table.from_pylist(tables.get(name, []), schema)
+        pq.write_table(table, folder / f"{name}.parquet")
     return str(folder)
 
 
@@ -116,7 +117,7 @@ def awkward_market(seed: int = 1) -> dict[str, list[dict]]:
         "st_periods": [_spell(rng, rng.choice(codes[10:15]), open_days) for _ in range(14)] * 2,
         "strategies": [
             {"strategy_id": number, "risk_profile": "aggressive", "top_n": 5, "capital": capital}
-            for number, capital in enumerate([cents(1e6), cents(3333.33), None, cents(0), cents(9e9)])
+            for number, capital in enumerate(map(cents, [1e6, 3333.33, None, 0, 9e9]))
         ],
         "signal_archive": numbered(_signals(rng, [*codes, "600097.SH", "600099.SH"]), "line_id"),
     }

@@ -66,7 +66,7 @@ def parse_by_hand(header: list[str], line: str) -> tuple:
 def test_import_agrees_with_parsing_by_hand(spark, sample_dir):
     expected = []
     for file in pq.read_table(f"{sample_dir}/history_files.parquet").to_pylist():
-        header, *lines = re.split(r"\r?\n", (file["csv_text"] or "").removeprefix("﻿"))
+        header, *lines = re.split(r"\r?\n", (file["csv_text"] or "").removeprefix("\ufeff"))
         expected += [
             (file["file_id"], line_no, *parse_by_hand(header.split(","), line))
             for line_no, line in enumerate(lines, start=2)
@@ -76,7 +76,7 @@ def test_import_agrees_with_parsing_by_hand(spark, sample_dir):
 
 
 def test_each_fault_gets_its_status(spark, tmp_path, folder):
-    text = "\r\n".join(['﻿DT,"TRADE_CODE",CLOSE,VOLUME', "", *LINES])
+    text = "\r\n".join(['\ufeffDT,"TRADE_CODE",CLOSE,VOLUME', "", *LINES])
     archive = [{"file_id": -1, "file_name": "行情 1.csv", "csv_text": text}]
     data_dir = write_tables(tmp_path, history_files=archive)
     rows = history.history_csv_import(spark, data_dir, folder.path).orderBy("line_no").collect()

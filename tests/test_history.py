@@ -141,8 +141,9 @@ def test_a_large_pool_is_joined_inside_the_database(spark, awkward_dir):
 
 
 def test_a_database_error_fails_the_extract(spark, awkward_dir):
+    absent = MarketDatabase("jdbc:derby:memory:absent")
     with pytest.raises((Py4JJavaError, PySparkException)):
-        history.market_database_extract(spark, awkward_dir, MarketDatabase("jdbc:derby:memory:none"))
+        history.market_database_extract(spark, awkward_dir, absent)
 
 
 def test_database_settings_do_not_show_the_login():

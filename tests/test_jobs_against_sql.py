@@ -8,6 +8,12 @@ from tests.compare import STATEMENTS, assert_same_table, run_sql
 from tests.markets import write_tables
 
 STATED_JOBS = [name for name in JOBS if name in STATEMENTS]
+ROUTED_BY_GROUP_SIZE = [
+    "bar_version_history",
+    "factor_select_standardize",
+    "factor_rank_ic",
+    "factor_quantile_returns",
+]
 # Reports on the factor list have their rows whatever the data.
 ROWS_WITHOUT_DATA = {"factor_correlations": 7140, "factor_pruning": 120, "factor_search": 120}
 
@@ -30,10 +36,7 @@ def test_on_the_sample_tables(spark, sample_dir, name):
     assert check(spark, name, sample_dir) > 0
 
 
-@pytest.mark.parametrize(
-    "name",
-    ["bar_version_history", "factor_select_standardize", "factor_rank_ic", "factor_quantile_returns"],
-)
+@pytest.mark.parametrize("name", ROUTED_BY_GROUP_SIZE)
 def test_with_groups_too_large_for_one_task(spark, settings, awkward_dir, name):
     settings(MAX_GROUP_ROWS_SETTING, 29)
     check(spark, name, awkward_dir)

@@ -1,6 +1,7 @@
 """The models, against direct solutions on the training set that SQL gives."""
 
 import json
+import random
 from datetime import date
 
 import pytest
@@ -11,11 +12,13 @@ from factorloom.plans import models
 from factorloom.plans.factors.catalogue import factors_named
 from factorloom.plans.models.dataset import model_panel
 from factorloom.plans.models.linear import LinearModel
+from factorloom.plans.models.ridge import score_table
 from factorloom.plans.models.sql import SCALED_EXAMPLES_SQL
-from factorloom.sources.dated import replace_dates
+from factorloom.sources.tables import BAR_KEY
 from factorloom.sources.versions import Versions
 from tests.brute_force import ALL_FACTORS, predict, ridge, rmse, split
 from tests.compare import assert_close, indexed, run_sql, tuples
+from tests.markets import bar, calendar, cents, numbered, weekdays, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -46,15 +49,16 @@ def test_tuning_chooses_the_lowest_validation_error(spark, awkward_dir, folder,
 def test_scores_are_the_models_and_are_stored(spark, awkward_dir, folder, examples, direct_fit):
     expected = predict(direct_fit, split(examples, "test"))
     returned = models.model_score(spark, awkward_dir, folder.path)
-    for scores in (returned, spark.read.parquet(folder.child("scores").path)):
+    for scores in (returned, score_table(folder).read()):
         assert_close(indexed(scores, "dt", "trade_code").pred, expected)
 
 
 def test_rewriting_scores_replaces_only_their_dates(spark, folder):
     first, second = date(2025, 1, 6), date(2025, 1, 7)
-    replace_dates(local_table(spark, [(first, 1), (second, 1)], "dt date, run int"), folder)
-    replace_dates(local_table(spark, [(second, 2)], "dt date, run int"), folder)
-    assert tuples(spark.read.parquet(folder.path), "dt", "run") == [(first, 1), (second, 2)]
+    table, schema = score_table(folder), "dt date, trade_code string, pred double"
+    table.replace_periods(local_table(spark, [(first, "A", 1), (second, "A", 1)], schema))
+    table.replace_periods(local_table(spark, [(second, "B", 2)], schema))
+    assert tuples(table.read()) == [(first, "A", 1), (second, "B", 2)]
 
 
 def test_scoring_fails_without_a_needed_factor(market):
@@ -94,7 +98,7 @@ def test_walk_forward_uses_only_ended_labels_and_resumes(spark, awkward_dir, fol
     labelled = rows.dropna(subset="label")
     finished = LinearModel(42.0, {}, 0.1, 1, date(2024, 12, 31))
     finished.save(folder, "model-2025-01.json")
-    scores = indexed(models.walk_forward_scores(spark, awkward_dir, folder.path), "dt", "trade_code")
+    scores = indexed(models.walk_forward_scores(spark, awkward_dir, folder.path), *BAR_KEY)
     assert len(scores) == len(split(rows, "test"))
     (_, january), *later_months = scores.groupby("model_month")
     assert set(january.pred) == {42.0}
@@ -105,15 +109,27 @@ def test_walk_forward_uses_only_ended_labels_and_resumes(spark, awkward_dir, fol
     assert len(folder.names("model-")) == len(later_months) + 1
 
 
-def test_boosted_trees_learn_something_that_holds_later(spark, awkward_dir, folder, examples):
-    scores = indexed(models.boosted_tree_scores(spark, awkward_dir, folder.path), "dt", "trade_code")
+def test_boosted_trees_score_every_row_and_save_the_best_size(spark, awkward_dir, folder, examples):
+    scores = indexed(models.boosted_tree_scores(spark, awkward_dir, folder.path), *BAR_KEY)
     assert scores.data_split.equals(examples.data_split.sort_index())
     assert scores.pred.notna().all()
-    train, test = split(scores, "train"), split(scores, "test")
+    train = split(scores, "train")
     assert ((train.pred - train.label) ** 2).mean() < train.label.var(ddof=0)
-    assert test.pred.corr(test.label) > 0.05
 
     saved = Versions(folder).latest().folder
     errors = json.loads(saved.read_text("validation_rmse.json"))
     model = GBTRegressionModel.load(saved.child("model").path)
     assert model.getNumTrees == int(min(errors, key=errors.get))
+
+
+def test_boosted_trees_find_a_planted_non_linear_effect_on_held_out_days(spark, tmp_path):
+    """Stocks of middling traded value rise, and both the smaller and the larger ones fall."""
+    rng, days, rows = random.Random(0), weekdays(date(2024, 7, 1), date(2025, 2, 28)), []
+    for number in range(30):
+        close, drift = 50.0, 0.004 if 8 <= number < 22 else -0.004
+        for day in days:
+            close *= rng.gauss(1 + drift, 0.02)
+            rows.append(bar(f"6000{number:02d}.SH", day, close, amount=cents(1000 * 1.2**number)))
+    data_dir = write_tables(tmp_path, marketinfo=numbered(rows), trade_calendar=calendar(days))
+    test = split(models.boosted_tree_scores(spark, data_dir).toPandas(), "test")
+    assert test.pred.corr(test.label) > 0.25

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from factorloom.functions.calendar import Calendar
 from factorloom.functions.vectors import to_matrix
-from factorloom.operators.bounded import collect_at_most, local_table
+from factorloom.operators.bounded import collect_at_most, local_table, lookup_side
 from factorloom.operators.dedup import keep_last
 from factorloom.operators.moments import moments_by_group
 from factorloom.operators.order_statistics import medians, values_at_places
@@ -34,9 +34,20 @@ def test_collecting_fails_instead_of_cutting_rows_off(spark):
         collect_at_most(spark.range(5), 4, "rows")
 
 
-@pytest.mark.parametrize("offsets", [[], [3], [2, 3, 7, 8, 20]])
+@pytest.mark.parametrize(("limit", "join"), [(1000, "BroadcastHashJoin"), (999, "(skew=true)")])
+def test_a_lookup_side_is_broadcast_or_lets_a_hot_key_split(spark, settings, capsys, limit, join):
+    settings("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", 1000)
+    settings("spark.sql.adaptive.advisoryPartitionSizeInBytes", 1000)
+    rows = spark.range(30_000).selectExpr("id", "least(id, 999) AS key")
+    joined = rows.join(lookup_side(rows.groupBy("key").count(), limit), "key")
+    assert len(joined.collect()) == 30_000
+    joined.explain()
+    assert join in capsys.readouterr().out
+
+
+@pytest.mark.parametrize("offsets", [[], [3], [2, 3, 7, 64, 65, 66, 127, 128, 300]])
 def test_calendar_lookups(spark, offsets):
-    dates = [date(2025, 1, 1) + timedelta(days=step) for step in range(25)]
+    dates = [date(2025, 1, 1) + timedelta(days=step) for step in range(310)]
     days = [dates[offset] for offset in offsets]
     calendar = Calendar(days)
     looked_up = local_table(spark, zip(dates), "dt date").select(
@@ -126,7 +137,8 @@ def test_order_statistics_of_heavy_tails_and_ties(spark):
     rows = local_table(spark, values, "key string, x double").repartition(3)
     found = values_at_places(rows, ["key"], "x", lambda n: [F.ceil(n / 10), n])
     assert dict(found.collect()) == {
-        key: [np.sort(group)[-(-len(group) // 10) - 1], group.max()] for key, group in groups.items()
+        key: list(np.quantile(group, [0.1, 1], method="inverted_cdf"))
+        for key, group in groups.items()
     }
     middle = dict(medians(rows, ["key"], "x", "median").collect())
     assert middle == {key: np.median(group) for key, group in groups.items()}

@@ -20,7 +20,7 @@ def plan_of(capsys, settings):
 
 
 @pytest.mark.parametrize("name", ["factor_panel", "return_shape_factors", "calendar_filled_prices"])
-def test_per_stock_jobs_shuffle_once_to_compact_and_once_by_stock(spark, awkward_dir, plan_of, name):
+def test_one_shuffle_compacts_and_one_groups_by_stock(spark, awkward_dir, plan_of, name):
     plan = plan_of(JOBS[name](spark, awkward_dir))
     assert plan.count("Exchange") == 2
     assert "partial_max_by" in plan

@@ -13,6 +13,7 @@ from factorloom.plans.factors.catalogue import FAMILIES
 from factorloom.plans.portfolio.positions import read_positions
 from factorloom.plans.portfolio.risk import RiskModel, variance_by_source
 from factorloom.sources.tables import read_table
+from factorloom.sources.versions import Versions
 from tests.compare import STATEMENTS, assert_close, indexed, run_sql
 
 
@@ -76,8 +77,9 @@ def test_forecast_risk_is_near_the_risk_that_followed(spark, sample_dir):
 def test_each_strategy_has_one_signal_file_also_after_a_rerun(spark, awkward_dir, folder):
     portfolio.strategy_signal_files(spark, awkward_dir, folder.path)
     signals = portfolio.strategy_signal_files(spark, awkward_dir, folder.path).toPandas()
+    published = Versions(folder).latest().folder
     for strategy, lines in signals.groupby("strategy_id"):
-        (file,) = Path(folder.path, f"strategy_id={strategy}").glob("*.csv")
+        (file,) = Path(published.path, f"strategy_id={strategy}").glob("*.csv")
         header, *written = csv.reader(file.read_text(encoding="utf-8").splitlines())
         assert header == ["TRADE_CODE", "weight", "pred", "signal_date", "exec_date"]
         assert [(line[0], float(line[1]), line[4]) for line in written] == sorted(

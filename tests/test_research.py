@@ -6,7 +6,6 @@ from datetime import date
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from factorloom.plans import market as market_jobs
 from factorloom.plans import research
@@ -98,9 +97,7 @@ def test_factor_quantiles_of_every_day(spark, awkward_dir):
 
 def test_quantile_sketches_of_a_large_day_merge_accurately(spark, settings):
     settings("spark.sql.shuffle.partitions", 32)
-    day = spark.range(200_000).select(
-        F.lit(date(2025, 1, 6)).alias("dt"), F.col("id").alias("trade_code"), F.sqrt("id").alias("x")
-    )
+    day = spark.range(200_000).selectExpr("DATE '2025-01-06' dt", "id trade_code", "sqrt(id) x")
     (row,) = daily_quantiles(day, ["x"]).collect()
     assert row.value_count == 200_000
     for name, quantile in QUANTILES.items():
@@ -114,8 +111,8 @@ def test_search_finds_a_planted_effect_that_the_catalogue_cannot_see(spark, tmp_
         close, sign = 50.0, (-1) ** number
         for day in days:
             close, luck = close * rng.gauss(1 + 0.002 * sign, 0.02), rng.uniform(-1, 1)
-            shape = {"high_price": cents(close * (1.02 + sign * luck / 50)), "volume": 900 + int(500 * luck)}
-            rows.append(bar(f"6000{number:02d}.SH", day, close, **shape))
+            high, volume = cents(close * (1.02 + sign * luck / 50)), 900 + int(500 * luck)
+            rows.append(bar(f"6000{number:02d}.SH", day, close, high_price=high, volume=volume))
     data_dir = write_tables(tmp_path, marketinfo=numbered(rows), trade_calendar=calendar(days))
     report = indexed(research.factor_search(spark, data_dir), "formula")
     new = report[report.verdict == "new"]

@@ -82,7 +82,8 @@ def test_the_signal_file_is_published_before_the_trade_and_replaced_whole(spark,
     data_dir = write_tables(
         tmp_path, marketinfo=numbered(rows), trade_calendar=calendar([*days, MONDAY])
     )
-    header, file = "TRADE_CODE,weight,pred,signal_date,exec_date", Path(folder.path, "latest_signal.csv")
+    header = "TRADE_CODE,weight,pred,signal_date,exec_date"
+    file = Path(folder.path, "latest_signal.csv")
     selection.latest_signal_export(spark, data_dir, folder.path)
     assert file.read_text().splitlines() == [
         header,
