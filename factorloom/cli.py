@@ -30,6 +30,7 @@ def database(path: str) -> MarketDatabase:
 
 _SPECIAL_OPTIONS = {
     "output_dir": {"help": "folder to publish to; reuse it to resume (default: a new one)"},
+    "history_csv": {"metavar": "FILE", "help": "an existing history to take over on first use"},
     "periods": {"type": periods, "metavar": "TRAIN_END,VALID_END", "help": "two ISO dates"},
     "database": {"type": database, "metavar": "FILE", "help": "JSON with url, table, properties"},
     "run_times": {"type": datetime.fromisoformat, "nargs": "+", "help": "ISO times, in order"},

@@ -22,14 +22,19 @@ def max_group_rows(spark: SparkSession) -> int:
 
 
 def by_group_size(
-    rows: DataFrame, keys: Sequence[str], in_one_task: Transform, across_tasks: Transform
+    rows: DataFrame,
+    keys: Sequence[str],
+    in_one_task: Transform,
+    across_tasks: Transform,
+    counted: DataFrame | None = None,
 ) -> DataFrame:
     """Apply the cheap ``in_one_task`` to ordinary groups and ``across_tasks`` to oversized ones.
 
-    Both must compute the same result. Keys must not be null.
+    Keys must not be null. If ``rows`` are costly, sizes can be taken from ``counted``, a cheaper
+    table whose groups are at least as large.
     """
     keys = list(keys)
-    sizes = rows.groupBy(*keys).count()
+    sizes = (counted or rows).groupBy(*keys).count()
     oversized = materialize(sizes.where(F.col("count") > max_group_rows(rows.sparkSession)))
     if oversized.isEmpty():
         return in_one_task(rows)

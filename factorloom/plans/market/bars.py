@@ -7,7 +7,7 @@ resulting bars hold at most one row per day for a stock, which makes windows by
 from __future__ import annotations
 
 from dataclasses import dataclass, replace
-from datetime import date
+from datetime import date, timedelta
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
@@ -15,10 +15,14 @@ from pyspark.sql import functions as F
 
 from factorloom.functions.calendar import Calendar, date_literal
 from factorloom.functions.numeric import simple_return
-from factorloom.operators.bounded import MAX_DAYS, collect_at_most
+from factorloom.operators.bounded import MAX_DAYS, collect_at_most, lookup_side
 from factorloom.operators.dedup import keep_last
+from factorloom.operators.reuse import materialize
 from factorloom.sources.tables import BAR_KEY, BAR_VALUES, read_table
 
+# So many days hold a month's worth of a stock's bars, unless it was halted.
+USUAL_LOOKBACK_DAYS = 45
+
 
 def by_stock() -> WindowSpec:
     """A stock's bars in date order."""
@@ -52,16 +56,20 @@ def with_stock_return(bars: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Market:
-    """Delivered bars with the exchange's risk warnings and calendar."""
+    """Delivered bars with the exchange's risk warnings and calendar.
+
+    A job that reads ``closes`` many times sets ``reuse_closes`` to have them computed only once.
+    """
 
     deliveries: DataFrame
     st_periods: DataFrame
     trade_calendar: DataFrame
+    reuse_closes: bool = False
 
     @classmethod
-    def read(cls, spark: SparkSession, data_dir: str) -> Market:
+    def read(cls, spark: SparkSession, data_dir: str, reuse_closes: bool = False) -> Market:
         names = ("marketinfo", "st_periods", "trade_calendar")
-        return cls(*(read_table(spark, data_dir, name) for name in names))
+        return cls(*(read_table(spark, data_dir, name) for name in names), reuse_closes)
 
     @property
     def spark(self) -> SparkSession:
@@ -73,7 +81,8 @@ class Market:
 
     @cached_property
     def closes(self) -> DataFrame:
-        return daily_bars(self.deliveries.select(*BAR_KEY, "close_price", "row_id"))
+        closes = daily_bars(self.deliveries.select(*BAR_KEY, "close_price", "row_id"))
+        return materialize(closes) if self.reuse_closes else closes
 
     @cached_property
     def calendar(self) -> Calendar:
@@ -90,6 +99,18 @@ class Market:
         on_that_day = self.closes.where(F.col("dt") == date_literal(delivered))
         return last_date(on_that_day) or last_date(self.closes)
 
+    def closes_since(self, day: date, earlier_bars: int) -> DataFrame:
+        """The closes from ``day`` on, and at least so many earlier ones of the same stocks.
+
+        Older deliveries are compacted only for the few stocks that recent weeks leave short.
+        """
+        is_recent = F.col("dt") >= date_literal(day - timedelta(days=USUAL_LOOKBACK_DAYS))
+        recent = self.closes.where(is_recent)
+        earlier = F.count_if(F.col("dt") < date_literal(day)).alias("earlier")
+        short = recent.groupBy("trade_code").agg(earlier).where(F.col("earlier") < earlier_bars)
+        old = self.closes.where(~is_recent).join(lookup_side(short), "trade_code", "left_semi")
+        return recent.unionByName(old)
+
     def until(self, day: date) -> Market:
         """The market without any bar after ``day``."""
         return replace(self, deliveries=self.deliveries.where(F.col("dt") <= date_literal(day)))

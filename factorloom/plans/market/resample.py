@@ -13,8 +13,7 @@ from factorloom.plans.market.bars import Market, by_stock, read_bars
 def carried_forward(bars: DataFrame, days: Calendar, past_last_bar: bool = True) -> DataFrame:
     """Each stock's latest bar as of each of ``days``: ``dt`` is the day, ``price_dt`` the bar's.
 
-    This turns an as-of lookup into a plain join on stock and day. Spark cannot tell how many rows
-    the days add, so the result is marked as a side to shuffle rather than to broadcast.
+    This turns an as-of lookup into a plain join on stock and day.
     """
     valid_until = F.date_sub(F.lead("dt").over(by_stock()), 1)
     if not past_last_bar:
@@ -24,14 +23,16 @@ def carried_forward(bars: DataFrame, days: Calendar, past_last_bar: bool = True)
         .withColumnRenamed("dt", "price_dt")
         .withColumn("dt", F.explode(days.between("price_dt", "valid_until")))
         .drop("valid_until")
-        .hint("merge")
     )
 
 
 def with_price(rows: DataFrame, prices: DataFrame, day: str, name: str) -> DataFrame:
-    """Add the close from ``carried_forward`` prices on the rows' ``day``; null without one."""
+    """Add the close from ``carried_forward`` prices on the rows' ``day``; null without one.
+
+    Spark cannot tell how many rows the carrying adds, so it is told not to broadcast them.
+    """
     on_day = prices.select("trade_code", F.col("dt").alias(day), F.col("close_price").alias(name))
-    return rows.join(on_day, ["trade_code", day], "left")
+    return rows.join(on_day.hint("merge"), ["trade_code", day], "left")
 
 
 def filled_prices(closes: DataFrame, calendar: Calendar) -> DataFrame:

@@ -89,8 +89,8 @@ def with_label_end(rows: DataFrame, calendar: Calendar) -> DataFrame:
 @contextmanager
 def model_panel(market: Market, factors: Sequence[Factor] = FACTORS) -> Iterator[ScaledPanel]:
     """The labelled panel scaled by day, with ``label_end``; cached for the length of the block."""
-    with persisted(labelled_panel(market, factors)) as panel:
-        yield ScaledPanel.fit(with_label_end(panel, market.calendar))
+    with persisted(with_label_end(labelled_panel(market, factors), market.calendar)) as panel:
+        yield ScaledPanel.fit(panel)
 
 
 def labelled_moments(panel: ScaledPanel, group: Column, group_count: int) -> list[Moments]:

@@ -74,4 +74,5 @@ def with_last_known(rows: DataFrame, bars: DataFrame) -> DataFrame:
     """Add the columns of the stock's last bar strictly before ``exec_date``; null without one."""
     eves = Calendar(distinct_days(rows, F.date_sub("exec_date", 1)))
     known = carried_forward(bars, eves).withColumn("exec_date", F.date_add("dt", 1))
-    return rows.join(known.drop("dt", "price_dt"), ["exec_date", "trade_code"], "left")
+    known = known.drop("dt", "price_dt").hint("merge")
+    return rows.join(known, ["exec_date", "trade_code"], "left")

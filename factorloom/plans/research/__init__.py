@@ -2,11 +2,8 @@
 
 from factorloom.plans.research.clusters import stock_clusters
 from factorloom.plans.research.cross_section import factor_neutralize, factor_returns
-from factorloom.plans.research.distributions import (
-    approx_factor_quantiles,
-    factor_coverage,
-    factor_drift,
-)
+from factorloom.plans.research.distributions import factor_coverage, factor_drift
+from factorloom.plans.research.quantiles import approx_factor_quantiles
 from factorloom.plans.research.ranks import factor_quantile_returns, factor_rank_ic
 from factorloom.plans.research.redundancy import (
     factor_components,

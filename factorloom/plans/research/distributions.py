@@ -1,8 +1,7 @@
-"""What the factors' values look like: coverage, outlier bounds and drift over time."""
+"""What the factors' values look like: their coverage, and their drift over time."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,22 +13,13 @@ from factorloom.functions.vectors import total
 from factorloom.operators.bounded import lookup_side
 from factorloom.operators.order_statistics import values_at_places
 from factorloom.operators.reuse import materialize, persisted
-from factorloom.plans.factors.catalogue import FACTOR_NAMES
-from factorloom.plans.factors.panel import (
-    eligible_panel,
-    factor_columns,
-    factor_values,
-    name_of_slot,
-)
-from factorloom.plans.market.bars import Market, read_bars
+from factorloom.plans.factors.panel import eligible_panel, factor_values, name_of_slot
+from factorloom.plans.market.bars import Market
 from factorloom.plans.models.dataset import Periods
 from factorloom.sources.dated import month_of
 
-QUANTILES = {"p01": 0.01, "p50": 0.5, "p99": 0.99}
 DRIFT_BINS = 10
 
-# KLL sketches of this size place a value within about 0.25% of its true rank.
-_SKETCH_SIZE = 1200
 _BIN_SMOOTHING = 0.5
 
 
@@ -51,31 +41,6 @@ def monthly_profile(panel: DataFrame) -> DataFrame:
     )
 
 
-def daily_quantiles(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Per day and column, the exact ``value_count`` and sketched estimates of ``QUANTILES``.
-
-    A task that holds all days of a few stocks would emit sketches as large as its rows. So the rows
-    first meet in slices of a day, whose sketches are then merged.
-    """
-    slices = max(1, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) // 8)
-    sketches = [f"'{name}', kll_sketch_agg_double({name}, {_SKETCH_SIZE})" for name in columns]
-    value_count = F.kll_sketch_get_n_double("sketch")
-    estimates = F.kll_sketch_get_quantile_double("sketch", F.lit(list(QUANTILES.values())))
-    return (
-        rows.withColumn("slice", F.pmod(F.xxhash64("trade_code"), F.lit(slices)))
-        .repartition("dt", "slice")
-        .groupBy("dt", "slice")
-        .agg(F.expr(f"map({', '.join(sketches)})").alias("sketches"))
-        .select("dt", F.explode("sketches").alias("factor", "sketch"))
-        .where(value_count > 0)
-        .groupBy("dt", "factor")
-        .agg(F.kll_merge_agg_double("sketch", _SKETCH_SIZE).alias("sketch"))
-        .select("dt", "factor", value_count.alias("value_count"), estimates.alias("estimates"))
-        .withColumns({name: F.col("estimates")[at] for at, name in enumerate(QUANTILES)})
-        .drop("estimates")
-    )
-
-
 def population_stability(panel: DataFrame, base_end: date) -> DataFrame:
     """Per factor and later month, the population stability index against values up to ``base_end``.
 
@@ -121,11 +86,6 @@ def factor_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return monthly_profile(eligible_panel(market.bars, market.st_periods))
 
 
-def approx_factor_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated daily outlier bounds and medians of all factors over the whole market."""
-    return daily_quantiles(factor_columns(read_bars(spark, data_dir)), FACTOR_NAMES)
-
-
 def factor_drift(spark: SparkSession, data_dir: str, periods: Periods = Periods()) -> DataFrame:
     """How far each factor's monthly distribution has moved from the one the model learned from."""
     market = Market.read(spark, data_dir)

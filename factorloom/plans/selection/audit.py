@@ -86,5 +86,5 @@ def look_ahead_audit(spark: SparkSession, data_dir: str, top_n: int = CANDIDATE_
         )
 
     known = picks(momentum_as_known(market.deliveries, signal_days), "known")
-    final = picks(momentum_scores(market, rebalances), "final")
+    final = picks(momentum_scores(market.closes, rebalances), "final")
     return known.join(final, ["signal_date", "trade_code"], "full")

@@ -57,6 +57,6 @@ def buffered_holdings(
     """The weekly momentum portfolio when held stocks are kept as long as they are candidates."""
     market = Market.read(spark, data_dir)
     rebalances = rules.executed_rebalances(market)
-    scored = momentum_scores(market, rebalances)
+    scored = momentum_scores(market.closes, rebalances)
     candidates = rules.ranked_candidates(scored, market.st_periods, top_n)
     return hold_with_buffer(candidates, [rebalance.exec_date for rebalance in rebalances], top_n)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from factorloom.functions.calendar import Rebalance
 from factorloom.functions.numeric import RANKING_DECIMALS, simple_return
 from factorloom.operators.bounded import local_table
+from factorloom.operators.reuse import materialize
 from factorloom.plans.market.bars import Market, by_stock
 from factorloom.plans.selection import rules
 from factorloom.sources.signal_files import read_signal_file, write_signal_file
@@ -30,9 +31,9 @@ def momentum() -> Column:
     return F.round(simple_return("close_price", "base_close"), RANKING_DECIMALS)
 
 
-def momentum_scores(market: Market, rebalances: Sequence[Rebalance]) -> DataFrame:
+def momentum_scores(closes: DataFrame, rebalances: Sequence[Rebalance]) -> DataFrame:
     """The signal-day bars with momentum as ``pred``, which is null for a stock that is too new."""
-    on_signal_days = rules.signal_day_bars(with_base_close(market.closes), rebalances)
+    on_signal_days = rules.signal_day_bars(with_base_close(closes), rebalances)
     return on_signal_days.withColumn("pred", momentum())
 
 
@@ -41,7 +42,7 @@ def signal_candidates(
 ) -> DataFrame:
     """Each week's picks and reserve list, paired with the day on which they trade."""
     market = Market.read(spark, data_dir)
-    scored = momentum_scores(market, market.calendar.weekly_rebalances())
+    scored = momentum_scores(market.closes, market.calendar.weekly_rebalances())
     return (
         rules.ranked_candidates(scored, market.st_periods, top_n)
         .select("signal_date", "trade_code", "exec_date", "pred", "pick_rank")
@@ -54,7 +55,7 @@ def weekly_holdings(
 ) -> DataFrame:
     """Every week's aggressive and defensive equal-weight momentum portfolio."""
     market = Market.read(spark, data_dir)
-    scored = momentum_scores(market, market.calendar.weekly_rebalances())
+    scored = momentum_scores(market.closes, market.calendar.weekly_rebalances())
     return rules.equal_weight_holdings(scored, market.st_periods, sizes)
 
 
@@ -67,7 +68,8 @@ def latest_signal_export(
     """Publish the newest momentum portfolio as ``latest_signal.csv`` and return its lines."""
     market = Market.read(spark, data_dir)
     latest = rules.latest_rebalance(market)
-    scored = momentum_scores(market, [latest] if latest else [])
+    closes = market.closes_since(latest.signal_date, MOMENTUM_BARS) if latest else market.closes
+    scored = momentum_scores(closes, [latest] if latest else [])
     holdings = rules.equal_weight_holdings(scored, market.st_periods, [top_n], market.newest_day)
     folder = output_folder(spark, "latest_signal", output_dir)
     write_signal_file(holdings, folder)
@@ -80,7 +82,7 @@ def top_n_sweep(
     """The weekly returns and net value of the momentum strategy for several portfolio sizes."""
     market = Market.read(spark, data_dir)
     rebalances = rules.rebalances_in(market, year)
-    scored = momentum_scores(market, rebalances)
+    scored = momentum_scores(market.closes, rebalances)
     holdings = rules.equal_weight_holdings(scored, market.st_periods, sizes)
     every_period = local_table(
         spark,
@@ -90,7 +92,7 @@ def top_n_sweep(
     gain = F.sum(F.col("weight") * F.col("stock_return"))
     so_far = Window.partitionBy("top_n").orderBy("exec_date")
     return (
-        rules.with_holding_return(holdings, market)
+        rules.with_holding_return(materialize(holdings), market)
         .unionByName(every_period, allowMissingColumns=True)
         .groupBy("top_n", "exec_date")
         .agg(

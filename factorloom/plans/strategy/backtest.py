@@ -52,7 +52,7 @@ def factor_model_run(
     There is one portfolio for each size in ``top_n``. The model and all reports are published
     together; the result is every holding with its return.
     """
-    market = Market.read(spark, data_dir)
+    market = Market.read(spark, data_dir, reuse_closes=True)
     rebalances = rules.rebalances_in(market, periods.valid_end.year + 1)
     model, scored = model_scores(market, rebalances, periods)
     holdings = rules.equal_weight_holdings(scored, market.st_periods, top_n).drop("pick_rank")

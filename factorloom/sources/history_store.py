@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from factorloom.sources.csv_dialect import (
@@ -13,15 +13,30 @@ from factorloom.sources.csv_dialect import (
     line_in_task,
 )
 from factorloom.sources.files import Folder
+from factorloom.sources.tables import BAR_TYPES, BAR_VALUES
 from factorloom.sources.versions import Versions
 
 _SCHEMA_FILE = "_schema.ddl"
+_NAMES_BY_HEADER = {header: name for name, header in BAR_HEADERS.items()}
 
 
 def history_order() -> list[Column]:
     return [F.asc_nulls_last("trade_code"), F.asc_nulls_last("dt")]
 
 
+def read_history_file(spark: SparkSession, path: str, date_format: str | None = None) -> DataFrame:
+    """A history that another tool kept as one CSV file, ready for ``HistoryStore.save``.
+
+    Columns are found by their header, absent values are null, and further columns stay as text.
+    Dates are ISO unless a format is given. Text that is no date or number is an error.
+    """
+    lines = spark.read.csv(path, header=True, multiLine=True, escape='"', mode="FAILFAST")
+    lines = lines.select(line_in_task().alias("line_no"), "*").withColumnsRenamed(_NAMES_BY_HEADER)
+    texts = {name: F.col(name) if name in lines.columns else F.lit(None) for name in BAR_VALUES}
+    values = {name: texts[name].cast("decimal(38,6)").cast(BAR_TYPES[name]) for name in texts}
+    return lines.withColumns({"dt": F.to_date("dt", date_format), **values})
+
+
 class HistoryStore:
     """Every save is a new version, so a stop while writing leaves the old history readable."""
 
@@ -45,8 +60,7 @@ class HistoryStore:
         # Files are numbered in sort order, and each is read from start to end by one task.
         file_no = F.regexp_extract("_metadata.file_name", r"^part-(\d+)", 1).cast("bigint")
         line_no = (file_no * MAX_LINES_PER_TASK + line_in_task()).alias("line_no")
-        names = {header: name for name, header in BAR_HEADERS.items()}
-        return lines.select(line_no, "*").withColumnsRenamed(names)
+        return lines.select(line_no, "*").withColumnsRenamed(_NAMES_BY_HEADER)
 
     def save(self, rows: DataFrame) -> None:
         """Publish ``rows`` with all their columns. Repeated keys keep their ``line_no`` order."""

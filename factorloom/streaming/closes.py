@@ -9,7 +9,12 @@ from pyspark.sql import functions as F
 
 from factorloom.operators.bounded import lookup_side
 from factorloom.operators.reuse import materialize
-from factorloom.plans.market.bars import first_date, has_bar_key, has_usable_close
+from factorloom.plans.market.bars import (
+    USUAL_LOOKBACK_DAYS,
+    first_date,
+    has_bar_key,
+    has_usable_close,
+)
 from factorloom.sources.dated import month_of
 from factorloom.sources.files import Folder
 from factorloom.sources.period_tables import KeyedTable
@@ -18,8 +23,6 @@ from factorloom.sources.tables import BAR_KEY
 CLOSE_VERSION = [*BAR_KEY, "row_id", "close_price"]
 
 _SCHEMA = "dt date, trade_code string, row_id bigint, close_price decimal(12,2)"
-# Long enough to hold the earlier bars that a job needs, unless the stock was halted.
-_USUAL_LOOKBACK_DAYS = 45
 
 
 class KnownCloses:
@@ -39,7 +42,7 @@ class KnownCloses:
 
         Old months contribute only the few stocks that the recent ones leave short.
         """
-        cutoff = first_date(stocks, month_of(F.date_sub("since", _USUAL_LOOKBACK_DAYS))) or date.min
+        cutoff = first_date(stocks, month_of(F.date_sub("since", USUAL_LOOKBACK_DAYS))) or date.min
         months = self._table.periods()
         old_months = {month for month in months if month < cutoff}
         recent = self._usable(months - old_months).join(stocks, "trade_code")

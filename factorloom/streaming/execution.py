@@ -62,6 +62,8 @@ class ExecutionCheck:
         stale = self._table.read().join(changed, "trade_code")
         stale = stale.where(F.col("exec_date") >= F.col("since")).select(*_LINE)
         arrived = events.select(*_LINE).dropna(subset=POSITION_KEY)
+        # The stored rows lead, so that the plan runs in the main session: that of a micro-batch
+        # has no adaptive execution to split a stock that is in every portfolio.
         due = materialize(keep_last(stale.union(arrived), POSITION_KEY, "line_id"))
         stocks = materialize(due.groupBy("trade_code").agg(F.min("exec_date").alias("since")))
         checked = with_status(due, self._closes.bars_since(stocks, earlier_bars=1))

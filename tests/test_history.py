@@ -73,6 +73,22 @@ def test_a_new_source_column_is_kept_with_its_type(spark, tmp_path, folder):
     assert tuples(store.read(), "dt", "turnover rate") == [(MONDAY, None), (TUESDAY, 0.5)]
 
 
+def test_a_history_kept_as_one_file_is_taken_over(spark, tmp_path, folder):
+    lines = [
+        "TRADE_CODE,DT,CLOSE,VOLUME,NOTE",
+        "000001.SZ,2025-01-06,1.5,100.0,first",
+        '000001.SZ,2025-01-06 15:00:00,2.5,100.0,"second, 更正"',
+    ]
+    file = tmp_path / "history.csv"
+    file.write_bytes("\r\n".join(lines).encode("utf-8-sig"))
+    data_dir = tables(tmp_path, [], [bar("A", TUESDAY, 3)])
+    history.incremental_refresh(spark, data_dir, folder.path, history_csv=str(file))
+    assert tuples(open_history(folder, data_dir).read(), "trade_code", "close_price", "NOTE") == [
+        ("000001.SZ", 2.5, "second, 更正"),
+        ("A", 3, None),
+    ]
+
+
 def test_a_stopped_refresh_leaves_the_old_history(spark, tmp_path, folder):
     data_dir = tables(tmp_path, [bar("A", MONDAY, 1)], [bar("A", TUESDAY, 2)])
     store = open_history(folder, data_dir)

@@ -123,13 +123,16 @@ def test_boosted_trees_score_every_row_and_save_the_best_size(spark, awkward_dir
 
 
 def test_boosted_trees_find_a_planted_non_linear_effect_on_held_out_days(spark, tmp_path):
-    """Stocks of middling traded value rise, and both the smaller and the larger ones fall."""
+    """Stocks of middling traded value rise, and both the smaller and the larger ones fall.
+
+    Knowing each stock's true drift would give a correlation of about 0.4.
+    """
     rng, days, rows = random.Random(0), weekdays(date(2024, 7, 1), date(2025, 2, 28)), []
-    for number in range(30):
-        close, drift = 50.0, 0.004 if 8 <= number < 22 else -0.004
+    for number in range(150):
+        close, drift = 50.0, 0.004 if 40 <= number < 110 else -0.004
         for day in days:
             close *= rng.gauss(1 + drift, 0.02)
-            rows.append(bar(f"6000{number:02d}.SH", day, close, amount=cents(1000 * 1.2**number)))
+            rows.append(bar(f"600{number:03d}.SH", day, close, amount=cents(1000 * 1.04**number)))
     data_dir = write_tables(tmp_path, marketinfo=numbered(rows), trade_calendar=calendar(days))
     test = split(models.boosted_tree_scores(spark, data_dir).toPandas(), "test")
-    assert test.pred.corr(test.label) > 0.25
+    assert test.pred.corr(test.label) > 0.3

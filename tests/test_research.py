@@ -10,7 +10,7 @@ import pytest
 from factorloom.plans import market as market_jobs
 from factorloom.plans import research
 from factorloom.plans.research.cross_section import STYLES
-from factorloom.plans.research.distributions import QUANTILES, daily_quantiles
+from factorloom.plans.research.quantiles import QUANTILES, daily_quantiles
 from tests.brute_force import ALL_FACTORS, ridge, split
 from tests.compare import STATEMENTS, assert_close, assert_same_table, indexed, run_sql, tuples
 from tests.markets import bar, calendar, cents, numbered, weekdays, write_tables
@@ -97,8 +97,9 @@ def test_factor_quantiles_of_every_day(spark, awkward_dir):
 
 def test_quantile_sketches_of_a_large_day_merge_accurately(spark, settings):
     settings("spark.sql.shuffle.partitions", 32)
-    day = spark.range(200_000).selectExpr("DATE '2025-01-06' dt", "id trade_code", "sqrt(id) x")
-    (row,) = daily_quantiles(day, ["x"]).collect()
+    day = spark.range(200_000).selectExpr("DATE '2025-01-06' dt", "id trade_code")
+    day = day.selectExpr("*", "array(sqrt(trade_code), NULL) AS factors")
+    (row,) = daily_quantiles(day.withMetadata("factors", {"names": ["root", "absent"]})).collect()
     assert row.value_count == 200_000
     for name, quantile in QUANTILES.items():
         assert_within_rank_error(row[name], np.sqrt(np.arange(200_000)), quantile)

@@ -95,6 +95,15 @@ def test_the_signal_file_is_published_before_the_trade_and_replaced_whole(spark,
     assert folder.names() == [file.name]
 
 
+def test_the_newest_signal_reaches_back_across_a_long_halt(spark, tmp_path):
+    long_ago = weekdays(date(2024, 1, 1), date(2024, 1, 26))
+    rows = [*(bar("000001.SZ", day, 10) for day in long_ago), bar("000001.SZ", FRIDAY, 10.5)]
+    data_dir = write_tables(
+        tmp_path, marketinfo=numbered(rows), trade_calendar=calendar([FRIDAY, MONDAY])
+    )
+    assert tuples(selection.latest_signal_export(spark, data_dir), "pred") == [(0.05,)]
+
+
 def test_buffered_holdings_follow_the_rule_week_by_week(spark, sample_dir):
     candidates = run_sql(STATEMENTS["signal_candidates"], sample_dir).to_pandas()
     flags = run_sql(STATEMENTS["limit_up_flags"], sample_dir).to_pandas()
