@@ -7,8 +7,12 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 
+from factorloom.session import setting
 from factorloom.sources.workspace import shared_folder
 
+# Without it, a cached plan keeps all shuffle partitions, however little they hold.
+_ADAPTIVE_CACHE_SETTING = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Checkpoint to the shared folder: rows, partitions and order are fixed from here on."""
@@ -19,7 +23,8 @@ def materialize(rows: DataFrame) -> DataFrame:
 @contextmanager
 def persisted(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache for the length of the block. Lost partitions are recomputed from their lineage."""
-    rows.persist()
+    with setting(rows.sparkSession, _ADAPTIVE_CACHE_SETTING, "true"):
+        rows.persist()
     try:
         yield rows
     finally:

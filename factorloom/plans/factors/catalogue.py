@@ -67,7 +67,7 @@ MEASURES: dict[str, dict[str, Formula]] = {
     },
     "reversal": {
         "negated price z-score": lambda w: (
-            f"try_divide({w.mean('close')} - close, {w.sd('close')})"
+            f"try_divide({w.sum('close')} - {w.length} * close, {w.length} * {w.sd('close')})"
         ),
         "downward share of movement": lambda w: f"try_divide({w.sum('loss')}, {w.sum('abs_ret')})",
     },

@@ -29,7 +29,7 @@ _FORMULAS = (
     "c / lag(c, {w}) OVER stock - 1",
     f"c / {_over('avg', 'c')} - 1",
     f"{_over('avg', 'r')} / nullif({_sd('r')}, 0)",
-    f"({_over('avg', 'c')} - c) / nullif({_sd('c')}, 0)",
+    f"({_over('sum', 'cents')} - {{w}} * cents) / {{w}} / nullif({_sd('cents')}, 0)",
     f"{_over('sum', '(abs(r) - r) / 2')} / nullif({_over('sum', 'abs(r)')}, 0)",
     _sd("r"),
     f"sqrt({_over('avg', 'log_range ** 2')} / (4 * ln(2)))",
@@ -79,7 +79,7 @@ _TERMS_CTES = f"""{MARKET_CTES},
 inputs AS (
     SELECT dt, trade_code, eligible, bar_no, c, r, prev_close::DOUBLE AS previous_c,
            open_price::DOUBLE AS o, high_price::DOUBLE AS h, low_price::DOUBLE AS l,
-           volume::DOUBLE AS v, amount::DOUBLE AS a
+           volume::DOUBLE AS v, amount::DOUBLE AS a, (close_price * 100)::BIGINT AS cents
     FROM bars
 ),
 terms AS (

@@ -4,8 +4,8 @@ No row is ever too late, so there is no watermark: what has to be remembered liv
 that each micro-batch updates. Every update keeps the row with the highest delivery number, which
 makes results independent of batch boundaries, delivery order and restarts.
 
-Each job is a class whose ``writer`` takes any streaming DataFrame. The functions exported here
-replay the stored tables through those same writers.
+Each job is a class whose ``start`` takes any streaming DataFrame. The functions exported here
+replay the stored tables through those same jobs.
 """
 
 from factorloom.streaming.alerts import stream_limit_up_alerts

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from factorloom.functions.exchange import on_main_board
 from factorloom.plans.market.limits import with_limit_up
@@ -13,22 +12,21 @@ from factorloom.sources.tables import BAR_KEY
 from factorloom.sources.workspace import output_folder
 from factorloom.streaming.changes import ChangeFeed
 from factorloom.streaming.closes import CLOSE_VERSION, KnownCloses
-from factorloom.streaming.feeds import batch_writer, replay
+from factorloom.streaming.feeds import FeedJob, replay
 
 _SCHEMA = "dt date, trade_code string, close_price decimal(12,2), limit_price decimal(13,2)"
 
 
-class LimitUpAlerts:
+class LimitUpAlerts(FeedJob):
     """After each batch, rechecks its main-board stocks from their earliest changed day on."""
 
     def __init__(self, folder: Folder):
-        self._folder = folder
+        super().__init__(folder)
         self._closes = KnownCloses(folder.child("closes"))
         self.alerts = ChangeFeed(folder.child("alerts"), _SCHEMA, BAR_KEY)
 
-    def writer(self, bars: DataFrame) -> DataStreamWriter:
-        closes = bars.where(on_main_board()).select(*CLOSE_VERSION)
-        return batch_writer(closes, self.apply, self._folder)
+    def prepare(self, bars: DataFrame) -> DataFrame:
+        return bars.where(on_main_board()).select(*CLOSE_VERSION)
 
     def apply(self, batch: DataFrame, batch_no: int) -> None:
         changed = self._closes.absorb(batch)
@@ -46,7 +44,6 @@ def stream_limit_up_alerts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Raise and withdraw main-board limit-up alerts from the feed; returns those that stand."""
-    folder = output_folder(spark, "limit_up_alerts", output_dir)
-    job = LimitUpAlerts(folder)
-    replay(job.writer, folder, data_dir, "marketinfo")
+    job = LimitUpAlerts(output_folder(spark, "limit_up_alerts", output_dir))
+    replay(job, data_dir, "marketinfo")
     return job.alerts.current()

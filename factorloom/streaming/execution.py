@@ -2,19 +2,22 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from factorloom.operators.dedup import keep_last
 from factorloom.operators.reuse import materialize
+from factorloom.plans.market.bars import first_date
 from factorloom.plans.market.limits import with_limit_up
 from factorloom.plans.portfolio.positions import POSITION_KEY, has_valid_weight
+from factorloom.sources.dated import month_of
 from factorloom.sources.files import Folder
 from factorloom.sources.period_tables import KeyedTable
 from factorloom.sources.workspace import output_folder
 from factorloom.streaming.closes import CLOSE_VERSION, KnownCloses
-from factorloom.streaming.feeds import batch_writer, replay
+from factorloom.streaming.feeds import FeedJob, replay
 
 _LINE = [*POSITION_KEY, "line_id", "weight"]
 _SCHEMA = (
@@ -34,14 +37,14 @@ def with_status(positions: DataFrame, closes: DataFrame) -> DataFrame:
     return joined.withColumn("status", status).drop("limit_up")
 
 
-class ExecutionCheck:
+class ExecutionCheck(FeedJob):
     """Rechecks the positions whose line or whose stock's bars a batch has touched.
 
     Both feeds flow through one query, so a line and its bar can never miss each other.
     """
 
     def __init__(self, folder: Folder):
-        self._folder = folder
+        super().__init__(folder)
         self._closes = KnownCloses(folder.child("closes"))
         # Withdrawn positions stay in the table, where they outrank older lines that come late.
         newer = F.struct("line_id", "batch_no")
@@ -52,16 +55,13 @@ class ExecutionCheck:
     def statuses(self) -> DataFrame:
         return self._table.read().where(has_valid_weight()).drop("line_id", "batch_no")
 
-    def writer(self, lines: DataFrame, bars: DataFrame) -> DataStreamWriter:
+    def prepare(self, lines: DataFrame, bars: DataFrame) -> DataFrame:
         closes = bars.select(*CLOSE_VERSION)
-        events = lines.select(*_LINE).unionByName(closes, allowMissingColumns=True)
-        return batch_writer(events, self.apply, self._folder)
-
-    def apply(self, events: DataFrame, batch_no: int) -> None:
-        changed = self._closes.absorb(events)
-        stale = self._table.read().join(changed, "trade_code")
-        stale = stale.where(F.col("exec_date") >= F.col("since")).select(*_LINE)
-        arrived = events.select(*_LINE).dropna(subset=POSITION_KEY)
+        return lines.select(*_LINE).unionByName(closes, allowMissingColumns=True)
+
+    def apply(self, batch: DataFrame, batch_no: int) -> None:
+        stale = self._lines_affected_by(self._closes.absorb(batch))
+        arrived = batch.select(*_LINE).dropna(subset=POSITION_KEY)
         # The stored rows lead, so that the plan runs in the main session: that of a micro-batch
         # has no adaptive execution to split a stock that is in every portfolio.
         due = materialize(keep_last(stale.union(arrived), POSITION_KEY, "line_id"))
@@ -69,12 +69,17 @@ class ExecutionCheck:
         checked = with_status(due, self._closes.bars_since(stocks, earlier_bars=1))
         self._table.upsert(materialize(checked.withColumn("batch_no", F.lit(batch_no))))
 
+    def _lines_affected_by(self, changed: DataFrame) -> DataFrame:
+        first_month = first_date(changed, month_of("since")) or date.max
+        months = {month for month in self._table.periods() if month >= first_month}
+        stored = self._table.read(months).join(changed, "trade_code")
+        return stored.where(F.col("exec_date") >= F.col("since")).select(*_LINE)
+
 
 def stream_execution_check(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Match incoming signals with incoming bars, and report which picks can be bought."""
-    folder = output_folder(spark, "execution_check", output_dir)
-    job = ExecutionCheck(folder)
-    replay(job.writer, folder, data_dir, "signal_archive", "marketinfo")
+    job = ExecutionCheck(output_folder(spark, "execution_check", output_dir))
+    replay(job, data_dir, "signal_archive", "marketinfo")
     return job.statuses()

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from factorloom.operators.ranking import top_k
 from factorloom.plans.factors.catalogue import HEADLINE_FACTORS, factors_named
@@ -14,7 +13,7 @@ from factorloom.sources.tables import BAR_TYPES, BAR_VALUES
 from factorloom.sources.workspace import output_folder
 from factorloom.streaming.changes import ChangeFeed
 from factorloom.streaming.closes import CLOSE_VERSION, KnownCloses
-from factorloom.streaming.feeds import batch_writer, replay
+from factorloom.streaming.feeds import FeedJob, replay
 
 _SCHEMA = "trade_code string, dt date, close_price decimal(12,2), " + ", ".join(
     f"{name} double" for name in HEADLINE_FACTORS
@@ -31,16 +30,16 @@ def newest_factors(closes: DataFrame) -> DataFrame:
     return values.where(F.col("age") == 1).drop("age")
 
 
-class RollingFactors:
+class RollingFactors(FeedJob):
     """After each batch, recomputes the factors of its stocks and publishes those that changed."""
 
     def __init__(self, folder: Folder):
-        self._folder = folder
+        super().__init__(folder)
         self._closes = KnownCloses(folder.child("closes"))
         self.factors = ChangeFeed(folder.child("factors"), _SCHEMA, ["trade_code"])
 
-    def writer(self, bars: DataFrame) -> DataStreamWriter:
-        return batch_writer(bars.select(*CLOSE_VERSION), self.apply, self._folder)
+    def prepare(self, bars: DataFrame) -> DataFrame:
+        return bars.select(*CLOSE_VERSION)
 
     def apply(self, batch: DataFrame, batch_no: int) -> None:
         changed = self._closes.absorb(batch)
@@ -53,7 +52,6 @@ def stream_rolling_factors(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Keep each stock's newest momentum, volatility and drawdown current from the feed."""
-    folder = output_folder(spark, "rolling_factors", output_dir)
-    job = RollingFactors(folder)
-    replay(job.writer, folder, data_dir, "marketinfo")
+    job = RollingFactors(output_folder(spark, "rolling_factors", output_dir))
+    replay(job, data_dir, "marketinfo")
     return job.factors.current()

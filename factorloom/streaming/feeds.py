@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from abc import ABC, abstractmethod
 from itertools import pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import StreamingQuery
 
 from factorloom.sources.files import Folder
 from factorloom.sources.tables import SCHEMAS, read_table
@@ -24,36 +24,48 @@ def read_feed(folder: Folder, table: str) -> DataFrame:
     return reader.option("recursiveFileLookup", "true").parquet(folder.path)
 
 
-def batch_writer(
-    stream: DataFrame, apply: Callable[[DataFrame, int], None], folder: Folder
-) -> DataStreamWriter:
-    """Hand each micro-batch to ``apply``, which gets the last one again after a stop."""
-    checkpoint = folder.child("checkpoint").path
-    return stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
+class FeedJob(ABC):
+    """A streaming job that keeps its tables and its checkpoint in one folder."""
 
+    def __init__(self, folder: Folder):
+        self.folder = folder
 
-def replay(
-    writer_for: Callable[..., DataStreamWriter],
-    folder: Folder,
-    data_dir: str,
-    *tables: str,
-    batches: int = REPLAY_BATCHES,
-) -> None:
+    @abstractmethod
+    def prepare(self, *feeds: DataFrame) -> DataFrame:
+        """The one stream whose micro-batches the job takes."""
+
+    @abstractmethod
+    def apply(self, batch: DataFrame, batch_no: int) -> None:
+        """Update the tables. After a stop, this gets the last batch again."""
+
+    def start(self, *feeds: DataFrame, **trigger) -> StreamingQuery:
+        """Start or resume on streaming DataFrames; ``trigger`` is as for Spark's stream writer."""
+        return (
+            self.prepare(*feeds)
+            .writeStream.outputMode("update")
+            .foreachBatch(self.apply)
+            .option("checkpointLocation", self.folder.child("checkpoint").path)
+            .trigger(**(trigger or {"processingTime": "0 seconds"}))
+            .start()
+        )
+
+
+def replay(job: FeedJob, data_dir: str, *tables: str, batches: int = REPLAY_BATCHES) -> None:
     """Deliver the tables to their feeds in consecutive slices, and let the job process each.
 
-    A replay into the same ``folder`` goes on with the first slice that was not delivered.
+    A replay into the same folder goes on with the first slice that was not delivered.
     """
-    feeds = {table: folder.child(f"feeds/{table}") for table in tables}
-    slices = {table: _slices(folder, data_dir, table, batches) for table in tables}
-    writer = writer_for(*(read_feed(feed, table) for table, feed in feeds.items()))
+    inboxes = {table: job.folder.child(f"feeds/{table}") for table in tables}
+    slices = {table: _slices(job.folder.spark, data_dir, table, batches) for table in tables}
+    feeds = [read_feed(inbox, table) for table, inbox in inboxes.items()]
     for number in range(batches):
-        for table, feed in feeds.items():
-            _deliver(slices[table][number], feed, f"slice-{number}")
-        writer.trigger(availableNow=True).start().awaitTermination()
+        for table, inbox in inboxes.items():
+            _deliver(slices[table][number], inbox, f"slice-{number}")
+        job.start(*feeds, availableNow=True).awaitTermination()
 
 
-def _slices(folder: Folder, data_dir: str, table: str, count: int) -> list[DataFrame]:
-    rows, order = read_table(folder.spark, data_dir, table), F.col(DELIVERY_ORDER[table])
+def _slices(spark: SparkSession, data_dir: str, table: str, count: int) -> list[DataFrame]:
+    rows, order = read_table(spark, data_dir, table), F.col(DELIVERY_ORDER[table])
     low, high = (bound or 0 for bound in rows.agg(F.min(order), F.max(order)).first())
     cuts = [low + (high + 1 - low) * number // count for number in range(count + 1)]
     return [rows.where(order.between(start, end - 1)) for start, end in pairwise(cuts)]

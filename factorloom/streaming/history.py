@@ -3,30 +3,29 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
 
 from factorloom.plans.market.bars import has_bar_key
 from factorloom.sources.files import Folder
 from factorloom.sources.period_tables import KeyedTable
 from factorloom.sources.tables import BAR_KEY, BAR_VERSION_SCHEMA, SCHEMAS
 from factorloom.sources.workspace import output_folder
-from factorloom.streaming.feeds import batch_writer, replay
+from factorloom.streaming.feeds import FeedJob, replay
 
 _SCHEMA = f"{BAR_VERSION_SCHEMA}, loaded_at timestamp_ntz"
 
 
-class HistoryFollower:
+class HistoryFollower(FeedJob):
     """Upserts each batch into ``history``; rows without a key go to ``quarantine``."""
 
     def __init__(self, folder: Folder):
-        self._folder = folder
+        super().__init__(folder)
         self.history = KeyedTable(folder.child("history"), _SCHEMA, BAR_KEY, "row_id", day="dt")
         self.quarantine = KeyedTable(
             folder.child("quarantine"), SCHEMAS["marketinfo"], ["row_id"], "loaded_at", "loaded_at"
         )
 
-    def writer(self, bars: DataFrame) -> DataStreamWriter:
-        return batch_writer(bars, self.apply, self._folder)
+    def prepare(self, bars: DataFrame) -> DataFrame:
+        return bars
 
     def apply(self, batch: DataFrame, batch_no: int) -> None:
         self.history.upsert(batch.where(has_bar_key()))
@@ -37,7 +36,6 @@ def stream_history_upsert(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Keep an all-market history current from the feed, with late bars and corrections applied."""
-    folder = output_folder(spark, "stream_history", output_dir)
-    follower = HistoryFollower(folder)
-    replay(follower.writer, folder, data_dir, "marketinfo")
+    follower = HistoryFollower(output_folder(spark, "stream_history", output_dir))
+    replay(follower, data_dir, "marketinfo")
     return follower.history.read()

@@ -4,19 +4,22 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import StreamingQuery
 
 from factorloom.operators.reuse import materialize
 from factorloom.plans.market.bars import has_bar_key, has_usable_close
+from factorloom.session import setting
 from factorloom.sources.files import Folder
 from factorloom.sources.period_tables import KeyedTable
 from factorloom.sources.workspace import output_folder
-from factorloom.streaming.feeds import batch_writer, replay
+from factorloom.streaming.feeds import FeedJob, replay
 
 _SCHEMA = (
     "hour_start timestamp_ntz, row_count bigint, late_rows bigint, unusable_rows bigint, "
     "max_delay_days int"
 )
+# The state has one row per hour however large the feed is, and each partition costs files.
+_STATE_PARTITIONS = 4
 
 
 def hourly_figures(deliveries: DataFrame) -> DataFrame:
@@ -33,28 +36,31 @@ def hourly_figures(deliveries: DataFrame) -> DataFrame:
     )
 
 
-class FeedMonitor:
+class FeedMonitor(FeedJob):
     """Spark's state store keeps one running total per hour; changed hours go to ``figures``."""
 
     def __init__(self, folder: Folder):
-        self._folder = folder
+        super().__init__(folder)
         # An hour's row count only ever grows, so it tells the newer figures from the older.
         self.figures = KeyedTable(
             folder.child("figures"), _SCHEMA, ["hour_start"], "row_count", "hour_start", "year"
         )
 
-    def writer(self, bars: DataFrame) -> DataStreamWriter:
-        return batch_writer(hourly_figures(bars), self.apply, self._folder).outputMode("update")
+    def prepare(self, bars: DataFrame) -> DataFrame:
+        return hourly_figures(bars)
 
-    def apply(self, changed_hours: DataFrame, batch_no: int) -> None:
-        self.figures.upsert(materialize(changed_hours))
+    def apply(self, batch: DataFrame, batch_no: int) -> None:
+        self.figures.upsert(materialize(batch))
+
+    def start(self, *feeds: DataFrame, **trigger) -> StreamingQuery:
+        with setting(self.folder.spark, "spark.sql.shuffle.partitions", str(_STATE_PARTITIONS)):
+            return super().start(*feeds, **trigger)
 
 
 def stream_feed_monitor(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Watch the bar feed hour by hour for volume, late bars and unusable rows."""
-    folder = output_folder(spark, "feed_monitor", output_dir)
-    monitor = FeedMonitor(folder)
-    replay(monitor.writer, folder, data_dir, "marketinfo")
+    monitor = FeedMonitor(output_folder(spark, "feed_monitor", output_dir))
+    replay(monitor, data_dir, "marketinfo")
     return monitor.figures.read()
