@@ -17,13 +17,18 @@ from factorloom.operators.rolling import Rolling
 from factorloom.plans.factors import catalogue
 from factorloom.plans.factors.catalogue import FACTORS, Factor
 from factorloom.plans.market.universe import with_special_treatment
-from factorloom.sources.tables import BAR_KEY
+from factorloom.sources.tables import BAR_KEY, BAR_TYPES, BAR_VALUES
 
 
 def factor_columns(
     bars: DataFrame, factors: Sequence[Factor] = FACTORS, keep: Sequence[str] = ()
 ) -> DataFrame:
-    """Day, stock, the ``keep`` columns and one column per factor, for one shuffle by stock."""
+    """Day, stock, the ``keep`` columns and one column per factor, for one shuffle by stock.
+
+    Bars may lack the columns that the chosen factors do not use.
+    """
+    absent = [name for name in BAR_VALUES if name not in bars.columns]
+    bars = bars.withColumns({name: F.lit(None).cast(BAR_TYPES[name]) for name in absent})
     rolling = Rolling("trade_code", "dt", catalogue.WINDOW_LENGTHS)
     formulas = [f"{f.formula(rolling.last(f.length))} AS `{f.name}`" for f in factors]
     over_stock = " OVER (PARTITION BY trade_code ORDER BY dt)"

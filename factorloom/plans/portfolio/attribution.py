@@ -16,6 +16,7 @@ from factorloom.plans.portfolio.positions import (
     POSITION_KEY,
     executed_by,
     newest_portfolios,
+    of_held_stocks,
     read_positions,
     with_holding_period,
 )
@@ -31,9 +32,10 @@ def period_boundaries(positions: DataFrame, market: Market) -> Calendar:
     return Calendar([*days, today] if days else [])
 
 
-def boundary_prices(positions: DataFrame, market: Market) -> DataFrame:
-    """Every stock's price on those days."""
-    return materialize(carried_forward(market.closes, period_boundaries(positions, market)))
+def boundary_prices(positions: DataFrame, market: Market, held_only: bool = True) -> DataFrame:
+    """The prices on those days, of the held stocks or of all."""
+    closes = of_held_stocks(market.closes, positions) if held_only else market.closes
+    return materialize(carried_forward(closes, period_boundaries(positions, market)))
 
 
 def return_since_entry(price: str) -> Column:
@@ -63,7 +65,7 @@ def with_industry(rows: DataFrame, securities: DataFrame, how: str = "left") ->
 
 def industry_effects(positions: DataFrame, market: Market, securities: DataFrame) -> DataFrame:
     """Each portfolio's return per industry, as what the industry earned and what picking added."""
-    prices = boundary_prices(positions, market)
+    prices = boundary_prices(positions, market, held_only=False)
     period = ["exec_date", "end_date", "industry"]
     held = materialize(
         with_industry(contributions(positions, market, prices), securities)

@@ -25,7 +25,7 @@ from factorloom.operators.reuse import materialize
 from factorloom.operators.skew import by_group_size
 from factorloom.plans.market.bars import Market
 from factorloom.plans.market.resample import carried_forward
-from factorloom.plans.portfolio.positions import newest_portfolios, read_positions
+from factorloom.plans.portfolio.positions import newest_portfolios, of_held_stocks, read_positions
 
 RETURN_DAYS = 60
 
@@ -48,7 +48,7 @@ def with_recent_returns(positions: DataFrame, market: Market) -> DataFrame:
         needed.update([earlier for earlier in calendar.days if earlier < day][-RETURN_DAYS - 1 :])
     days = Calendar(needed)
     series = (
-        carried_forward(market.closes, days)
+        carried_forward(of_held_stocks(market.closes, positions), days)
         .groupBy("trade_code")
         .agg(collect_in_order(F.col("close_price").cast("double"), "dt").alias("prices"))
     )

@@ -70,9 +70,14 @@ def with_holding_period(positions: DataFrame, today: date | None) -> DataFrame:
     return executed_by(positions, today).join(periods.drop("next_exec_date"), PORTFOLIO_KEY)
 
 
+def of_held_stocks(bars: DataFrame, positions: DataFrame) -> DataFrame:
+    """Only the bars of stocks that occur in ``positions``, so that no others are carried along."""
+    return bars.join(positions.select("trade_code").distinct(), "trade_code", "left_semi")
+
+
 def with_last_known(rows: DataFrame, bars: DataFrame) -> DataFrame:
     """Add the columns of the stock's last bar strictly before ``exec_date``; null without one."""
     eves = Calendar(distinct_days(rows, F.date_sub("exec_date", 1)))
-    known = carried_forward(bars, eves).withColumn("exec_date", F.date_add("dt", 1))
-    known = known.drop("dt", "price_dt").hint("merge")
-    return rows.join(known, ["exec_date", "trade_code"], "left")
+    known = carried_forward(of_held_stocks(bars, rows), eves)
+    known = known.withColumn("exec_date", F.date_add("dt", 1)).drop("dt", "price_dt")
+    return rows.join(known.hint("merge"), ["exec_date", "trade_code"], "left")

@@ -9,7 +9,6 @@ from factorloom.operators.ranking import top_k
 from factorloom.plans.factors.catalogue import HEADLINE_FACTORS, factors_named
 from factorloom.plans.factors.panel import factor_columns
 from factorloom.sources.files import Folder
-from factorloom.sources.tables import BAR_TYPES, BAR_VALUES
 from factorloom.sources.workspace import output_folder
 from factorloom.streaming.changes import ChangeFeed
 from factorloom.streaming.closes import CLOSE_VERSION, KnownCloses
@@ -25,8 +24,7 @@ _BARS_NEEDED = max(factor.length for factor in _FACTORS) + 1
 def newest_factors(closes: DataFrame) -> DataFrame:
     """The headline factors, which need only closes, at each stock's latest bar."""
     recent = top_k(closes, ["trade_code"], [F.desc("dt")], _BARS_NEEDED, "age")
-    absent = {n: F.lit(None).cast(BAR_TYPES[n]) for n in BAR_VALUES if n not in recent.columns}
-    values = factor_columns(recent.withColumns(absent), _FACTORS, keep=["close_price", "age"])
+    values = factor_columns(recent, _FACTORS, keep=["close_price", "age"])
     return values.where(F.col("age") == 1).drop("age")
 
 
