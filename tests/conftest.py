@@ -70,6 +70,11 @@ def awkward_dir(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_market())
 
 
+@pytest.fixture(params=["awkward_dir", "sample_dir"])
+def either_dir(request) -> str:
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture(scope="session")
 def market(spark, awkward_dir) -> Market:
     return Market.read(spark, awkward_dir)

@@ -3,11 +3,13 @@
 from dataclasses import replace
 from datetime import date, datetime
 from functools import partial
+from unittest.mock import patch
 
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
+from factorloom.operators.reuse import materialize
 from factorloom.plans import history
 from factorloom.plans.history.catch_up import MarketHistory
 from factorloom.plans.history.refresh import fetch_from_tables, open_history, refresh
@@ -141,14 +143,25 @@ def test_compacted_bars_are_readable_by_date_range(spark, awkward_dir, folder):
     assert tuples(in_range) == tuples(bars.where(bars.dt.between(first, last)))
 
 
-def test_feed_profile_is_close_to_the_exact_counts(spark, sample_dir):
-    estimated = history.approx_feed_profile(spark, sample_dir).toArrow().sort_by("month_start")
-    exact = run_sql(STATEMENTS["exact_feed_profile"], sample_dir).sort_by("month_start")
+def test_feed_profile_is_close_to_the_exact_counts(spark, either_dir):
+    estimated = history.approx_feed_profile(spark, either_dir).toArrow().sort_by("month_start")
+    exact = run_sql(STATEMENTS["exact_feed_profile"], either_dir).sort_by("month_start")
     assert_same_table(estimated.select([0, 1]), exact.select([0, 1]))
     for name in exact.column_names[2:]:
         assert estimated[name].to_pylist() == pytest.approx(exact[name].to_pylist(), rel=0.03)
 
 
+def test_the_database_applies_the_date_and_pool_conditions(spark, awkward_dir, capsys):
+    def explained(rows):
+        rows.explain("formatted")
+        return materialize(rows)
+
+    with patch("factorloom.sources.database.materialize", explained):
+        history.market_database_extract(spark, awkward_dir)
+    pushed = capsys.readouterr().out.partition("PushedFilters")[2]
+    assert "*GreaterThanOrEqual(DT,2025-11-" in pushed and "*In(TRADE_CODE" in pushed
+
+
 def test_a_large_pool_is_joined_inside_the_database(spark, awkward_dir):
     with embedded_market_database(read_table(spark, awkward_dir, "marketinfo")) as database:
         small_lists = replace(database, max_listed_codes=5)

@@ -125,7 +125,7 @@ def test_search_finds_a_planted_effect_that_the_catalogue_cannot_see(spark, tmp_
     assert (duplicate.verdict, duplicate.nearest_factor) == ("known", "alpha_023")
 
 
-def test_correlated_stock_pairs_are_the_true_ones(spark, sample_dir):
-    found = market_jobs.correlated_stock_pairs(spark, sample_dir).toArrow()
+def test_correlated_stock_pairs_are_the_true_ones(spark, either_dir):
+    found = market_jobs.correlated_stock_pairs(spark, either_dir).toArrow()
     assert found.num_rows > 0
-    assert_same_table(found, run_sql(STATEMENTS["all_correlated_pairs"], sample_dir))
+    assert_same_table(found, run_sql(STATEMENTS["all_correlated_pairs"], either_dir))

@@ -104,9 +104,9 @@ def test_the_newest_signal_reaches_back_across_a_long_halt(spark, tmp_path):
     assert tuples(selection.latest_signal_export(spark, data_dir), "pred") == [(0.05,)]
 
 
-def test_buffered_holdings_follow_the_rule_week_by_week(spark, sample_dir):
-    candidates = run_sql(STATEMENTS["signal_candidates"], sample_dir).to_pandas()
-    flags = run_sql(STATEMENTS["limit_up_flags"], sample_dir).to_pandas()
+def test_buffered_holdings_follow_the_rule_week_by_week(spark, either_dir):
+    candidates = run_sql(STATEMENTS["signal_candidates"], either_dir).to_pandas()
+    flags = run_sql(STATEMENTS["limit_up_flags"], either_dir).to_pandas()
     buyable = set(flags[~flags.limit_up].set_index(["dt", "trade_code"]).index)
     expected, since = [], {}
     for day, week in candidates[candidates.exec_date <= flags.dt.max()].groupby("exec_date"):
@@ -116,7 +116,7 @@ def test_buffered_holdings_follow_the_rule_week_by_week(spark, sample_dir):
             if len(since) < 20 and (day, code) in buyable:
                 since.setdefault(code, day)
         expected += [(day, code, ranks[code], 1 / len(since), since[code]) for code in since]
-    assert sorted(tuples(selection.buffered_holdings(spark, sample_dir))) == sorted(expected)
+    assert sorted(tuples(selection.buffered_holdings(spark, either_dir))) == sorted(expected)
 
 
 def test_a_week_without_candidates_empties_the_buffered_portfolio(spark, tmp_path):
