@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
-import pandas as pd
+from collections.abc import Iterator
+from dataclasses import dataclass
+
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from factorloom.plans.market.bars import read_bars
+from factorloom.plans.market.bars import by_stock, read_bars, with_stock_return
 
 # Weight of the newest bar: the customary 12, 26 and 9-bar spans, and a volatility decay of 0.94.
 FAST_WEIGHT = 2 / 13
@@ -24,34 +27,58 @@ _SCHEMA = (
 def exponential_factors(bars: DataFrame) -> DataFrame:
     """Exponential averages of the close, their crossover, and exponentially weighted volatility.
 
-    Each value depends on the one before, which no window function can express, so a stock's bars
-    (at most one per day) are handed to pandas.
+    Each value depends on the one before, which no window function can express. Spark partitions
+    and sorts the bars, and the recursion runs on Arrow batches that hold many stocks at once.
     """
-    closes = bars.select("dt", "trade_code", F.col("close_price").cast("double"))
-    return closes.groupBy("trade_code").applyInArrow(_smooth_stock, _SCHEMA)
-
-
-def _smooth_stock(bars: pa.Table) -> pa.Table:
-    bars = bars.sort_by("dt")
-    close = pd.Series(bars["close_price"].to_numpy())
-    fast, slow = _smoothed(close, FAST_WEIGHT), _smoothed(close, SLOW_WEIGHT)
-    trend = fast - slow
-    variance = _smoothed((close / close.shift() - 1) ** 2, VOLATILITY_WEIGHT)
-    return pa.table(
-        {
-            "dt": bars["dt"],
-            "trade_code": bars["trade_code"],
-            "ema_fast": fast,
-            "ema_slow": slow,
-            "trend": trend,
-            "trend_signal": _smoothed(trend, SIGNAL_WEIGHT),
-            "smooth_volatility": variance**0.5,
-        }
+    closes = with_stock_return(bars).select(
+        "dt",
+        "trade_code",
+        F.row_number().over(by_stock()).alias("bar_no"),
+        F.col("close_price").cast("double"),
+        F.coalesce("stock_return", F.lit(0.0)).alias("stock_return"),
     )
+    return closes.sortWithinPartitions("trade_code", "dt").mapInArrow(_smooth_batches, _SCHEMA)
+
+
+def _smooth_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    weights = (FAST_WEIGHT, SLOW_WEIGHT, SIGNAL_WEIGHT, VOLATILITY_WEIGHT)
+    fast_average, slow_average, signal_average, variance_average = map(_RunningAverage, weights)
+    for batch in batches:
+        bar_no, close, returns = (column.to_numpy() for column in batch.columns[2:])
+        is_first = bar_no == 1
+        fast, slow = fast_average.over(close, is_first), slow_average.over(close, is_first)
+        variance = variance_average.over(returns**2, restarts=bar_no <= 2)
+        yield pa.record_batch(
+            {
+                "dt": batch["dt"],
+                "trade_code": batch["trade_code"],
+                "ema_fast": fast,
+                "ema_slow": slow,
+                "trend": fast - slow,
+                "trend_signal": signal_average.over(fast - slow, is_first),
+                "smooth_volatility": pa.array(np.sqrt(variance), mask=is_first),
+            }
+        )
+
+
+@dataclass
+class _RunningAverage:
+    """An exponential average that goes on from one batch to the next."""
 
+    weight: float
+    last: float = 0.0
 
-def _smoothed(values: pd.Series, weight: float) -> pd.Series:
-    return values.ewm(alpha=weight, adjust=False).mean()
+    def over(self, values: np.ndarray, restarts: np.ndarray) -> np.ndarray:
+        """The average after each value. Every step doubles how far back the sums reach."""
+        memory = np.append(0, np.where(restarts, 0, 1 - self.weight))
+        sums = np.append(self.last, np.where(restarts, values, self.weight * values))
+        reach = 1
+        while memory.any():
+            sums[reach:] += memory[reach:] * sums[:-reach]
+            memory[reach:] *= memory[:-reach]
+            reach *= 2
+        self.last = sums[-1]
+        return sums[1:]
 
 
 def smoothed_trend_factors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -42,6 +42,12 @@ def test_with_groups_too_large_for_one_task(spark, settings, awkward_dir, name):
     check(spark, name, awkward_dir)
 
 
+@pytest.mark.parametrize("name", ["smoothed_trend_factors", "factor_panel"])
+def test_with_stocks_cut_across_arrow_batches(spark, settings, awkward_dir, name):
+    settings("spark.sql.execution.arrow.maxRecordsPerBatch", 97)
+    check(spark, name, awkward_dir)
+
+
 @pytest.mark.parametrize("name", JOBS)
 def test_on_empty_tables(spark, tmp_path, name):
     data_dir = write_tables(tmp_path)

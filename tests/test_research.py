@@ -7,6 +7,7 @@ from datetime import date
 import numpy as np
 import pytest
 
+from factorloom.operators.skew import MAX_GROUP_ROWS_SETTING
 from factorloom.plans import market as market_jobs
 from factorloom.plans import research
 from factorloom.plans.research.cross_section import STYLES
@@ -84,7 +85,9 @@ def assert_within_rank_error(estimate: float, values: np.ndarray, quantile: floa
     assert low - 1e-9 <= estimate <= high + 1e-9
 
 
-def test_factor_quantiles_of_every_day(spark, awkward_dir):
+@pytest.mark.parametrize("max_group_rows", [1000, 34])
+def test_factor_quantiles_of_every_day(spark, settings, awkward_dir, max_group_rows):
+    settings(MAX_GROUP_ROWS_SETTING, max_group_rows)
     panel = run_sql(STATEMENTS["factor_panel"], awkward_dir).to_pandas().groupby("dt")
     report = indexed(research.approx_factor_quantiles(spark, awkward_dir), "dt", "factor")
     counts = panel[ALL_FACTORS].count().stack()
