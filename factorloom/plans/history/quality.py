@@ -11,6 +11,7 @@ from factorloom.functions.calendar import Calendar, date_literal
 from factorloom.operators.bounded import distinct_days
 from factorloom.operators.reuse import materialize
 from factorloom.plans.market.bars import Market, has_bar_key
+from factorloom.session import setting
 from factorloom.sources.dated import month_of
 from factorloom.sources.files import Folder
 from factorloom.sources.tables import BAR_KEY, BAR_VALUES, PRICES, read_table
@@ -51,11 +52,13 @@ def with_broken_rules(
 def quarantine(checked: DataFrame, folder: Folder) -> DataFrame:
     """Publish the rows under ``verdict=clean`` or ``verdict=quarantined``; return the violations.
 
-    One pass writes both, so every row is in exactly one of the two.
+    One pass writes both, so every row is in exactly one of the two. A task keeps a file open for
+    each, or Spark would first sort the whole feed by its verdict.
     """
     verdict = F.when(F.size("rules") == 0, "clean").otherwise("quarantined")
     sorted_out = checked.withColumn("verdict", verdict)
-    with Versions(folder).publishing() as draft:
+    without_sorting = setting(folder.spark, "spark.sql.maxConcurrentOutputFileWriters", "3")
+    with Versions(folder).publishing() as draft, without_sorting:
         sorted_out.write.partitionBy("verdict").parquet(draft.path)
     violations = (
         folder.spark.read.schema(sorted_out.schema)

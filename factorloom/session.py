@@ -19,7 +19,7 @@ DEFAULT_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.codegen.useIdInClassName": "false",
     "spark.sql.artifact.isolation.enabled": "false",
-    # Recording the Python call site of every column expression triples the cost of building one.
+    # Recording the Python call site of every column expression makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
@@ -35,7 +35,7 @@ def build_session(
 
 @contextmanager
 def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
-    """Change a Spark SQL setting for a call that takes its own copy of the settings."""
+    """Change a Spark SQL setting for the length of the block."""
     original = spark.conf.get(name)
     spark.conf.set(name, value)
     try:
