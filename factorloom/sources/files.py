@@ -22,6 +22,11 @@ class Folder:
     def name(self) -> str:
         return self.path.rpartition("/")[2]
 
+    @property
+    def uri(self) -> str:
+        """The whole path with its file system, which means the same on every machine."""
+        return self._fs.makeQualified(self._at("")).toString()
+
     def child(self, name: str) -> Folder:
         return Folder(self.spark, f"{self.path}/{name}")
 
