@@ -1,7 +1,8 @@
 """Cover trees of integer vectors, and a dual-tree search for the largest inner products.
 
 The trees follow Beygelzimer, Kakade and Langford (2006), and the search follows Curtin and Ram,
-"Dual-tree fast exact max-kernel search" (2014).
+"Dual-tree fast exact max-kernel search" (2014). A query's length does not change its matches, so
+queries are grouped by direction and their scores are compared per unit of length.
 """
 
 from __future__ import annotations
@@ -14,10 +15,11 @@ from factorloom.llm.batches import index_ranges
 
 # The reach of a level is that of the level above it divided by this.
 BASE = 1.3
-LEAF_POINTS = 32
+LEAF_POINTS = 16
 NO_SCORE = np.iinfo(np.int64).min
 _MAX_SCORE = np.iinfo(np.int64).max
-# Queries stay together, for larger matrix products, until their ball is this much the larger.
+# Queries stay together, for larger matrix products, until their ball loosens the bound by this
+# many times as much as a data ball does.
 _QUERY_SPLIT_RATIO = 1.5
 _MAX_PRODUCTS = 1 << 20
 
@@ -31,6 +33,11 @@ def score_bound(centre_score, query_norm, query_radius, data_norm, data_radius):
     return centre_score + largest * (1 + 1e-9) - query_norm * data_norm
 
 
+def directions(points: np.ndarray) -> np.ndarray:
+    """Integer vectors at unit length; zero stays zero."""
+    return points / np.maximum(np.linalg.norm(points * 1.0, axis=-1, keepdims=True), 1)
+
+
 class CoverTree(NamedTuple):
     """Node ``i`` covers the points ``starts[i]:stops[i]``, of which the first is its centre.
 
@@ -47,8 +54,9 @@ class CoverTree(NamedTuple):
     first_child: np.ndarray
 
     @classmethod
-    def build(cls, ids: np.ndarray, points: np.ndarray) -> CoverTree:
-        coordinates, order = points.astype(float), np.argsort(ids)
+    def build(cls, ids: np.ndarray, points: np.ndarray, of_queries: bool = False) -> CoverTree:
+        """In a tree ``of_queries``, distances are those between the ``directions``."""
+        coordinates, order = directions(points) if of_queries else points * 1.0, np.argsort(ids)
 
         def distances(start: int, stop: int) -> np.ndarray:
             offsets = coordinates[order[start:stop]] - coordinates[order[start]]
@@ -94,6 +102,7 @@ class DualTreeSearch:
         self._query_points, self._data_points = queries.points * 1.0, data.points * 1.0
         self._query_norms = np.linalg.norm(self._query_points, axis=1)
         self._data_norms = np.linalg.norm(self._data_points, axis=1)
+        self._data_sizes = data.stops - data.starts
         self.scores = np.full((len(queries.ids), k), NO_SCORE)
         self.ids = np.zeros_like(self.scores)
         self.products = 0
@@ -103,6 +112,12 @@ class DualTreeSearch:
         while pending:
             pending += self._descend(*pending.pop())
 
+    def worst_kth(self, members: slice = slice(None)) -> float:
+        """The least score, per unit of its length, that one of these queries could still use."""
+        kth = np.maximum(self.scores[members, -1], self._floors[members])
+        per_unit = kth / np.maximum(self._query_norms[members], 1)
+        return np.where(kth > -_MAX_SCORE, per_unit, -np.inf).min()
+
     def _descend(self, group: int, nodes: np.ndarray) -> list[tuple[int, np.ndarray]]:
         """Walk a query node down the data tree; returns its children once it should be split.
 
@@ -111,9 +126,10 @@ class DualTreeSearch:
         queries, data = self._queries, self._data
         members = slice(queries.starts[group], queries.stops[group])
         children = range(queries.first_child[group], queries.first_child[group + 1])
-        while len(nodes := self._unpruned(group, members, nodes[data.radii[nodes] > 0])):
+        while len(nodes := self._unpruned(group, members, nodes[self._data_sizes[nodes] > 1])):
             radii = data.radii[nodes]
-            if children and queries.radii[group] > _QUERY_SPLIT_RATIO * radii.max():
+            query_slack = queries.radii[group] * self._data_norms[data.starts[nodes]].max()
+            if children and query_slack > _QUERY_SPLIT_RATIO * radii.max():
                 return [(child, nodes) for child in children]
             widest = radii * BASE >= radii.max()
             opened, new_points = data.expand(nodes[widest])
@@ -122,16 +138,15 @@ class DualTreeSearch:
         return []
 
     def _unpruned(self, group: int, members: slice, nodes: np.ndarray) -> np.ndarray:
-        centres = self._data.starts[nodes]
+        centres, direction = self._data.starts[nodes], directions(self._query_points[members.start])
         bounds = score_bound(
-            self._data_points[centres] @ self._query_points[members.start],
-            self._query_norms[members.start],
+            self._data_points[centres] @ direction,
+            np.linalg.norm(direction),
             self._queries.radii[group],
             self._data_norms[centres],
             self._data.radii[nodes],
         )
-        worst_kth = np.maximum(self.scores[members, -1], self._floors[members]).min()
-        return nodes[np.maximum(bounds, NO_SCORE) >= worst_kth]
+        return nodes[bounds >= self.worst_kth(members)]
 
     def _offer(self, members: slice, points: np.ndarray) -> None:
         k = self.scores.shape[1]

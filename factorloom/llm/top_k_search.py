@@ -23,7 +23,7 @@ from factorloom.functions.vectors import dot
 from factorloom.llm import embeddings
 from factorloom.llm.batches import pack_arrays, padded_matrix, unpack_arrays
 from factorloom.llm.corpus import stored
-from factorloom.llm.cover_tree import NO_SCORE, CoverTree, DualTreeSearch, score_bound
+from factorloom.llm.cover_tree import NO_SCORE, CoverTree, DualTreeSearch, directions, score_bound
 from factorloom.llm.hot_keys import shuffle_partitions, with_parts
 from factorloom.operators.ranking import top_k
 
@@ -36,7 +36,7 @@ _TREE_SCHEMA = (
     "pivot bigint, part bigint, centre array<double>, norm double, radius double, tree binary"
 )
 _RESULT_SCHEMA = (
-    "query_pivot bigint, query_part bigint, floors array<bigint>, "
+    "query_pivot bigint, query_part bigint, floors array<bigint>, worst_floor double, "
     "found array<struct<query_id bigint, vec_id bigint, score bigint>>"
 )
 
@@ -71,7 +71,7 @@ def top_inner_products(
     pivots = np.unique(embeddings.sample_matrix(candidates, count, pivot_count, width), axis=0)
     pivot = _nearest(candidates, pivots, width) if len(pivots) > 1 else F.lit(0).cast("bigint")
     data = _trees(candidates, pivot, width, block_rows)
-    searchers = _trees(queries, pivot, width, block_rows)
+    searchers = _trees(queries, pivot, width, block_rows, of_queries=True)
     searchers = searchers.toDF(*(f"query_{name}" for name in searchers.columns))
 
     # One more than k is searched for, since one of them may be the query itself.
@@ -102,10 +102,13 @@ def _nearest(vectors: DataFrame, pivots: np.ndarray, width: int) -> Column:
     return nearest("embedding")
 
 
-def _trees(vectors: DataFrame, pivot: Column, width: int, block_rows: int) -> DataFrame:
+def _trees(
+    vectors: DataFrame, pivot: Column, width: int, block_rows: int, of_queries: bool = False
+) -> DataFrame:
     def build(rows: pa.Table) -> pa.Table:
-        tree = CoverTree.build(rows["vec_id"].to_numpy(), padded_matrix(rows["embedding"], width))
-        centre = tree.points[0] * 1.0
+        points = padded_matrix(rows["embedding"], width)
+        tree = CoverTree.build(rows["vec_id"].to_numpy(), points, of_queries)
+        centre = directions(tree.points[0]) if of_queries else tree.points[0] * 1.0
         root = {"centre": centre, "norm": np.linalg.norm(centre), "radius": tree.radii[0]}
         block = rows.select(_BLOCK)[:1].to_pylist()[0]
         return pa.Table.from_pylist([{**block, **root, "tree": pack_arrays(tree)}])
@@ -120,12 +123,11 @@ def _promising_pairs(searchers: DataFrame, data: DataFrame, pivots: int) -> Data
     """The pairs of blocks that their roots cannot rule out. No tree is read for this."""
     balls = (F.col(name) for name in ("query_norm", "query_radius", "norm", "radius"))
     bound = score_bound(dot("query_centre", "centre"), *balls)
-    worst_floor = F.coalesce(F.array_min("floors"), F.lit(NO_SCORE))
+    every_pivot = F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(pivots - 1)))
     return (
-        searchers.withColumn("worst_floor", worst_floor)
-        .withColumn("pivot", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(pivots - 1))))
+        searchers.withColumn("pivot", every_pivot)
         .join(data, "pivot")
-        .where(F.greatest(bound, F.lit(NO_SCORE)) >= F.col("worst_floor"))
+        .where(F.isnull("worst_floor") | (bound >= F.col("worst_floor")))
         .select(*_QUERY_BLOCK, *_BLOCK)
     )
 
@@ -148,6 +150,7 @@ def _search(pairs: DataFrame, k: int) -> DataFrame:
             yield (
                 pair.select(_QUERY_BLOCK)
                 .append_column("floors", pa.array([np.maximum(best.scores[:, -1], floors)]))
+                .append_column("worst_floor", pa.array([best.worst_kth()]))
                 .append_column("found", pa.ListArray.from_arrays([0, len(found)], found))
             )
 
