@@ -13,7 +13,7 @@ from factorloom.sources.files import Folder
 from factorloom.sources.history_store import history_order
 from factorloom.sources.raw_csv import parse_bars, read_lines
 from factorloom.sources.tables import BAR_COLUMNS, BAR_KEY, BAR_VALUES, read_table
-from factorloom.sources.versions import Versions
+from factorloom.sources.versions import Versions, replacing_latest
 from factorloom.sources.workspace import output_folder
 
 
@@ -44,7 +44,7 @@ def unpack_archive(archive: DataFrame, folder: Folder) -> None:
 def export_history(history: DataFrame, output: Folder) -> DataFrame:
     """Publish the last row per day and stock as CSV; returns each ``csv_line`` at its ``row_pos``.
 
-    Taken in name order, the files hold the lines by stock and day.
+    Taken in name order, the files in ``latest`` hold the lines by stock and day.
     """
     bars = with_row_position(keep_last(history, BAR_KEY, "line_no"), history_order(), "row_pos")
     fields = [
@@ -53,7 +53,7 @@ def export_history(history: DataFrame, output: Folder) -> DataFrame:
         *(F.col(name).cast("string") for name in BAR_VALUES),
     ]
     lines = bars.select("row_pos", F.array_join(F.array(*fields), ",", "").alias("csv_line"))
-    with Versions(output).publishing() as draft:
+    with replacing_latest(output) as draft:
         write_formatted_lines(lines.select("csv_line"), BAR_HEADERS.values(), draft)
     return lines
 

@@ -76,6 +76,10 @@ class Folder:
         context = hadoop.FileContext.getFileContext(self._fs.getUri(), self._fs.getConf())
         context.rename(source_path, target_path, options)
 
+    def remove_own(self, name: str) -> None:
+        """Remove an entry that the caller itself has made in this run, under a name of its own."""
+        self._fs.delete(self._at(name), True)
+
     @contextmanager
     def staging(self) -> Iterator[str]:
         """The name of a new hidden subfolder, which is removed afterwards."""
@@ -83,7 +87,7 @@ class Folder:
         try:
             yield name
         finally:
-            self._fs.delete(self._at(name), True)
+            self.remove_own(name)
 
     def _at(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")

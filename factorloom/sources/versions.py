@@ -1,19 +1,30 @@
-"""All-or-nothing publishing of job output, without renames, so it also holds on object stores."""
+"""All-or-nothing publishing of job output."""
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 from typing import NamedTuple
 from uuid import uuid4
 
+from pyspark.sql import SparkSession
+
 from factorloom.sources.files import Folder
 
+KEPT_VERSIONS_SETTING = "spark.factorloom.keptVersions"
+LATEST = "latest"
+
+_DEFAULT_KEPT_VERSIONS = 100
 _MARKER = "_PUBLISHED"
 _VERSION_NAME = re.compile(r"v(\d{10})-[0-9a-f]{8}")
 
 
+def kept_versions(spark: SparkSession) -> int:
+    """For how many changes of a table the reader of an earlier state stays safe."""
+    return max(1, int(spark.conf.get(KEPT_VERSIONS_SETTING, str(_DEFAULT_KEPT_VERSIONS))))
+
+
 class Version(NamedTuple):
     number: int
     folder: Folder
@@ -23,12 +34,13 @@ class Versions:
     """Numbered subfolders, each written once and visible only after a closing marker file.
 
     A stopped write leaves an unmarked folder that readers ignore. Nothing is overwritten or
-    removed, so a reader keeps a consistent view for as long as it needs one. There must be only
-    one writer at a time.
+    renamed, so readers keep a consistent view, also on object stores. There must be only one
+    writer at a time.
     """
 
     def __init__(self, root: Folder):
         self.root = root
+        self._published: list[str] = []
 
     def newest_first(self) -> Iterator[Version]:
         for name in reversed(self.root.names()):
@@ -52,3 +64,31 @@ class Versions:
         draft = self.root.child(f"v{number:010d}-{uuid4().hex[:8]}")
         yield draft
         draft.touch(_MARKER)
+        self._published.append(draft.name)
+
+    def expire(self, needed: Collection[str] = ()) -> None:
+        """Remove the old versions that this object published, except the ``needed`` ones.
+
+        Versions from earlier runs are never touched.
+        """
+        for name in self._published[: -kept_versions(self.root.spark)]:
+            if name not in needed:
+                self.root.remove_own(name)
+                self._published.remove(name)
+
+
+@contextmanager
+def replacing_latest(root: Folder) -> Iterator[Folder]:
+    """A new folder to write to, which becomes ``latest`` if the block ends without an error.
+
+    This is for files that other programs import from a fixed path. The earlier ``latest`` is kept
+    beside it under a number.
+    """
+    with root.staging() as name:
+        draft = root.child(name)
+        yield draft
+        draft.touch(_MARKER)
+        if root.has(LATEST):
+            number = len(root.names("replaced-")) + 1
+            root.move(LATEST, f"replaced-{number:010d}-{uuid4().hex[:8]}")
+        root.move(name, LATEST)

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from factorloom.functions.exchange import on_main_board
 from factorloom.plans.market.limits import with_limit_up
 from factorloom.sources.files import Folder
-from factorloom.sources.tables import BAR_KEY
 from factorloom.sources.workspace import output_folder
 from factorloom.streaming.changes import ChangeFeed
 from factorloom.streaming.closes import CLOSE_VERSION, KnownCloses
@@ -23,21 +22,16 @@ class LimitUpAlerts(FeedJob):
     def __init__(self, folder: Folder):
         super().__init__(folder)
         self._closes = KnownCloses(folder.child("closes"))
-        self.alerts = ChangeFeed(folder.child("alerts"), _SCHEMA, BAR_KEY)
+        self.alerts = ChangeFeed(folder.child("alerts"), _SCHEMA, day="dt")
 
     def prepare(self, bars: DataFrame) -> DataFrame:
         return bars.where(on_main_board()).select(*CLOSE_VERSION)
 
     def apply(self, batch: DataFrame, batch_no: int) -> None:
         changed = self._closes.absorb(batch)
-        affected = F.col("dt") >= F.col("since")
         rechecked = with_limit_up(self._closes.bars_since(changed, earlier_bars=1))
-        standing = self.alerts.current()
-        untouched = standing.join(changed, "trade_code", "left").where(~affected.eqNullSafe(True))
-        alerts = untouched.unionByName(
-            rechecked.where(affected & F.col("limit_up")), allowMissingColumns=True
-        )
-        self.alerts.publish(alerts, batch_no)
+        alerts = rechecked.where((F.col("dt") >= F.col("since")) & F.col("limit_up"))
+        self.alerts.publish(changed, alerts, batch_no)
 
 
 def stream_limit_up_alerts(

@@ -1,4 +1,4 @@
-"""A result that is published after every batch, together with what changed in it."""
+"""A result that is kept current, and whose changes are published after every batch."""
 
 from __future__ import annotations
 
@@ -8,50 +8,54 @@ from pyspark.sql.types import StructType
 
 from factorloom.operators.bounded import local_table
 from factorloom.sources.files import Folder
+from factorloom.sources.period_tables import KeyedTable
 from factorloom.sources.versions import Versions
+from factorloom.streaming.closes import ChangedStocks
 
 
 class ChangeFeed:
-    """One version per batch, for results that are far smaller than the history behind them.
+    """One version per batch, which holds only the rows that the batch changed.
 
-    A version has the folders ``change=raised`` for new and revised rows, ``change=withdrawn`` and
-    ``change=none``. Subscribers read the first two. A batch that is repeated after a stop finds
-    its version already there, so nobody sees a change twice.
+    Their ``change`` is ``raised`` for new and revised rows, or else ``withdrawn``. A batch that is
+    repeated after a stop finds its version already there, so nobody sees a change twice. The
+    result has one row per stock, or one per stock and ``day``.
     """
 
-    def __init__(self, folder: Folder, schema: str, keys: list[str]):
+    def __init__(self, folder: Folder, schema: str, day: str | None = None):
         self._spark = folder.spark
         self._versions = Versions(folder)
-        self._schema = f"{schema}, change string"
+        self._schema = f"{schema}, change string, batch_no bigint"
         self._columns = StructType.fromDDL(schema).names
-        self._keys = keys
+        self._day = day
+        self._keys = ["trade_code", day] if day else ["trade_code"]
+        standing = folder.child("standing")
+        self._table = KeyedTable(standing, self._schema, self._keys, "batch_no", day)
 
     def current(self) -> DataFrame:
-        return self._latest().where(F.col("change") != "withdrawn").drop("change")
+        return self._standing(self._table.read())
 
     def latest_changes(self) -> DataFrame:
-        return self._latest().where(F.col("change") != "none")
-
-    def publish(self, rows: DataFrame, batch_no: int) -> None:
-        """Make ``rows`` the current result."""
-        if self._versions.has_reached(batch_no):
-            return
-        row, before, after = F.struct(*self._columns), F.col("before"), F.col("after")
-        change = (
-            F.when(after.isNull(), "withdrawn")
-            .when(before.eqNullSafe(after), "none")
-            .otherwise("raised")
-        )
-        compared = (
-            self.current()
-            .select(*self._keys, row.alias("before"))
-            .join(rows.select(*self._keys, row.alias("after")), self._keys, "full")
-            .select(F.coalesce(after, before).alias("row"), change.alias("change"))
-        )
-        with self._versions.publishing(batch_no) as draft:
-            compared.select("row.*", "change").write.partitionBy("change").parquet(draft.path)
-
-    def _latest(self) -> DataFrame:
         if latest := self._versions.latest():
             return self._spark.read.schema(self._schema).parquet(latest.folder.path)
         return local_table(self._spark, [], self._schema)
+
+    def publish(self, changed: ChangedStocks, rows: DataFrame, batch_no: int) -> None:
+        """Make ``rows`` the result for the changed stocks and days, and leave the rest alone."""
+        if not self._versions.has_reached(batch_no):
+            row, before, after = F.struct(*self._columns), F.col("before"), F.col("after")
+            change = F.when(after.isNull(), "withdrawn").otherwise("raised")
+            differences = (
+                self._standing(changed.rows_in(self._table, self._day))
+                .select(*self._keys, row.alias("before"))
+                .join(rows.select(*self._keys, row.alias("after")), self._keys, "full")
+                .where(~before.eqNullSafe(after))
+                .select(F.coalesce(after, before).alias("row"), change.alias("change"))
+                .select("row.*", "change", F.lit(batch_no).cast("bigint").alias("batch_no"))
+            )
+            with self._versions.publishing(batch_no) as draft:
+                differences.write.parquet(draft.path)
+        self._table.upsert(self.latest_changes())
+        self._versions.expire()
+
+    def _standing(self, rows: DataFrame) -> DataFrame:
+        return rows.where(F.col("change") != "withdrawn").select(*self._columns)

@@ -2,20 +2,14 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from factorloom.operators.bounded import lookup_side
+from factorloom.operators.bounded import MAX_BROADCAST_ROWS
 from factorloom.operators.reuse import materialize
-from factorloom.plans.market.bars import (
-    USUAL_LOOKBACK_DAYS,
-    first_date,
-    has_bar_key,
-    has_usable_close,
-)
-from factorloom.sources.dated import month_of
+from factorloom.plans.market.bars import USUAL_LOOKBACK_DAYS, has_bar_key, has_usable_close
 from factorloom.sources.files import Folder
 from factorloom.sources.period_tables import KeyedTable
 from factorloom.sources.tables import BAR_KEY
@@ -23,35 +17,63 @@ from factorloom.sources.tables import BAR_KEY
 CLOSE_VERSION = [*BAR_KEY, "row_id", "close_price"]
 
 _SCHEMA = "dt date, trade_code string, row_id bigint, close_price decimal(12,2)"
+# Up to so many stocks are named in the scan, which then skips the pages of all others.
+_MAX_LISTED_STOCKS = 50
+
+
+class ChangedStocks:
+    """The stocks of some rows, each with the earliest of its days there: ``since``."""
+
+    def __init__(self, rows: DataFrame, day: str):
+        self.stocks = materialize(rows.groupBy("trade_code").agg(F.min(day).alias("since")))
+        self.count, first_day = self.stocks.agg(F.count("*"), F.min("since")).first()
+        self._first_day = first_day or date.max
+        self._listed = F.lit(True)
+        if self.count <= _MAX_LISTED_STOCKS:
+            self._listed = F.col("trade_code").isin([row[0] for row in self.stocks.collect()])
+
+    def rows_in(self, table: KeyedTable, day: str | None, days_before: int = 0) -> DataFrame:
+        """The table's rows of these stocks, each from so many days before its own ``since`` on."""
+        if day is None:
+            return self.rows_where(table, F.lit(True))
+        first_month = (self._first_day - timedelta(days=days_before)).replace(day=1)
+        months = {month for month in table.periods() if month >= first_month}
+        return self.rows_where(table, F.col(day) >= F.date_sub("since", days_before), months)
+
+    def rows_where(
+        self, table: KeyedTable, condition: Column, months: set[date] | None = None
+    ) -> DataFrame:
+        """The table's rows of these stocks that meet a ``condition`` on their key and ``since``."""
+        stocks = self.stocks.toDF("changed_code", "since")
+        if self.count <= MAX_BROADCAST_ROWS:
+            stocks = F.broadcast(stocks)
+        matches = (F.col("trade_code") == F.col("changed_code")) & condition
+        return table.read(
+            months, lambda rows: rows.where(self._listed).join(stocks, matches, "left_semi")
+        )
 
 
 class KnownCloses:
     """The last version of every close. Unusable ones are kept too: they outrank older versions."""
 
     def __init__(self, folder: Folder):
-        self._table = KeyedTable(folder, _SCHEMA, BAR_KEY, order="row_id", day="dt")
+        self._table = KeyedTable(folder, _SCHEMA, ["trade_code", "dt"], order="row_id", day="dt")
 
-    def absorb(self, deliveries: DataFrame) -> DataFrame:
-        """Take in a batch. Returns its stocks, each with the day ``since`` which it changed."""
+    def absorb(self, deliveries: DataFrame) -> ChangedStocks:
+        """Take in a batch."""
         keyed = deliveries.where(has_bar_key())
         self._table.upsert(keyed)
-        return materialize(keyed.groupBy("trade_code").agg(F.min("dt").alias("since")))
+        return ChangedStocks(keyed, "dt")
 
-    def bars_since(self, stocks: DataFrame, earlier_bars: int) -> DataFrame:
+    def bars_since(self, changed: ChangedStocks, earlier_bars: int) -> DataFrame:
         """The stocks' usable closes from their ``since`` on, and at least so many before it.
 
-        Old months contribute only the few stocks that the recent ones leave short.
+        Older closes are read only for the few stocks that the recent ones leave short.
         """
-        cutoff = first_date(stocks, month_of(F.date_sub("since", USUAL_LOOKBACK_DAYS))) or date.min
-        months = self._table.periods()
-        old_months = {month for month in months if month < cutoff}
-        recent = self._usable(months - old_months).join(stocks, "trade_code")
-        if not old_months:
-            return recent
-        earlier = recent.where(F.col("dt") < F.col("since")).groupBy("trade_code").count()
-        covered = earlier.where(F.col("count") >= earlier_bars)
-        short = lookup_side(stocks.join(covered, "trade_code", "left_anti"))
-        return recent.union(self._usable(old_months).join(short, "trade_code"))
-
-    def _usable(self, months: set[date]) -> DataFrame:
-        return self._table.read(months).where(has_usable_close()).drop("row_id")
+        recent = changed.rows_in(self._table, "dt", USUAL_LOOKBACK_DAYS).where(has_usable_close())
+        earlier = recent.join(changed.stocks, "trade_code").where(F.col("dt") < F.col("since"))
+        covered = earlier.groupBy("trade_code").count().where(F.col("count") >= earlier_bars)
+        short = ChangedStocks(changed.stocks.join(covered, "trade_code", "left_anti"), "since")
+        old = short.rows_where(self._table, F.col("dt") < F.date_sub("since", USUAL_LOOKBACK_DAYS))
+        closes = recent.unionByName(old.where(has_usable_close())).drop("row_id")
+        return closes.join(changed.stocks, "trade_code")

@@ -2,21 +2,17 @@
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from factorloom.operators.dedup import keep_last
 from factorloom.operators.reuse import materialize
-from factorloom.plans.market.bars import first_date
 from factorloom.plans.market.limits import with_limit_up
-from factorloom.plans.portfolio.positions import POSITION_KEY, has_valid_weight
-from factorloom.sources.dated import month_of
+from factorloom.plans.portfolio.positions import PORTFOLIO_KEY, POSITION_KEY, has_valid_weight
 from factorloom.sources.files import Folder
 from factorloom.sources.period_tables import KeyedTable
 from factorloom.sources.workspace import output_folder
-from factorloom.streaming.closes import CLOSE_VERSION, KnownCloses
+from factorloom.streaming.closes import CLOSE_VERSION, ChangedStocks, KnownCloses
 from factorloom.streaming.feeds import FeedJob, replay
 
 _LINE = [*POSITION_KEY, "line_id", "weight"]
@@ -48,9 +44,8 @@ class ExecutionCheck(FeedJob):
         self._closes = KnownCloses(folder.child("closes"))
         # Withdrawn positions stay in the table, where they outrank older lines that come late.
         newer = F.struct("line_id", "batch_no")
-        self._table = KeyedTable(
-            folder.child("statuses"), _SCHEMA, POSITION_KEY, order=newer, day="exec_date"
-        )
+        by_stock = ["trade_code", *PORTFOLIO_KEY]
+        self._table = KeyedTable(folder.child("statuses"), _SCHEMA, by_stock, newer, "exec_date")
 
     def statuses(self) -> DataFrame:
         return self._table.read().where(has_valid_weight()).drop("line_id", "batch_no")
@@ -60,21 +55,15 @@ class ExecutionCheck(FeedJob):
         return lines.select(*_LINE).unionByName(closes, allowMissingColumns=True)
 
     def apply(self, batch: DataFrame, batch_no: int) -> None:
-        stale = self._lines_affected_by(self._closes.absorb(batch))
+        stale = self._closes.absorb(batch).rows_in(self._table, "exec_date").select(*_LINE)
         arrived = batch.select(*_LINE).dropna(subset=POSITION_KEY)
         # The stored rows lead, so that the plan runs in the main session: that of a micro-batch
         # has no adaptive execution to split a stock that is in every portfolio.
         due = materialize(keep_last(stale.union(arrived), POSITION_KEY, "line_id"))
-        stocks = materialize(due.groupBy("trade_code").agg(F.min("exec_date").alias("since")))
+        stocks = ChangedStocks(due, "exec_date")
         checked = with_status(due, self._closes.bars_since(stocks, earlier_bars=1))
         self._table.upsert(materialize(checked.withColumn("batch_no", F.lit(batch_no))))
 
-    def _lines_affected_by(self, changed: DataFrame) -> DataFrame:
-        first_month = first_date(changed, month_of("since")) or date.max
-        months = {month for month in self._table.periods() if month >= first_month}
-        stored = self._table.read(months).join(changed, "trade_code")
-        return stored.where(F.col("exec_date") >= F.col("since")).select(*_LINE)
-
 
 def stream_execution_check(
     spark: SparkSession, data_dir: str, output_dir: str | None = None

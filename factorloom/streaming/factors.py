@@ -34,16 +34,15 @@ class RollingFactors(FeedJob):
     def __init__(self, folder: Folder):
         super().__init__(folder)
         self._closes = KnownCloses(folder.child("closes"))
-        self.factors = ChangeFeed(folder.child("factors"), _SCHEMA, ["trade_code"])
+        self.factors = ChangeFeed(folder.child("factors"), _SCHEMA)
 
     def prepare(self, bars: DataFrame) -> DataFrame:
         return bars.select(*CLOSE_VERSION)
 
     def apply(self, batch: DataFrame, batch_no: int) -> None:
         changed = self._closes.absorb(batch)
-        untouched = self.factors.current().join(changed, "trade_code", "left_anti")
         recomputed = newest_factors(self._closes.bars_since(changed, _BARS_NEEDED))
-        self.factors.publish(untouched.unionByName(recomputed), batch_no)
+        self.factors.publish(changed, recomputed, batch_no)
 
 
 def stream_rolling_factors(

@@ -5,7 +5,7 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from itertools import pairwise
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -15,13 +15,16 @@ from factorloom.sources.tables import SCHEMAS, read_table
 # The column that numbers each feed's rows in order of delivery.
 DELIVERY_ORDER = {"marketinfo": "row_id", "signal_archive": "line_id"}
 REPLAY_BATCHES = 3
+MAX_BATCH_BYTES = 16 << 30
+DEFAULT_TRIGGER = {"processingTime": "1 minute"}
 
 
-def read_feed(folder: Folder, table: str) -> DataFrame:
+def read_feed(folder: Folder, table: str, max_batch_bytes: int = MAX_BATCH_BYTES) -> DataFrame:
     """A stream of the files that appear in ``folder``, read by the schema of ``table``."""
     folder.create()
     reader = folder.spark.readStream.schema(SCHEMAS[table])
-    return reader.option("recursiveFileLookup", "true").parquet(folder.path)
+    reader = reader.options(recursiveFileLookup="true", maxBytesPerTrigger=max_batch_bytes)
+    return reader.parquet(folder.path)
 
 
 class FeedJob(ABC):
@@ -45,7 +48,7 @@ class FeedJob(ABC):
             .writeStream.outputMode("update")
             .foreachBatch(self.apply)
             .option("checkpointLocation", self.folder.child("checkpoint").path)
-            .trigger(**(trigger or {"processingTime": "0 seconds"}))
+            .trigger(**(trigger or DEFAULT_TRIGGER))
             .start()
         )
 
@@ -53,26 +56,41 @@ class FeedJob(ABC):
 def replay(job: FeedJob, data_dir: str, *tables: str, batches: int = REPLAY_BATCHES) -> None:
     """Deliver the tables to their feeds in consecutive slices, and let the job process each.
 
-    A replay into the same folder goes on with the first slice that was not delivered.
+    A replay into the same folder delivers just the rows that the feeds do not hold yet, whether
+    an earlier one was stopped or the tables have grown since.
     """
     inboxes = {table: job.folder.child(f"feeds/{table}") for table in tables}
-    slices = {table: _slices(job.folder.spark, data_dir, table, batches) for table in tables}
     feeds = [read_feed(inbox, table) for table, inbox in inboxes.items()]
-    for number in range(batches):
-        for table, inbox in inboxes.items():
-            _deliver(slices[table][number], inbox, f"slice-{number}")
+    slices = [_slices(inbox, data_dir, table, batches) for table, inbox in inboxes.items()]
+    for number in range(max(1, *map(len, slices))):
+        for inbox, own_slices in zip(inboxes.values(), slices):
+            if number < len(own_slices):
+                _deliver(own_slices[number], inbox)
         job.start(*feeds, availableNow=True).awaitTermination()
 
 
-def _slices(spark: SparkSession, data_dir: str, table: str, count: int) -> list[DataFrame]:
-    rows, order = read_table(spark, data_dir, table), F.col(DELIVERY_ORDER[table])
-    low, high = (bound or 0 for bound in rows.agg(F.min(order), F.max(order)).first())
-    cuts = [low + (high + 1 - low) * number // count for number in range(count + 1)]
+def _undelivered(inbox: Folder, data_dir: str, table: str) -> DataFrame:
+    """Tables grow at the end, so ids are compared one by one only if the counts say otherwise."""
+    rows, order = read_table(inbox.spark, data_dir, table), DELIVERY_ORDER[table]
+    if not inbox.names("slice-"):
+        return rows
+    delivered = inbox.spark.read.schema(rows.schema).parquet(inbox.path, recursiveFileLookup=True)
+    count, last = delivered.agg(F.count("*"), F.max(order)).first()
+    if count and rows.where(F.col(order) <= last).count() == count:
+        return rows.where(F.col(order) > last)
+    return rows.join(delivered, order, "left_anti")
+
+
+def _slices(inbox: Folder, data_dir: str, table: str, count: int) -> list[DataFrame]:
+    rows, order = _undelivered(inbox, data_dir, table), F.col(DELIVERY_ORDER[table])
+    low, high = rows.agg(F.min(order), F.max(order)).first()
+    if low is None:
+        return []
+    cuts = sorted({low + (high + 1 - low) * number // count for number in range(count + 1)})
     return [rows.where(order.between(start, end - 1)) for start, end in pairwise(cuts)]
 
 
-def _deliver(rows: DataFrame, feed: Folder, name: str) -> None:
-    if not feed.has(f"{name}/_SUCCESS"):
-        with feed.staging() as staging:
-            rows.write.parquet(feed.child(staging).path)
-            feed.move(staging, name)
+def _deliver(rows: DataFrame, inbox: Folder) -> None:
+    with inbox.staging() as staging:
+        rows.write.parquet(inbox.child(staging).path)
+        inbox.move(staging, f"slice-{len(inbox.names('slice-'))}")

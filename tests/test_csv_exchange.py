@@ -111,7 +111,7 @@ def test_export_files_hold_the_lines_in_order_and_survive_a_stopped_rerun(
     lines = history.history_csv_export(spark, awkward_dir, folder.path).orderBy("row_pos").collect()
     with stop_before_publishing(), pytest.raises(Stopped):
         history.history_csv_export(spark, awkward_dir, folder.path)
-    files = sorted(Path(Versions(folder).latest().folder.path).glob("part-*"))
+    files = sorted(Path(folder.path, "latest").glob("part-*.csv"))
     headers, bodies = zip(*(file.read_bytes().decode().split("\n", 1) for file in files))
     assert headers == ("DT,TRADE_CODE,OPEN,HIGH,LOW,CLOSE,VOLUME,AMOUNT",) * 3
     assert "".join(bodies) == "".join(f"{row.csv_line}\n" for row in lines)
