@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import json
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from factorloom.operators.reuse import persisted
 from factorloom.sources.csv_dialect import (
     BAR_HEADERS,
     MAX_LINES_PER_TASK,
@@ -13,10 +17,11 @@ from factorloom.sources.csv_dialect import (
     line_in_task,
 )
 from factorloom.sources.files import Folder
-from factorloom.sources.tables import BAR_TYPES, BAR_VALUES
+from factorloom.sources.tables import with_bar_types
 from factorloom.sources.versions import Versions
 
 _SCHEMA_FILE = "_schema.ddl"
+_EXTENT_FILE = "_extent.json"
 _NAMES_BY_HEADER = {header: name for name, header in BAR_HEADERS.items()}
 
 
@@ -28,13 +33,12 @@ def read_history_file(spark: SparkSession, path: str, date_format: str | None =
     """A history that another tool kept as one CSV file, ready for ``HistoryStore.save``.
 
     Columns are found by their header, absent values are null, and further columns stay as text.
-    Dates are ISO unless a format is given. Text that is no date or number is an error.
+    Dates are ISO unless a format is given. Text that is no date or number is an error, and so is
+    a number with more decimals than its column holds.
     """
     lines = spark.read.csv(path, header=True, multiLine=True, escape='"', mode="FAILFAST")
     lines = lines.select(line_in_task().alias("line_no"), "*").withColumnsRenamed(_NAMES_BY_HEADER)
-    texts = {name: F.col(name) if name in lines.columns else F.lit(None) for name in BAR_VALUES}
-    values = {name: texts[name].cast("decimal(38,6)").cast(BAR_TYPES[name]) for name in texts}
-    return lines.withColumns({"dt": F.to_date("dt", date_format), **values})
+    return with_bar_types(lines).withColumn("dt", F.to_date("dt", date_format))
 
 
 class HistoryStore:
@@ -47,6 +51,16 @@ class HistoryStore:
     def exists(self) -> bool:
         return self._versions.latest() is not None
 
+    def extent(self) -> tuple[int, date | None, date | None]:
+        """The number of rows and their first and last date, as noted when they were saved."""
+        version = self._versions.latest()
+        if version is None:
+            return 0, None, None
+        if not version.folder.has(_EXTENT_FILE):
+            return _extent(self.read())
+        row_count, *days = json.loads(version.folder.read_text(_EXTENT_FILE))
+        return row_count, *(day and date.fromisoformat(day) for day in days)
+
     def read(self) -> DataFrame:
         """The newest version by its saved schema. A higher ``line_no`` means a later line."""
         version = self._versions.latest()
@@ -66,6 +80,11 @@ class HistoryStore:
         """Publish ``rows`` with all their columns. Repeated keys keep their ``line_no`` order."""
         order = history_order() + (["line_no"] if "line_no" in rows.columns else [])
         lines = rows.orderBy(*order).drop("line_no").withColumnsRenamed(BAR_HEADERS)
-        with self._versions.publishing() as draft:
+        with persisted(rows), self._versions.publishing() as draft:
             lines.write.options(**WRITE_OPTIONS).csv(draft.path)
             draft.write_text(_SCHEMA_FILE, lines.schema.toNullable().toDDL())
+            draft.write_text(_EXTENT_FILE, json.dumps(_extent(rows), default=str))
+
+
+def _extent(rows: DataFrame) -> tuple[int, date | None, date | None]:
+    return tuple(rows.agg(F.count("*"), F.min("dt"), F.max("dt")).first())

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 BAR_KEY = ["dt", "trade_code"]
 PRICES = ["open_price", "high_price", "low_price", "close_price"]
@@ -46,3 +48,32 @@ SCHEMAS = {
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet``, a file or a folder, by its declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+
+
+def read_with_new_columns(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table of bars with its declared columns, and every other one that any of its files has."""
+    path = f"{data_dir}/{name}.parquet"
+    stored = spark.read.option("mergeSchema", "true").parquet(path).schema
+    if missing := [key for key in BAR_KEY if key not in map(str.lower, stored.names)]:
+        raise ValueError(f"{path} lacks the columns {', '.join(missing)}")
+    declared = StructType.fromDDL(SCHEMAS[name])
+    new = [column for column in stored if column.name.lower() not in declared.names]
+    return spark.read.schema(StructType([*declared, *new])).parquet(path)
+
+
+def with_bar_types(rows: DataFrame) -> DataFrame:
+    """Give prices, volume and amount their stored types; absent ones are null.
+
+    A value that its type cannot hold is an error, never rounded.
+    """
+    types = dict(rows.dtypes)
+
+    def converted(name: str) -> Column:
+        if name not in types:
+            return F.lit(None).cast(BAR_TYPES[name])
+        exact = F.col(name).try_cast("decimal(38,10)")
+        value = exact.try_cast(BAR_TYPES[name])
+        complaint = F.concat(F.lit(f"{name} does not fit {BAR_TYPES[name]}: "), F.col(name))
+        return F.when(F.isnull(name) | (value == exact), value).otherwise(F.raise_error(complaint))
+
+    return rows.withColumns({n: converted(n) for n in BAR_VALUES if types.get(n) != BAR_TYPES[n]})

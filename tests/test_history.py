@@ -5,13 +5,16 @@ from datetime import date, datetime
 from functools import partial
 from unittest.mock import patch
 
+import pyarrow.parquet as pq
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
+from factorloom.operators.bounded import local_table
 from factorloom.operators.reuse import materialize
 from factorloom.plans import history
 from factorloom.plans.history.catch_up import MarketHistory
+from factorloom.plans.history.disputes import refresh_reporting_disputes
 from factorloom.plans.history.refresh import fetch_from_tables, open_history, refresh
 from factorloom.sources.database import MarketDatabase
 from factorloom.sources.dated import read_by_month
@@ -21,7 +24,7 @@ from factorloom.sources.tables import read_table
 from factorloom.sources.versions import Versions
 from tests.compare import STATEMENTS, assert_same_table, run_sql, tuples
 from tests.faults import Stopped, stop_before_publishing
-from tests.markets import bar, numbered, write_tables
+from tests.markets import bar, cents, numbered, write_tables
 
 MONDAY, TUESDAY, WEDNESDAY = (date(2025, 1, day) for day in (6, 7, 8))
 
@@ -70,8 +73,10 @@ def test_a_missing_history_is_reported_and_nothing_is_fetched(folder, caplog):
 
 def test_a_new_source_column_is_kept_with_its_type(spark, tmp_path, folder):
     data_dir = tables(tmp_path, [bar("A", MONDAY, 1)], [bar("A", TUESDAY, 2)])
-    store, fetch = open_history(folder, data_dir), fetch_from_tables(spark, data_dir)
-    refresh(store, lambda start: fetch(start).selectExpr("0.5D AS `turnover rate`", "*"))
+    source = f"{data_dir}/marketinfo.parquet"
+    pq.write_table(pq.read_table(source).add_column(0, "turnover rate", [[0.5]]), source)
+    history.incremental_refresh(spark, data_dir, folder.path)
+    store = open_history(folder, data_dir)
     assert tuples(store.read(), "dt", "turnover rate") == [(MONDAY, None), (TUESDAY, 0.5)]
 
 
@@ -91,6 +96,15 @@ def test_a_history_kept_as_one_file_is_taken_over(spark, tmp_path, folder):
     ]
 
 
+@pytest.mark.parametrize("values", ["1.2345,100", "1.23,100.9"])
+def test_a_takeover_that_would_round_a_value_fails(spark, tmp_path, folder, values):
+    file = tmp_path / "history.csv"
+    file.write_text(f"TRADE_CODE,DT,CLOSE,VOLUME\nA,2025-01-06,{values}\n")
+    with pytest.raises((Py4JJavaError, PySparkException), match="does not fit"):
+        history.incremental_refresh(spark, tables(tmp_path, [], []), folder.path, str(file))
+    assert not HistoryStore(folder.child("history")).exists()
+
+
 def test_a_stopped_refresh_leaves_the_old_history(spark, tmp_path, folder):
     data_dir = tables(tmp_path, [bar("A", MONDAY, 1)], [bar("A", TUESDAY, 2)])
     store = open_history(folder, data_dir)
@@ -118,9 +132,18 @@ def test_catch_up_resumes_an_interrupted_run(spark, awkward_dir, folder):
     assert_same_table(catch_up().toArrow(), expected)
 
 
-def test_a_run_with_nothing_new_writes_nothing(market, folder):
-    assert MarketHistory(folder).catch_up(market.deliveries, 1, datetime(2000, 1, 1)).row_count == 0
-    assert folder.names() == []
+def test_a_later_call_with_one_new_run_time_continues_the_history(spark, tmp_path, folder):
+    data_dir = tables(tmp_path, [], [bar("A", MONDAY, 1), bar("A", TUESDAY, 2)])
+
+    def catch_up(day: int) -> list[tuple]:
+        times = [datetime(2025, 1, day)]
+        stored = history.market_history_catch_up(spark, data_dir, folder.path, times)
+        return tuples(stored, "dt", "run_no")
+
+    assert catch_up(6) == [] and not list(tmp_path.glob("output/**/*.parquet"))
+    assert catch_up(7) == [(MONDAY, 2)]
+    assert catch_up(8) == catch_up(7) == [(MONDAY, 2), (TUESDAY, 3)]
+    assert len(MarketHistory(folder).runs()) == 3
 
 
 def test_repairing_twice_changes_nothing(spark, awkward_dir, folder):
@@ -151,24 +174,57 @@ def test_feed_profile_is_close_to_the_exact_counts(spark, either_dir):
         assert estimated[name].to_pylist() == pytest.approx(exact[name].to_pylist(), rel=0.03)
 
 
-def test_the_database_applies_the_date_and_pool_conditions(spark, awkward_dir, capsys):
-    def explained(rows):
-        rows.explain("formatted")
-        return materialize(rows)
+def test_the_database_selects_a_large_pool_without_being_written_to(spark, tmp_path):
+    odd_codes = ["A", "A ", "it's", "back\\slash", "two\nlines"]
+    pool = [*odd_codes, *(f"{number:06d}.SZ" for number in range(5000))]
+    wanted = [bar(code, TUESDAY, 1) for code in [*odd_codes, *pool[5::250]]]
+    unwanted = [bar("A", MONDAY, 1), bar("B", TUESDAY, 1), bar(None, TUESDAY, 1)]
+    data_dir, fetched = tables(tmp_path, [bar("A", MONDAY, 1)], wanted + unwanted, pool), []
+
+    def recorded(rows):
+        fetched.append(materialize(rows))
+        return fetched[-1]
 
-    with patch("factorloom.sources.database.materialize", explained):
-        history.market_database_extract(spark, awkward_dir)
-    pushed = capsys.readouterr().out.partition("PushedFilters")[2]
-    assert "*GreaterThanOrEqual(DT,2025-11-" in pushed and "*In(TRADE_CODE" in pushed
+    with (
+        embedded_market_database(read_table(spark, data_dir, "marketinfo")) as database,
+        patch("factorloom.sources.database.materialize", recorded),
+        patch("pyspark.sql.DataFrameWriter.jdbc", side_effect=PermissionError),
+        patch.object(MarketDatabase, "execute", side_effect=PermissionError),
+    ):
+        rows = history.market_database_extract(spark, data_dir, database)
+    assert closes(rows) == sorted(((row["trade_code"], TUESDAY, 1) for row in wanted), key=str)
+    assert closes(fetched[0].drop("_list_no").distinct()) == closes(rows)
 
 
-def test_a_large_pool_is_joined_inside_the_database(spark, awkward_dir):
+@pytest.mark.parametrize("route", [{"use_work_table": True}, {"max_listed_codes": 1}], ids=str)
+def test_a_work_table_and_short_lists_give_the_same_rows(spark, awkward_dir, route):
     with embedded_market_database(read_table(spark, awkward_dir, "marketinfo")) as database:
-        small_lists = replace(database, max_listed_codes=5)
-        rows = history.market_database_extract(spark, awkward_dir, small_lists)
+        rows = history.market_database_extract(spark, awkward_dir, replace(database, **route))
     assert_same_table(rows.toArrow(), run_sql(STATEMENTS["market_database_extract"], awkward_dir))
 
 
+def test_a_table_with_its_own_names_and_no_row_id(spark, tmp_path, folder):
+    most_traded = bar("A", TUESDAY, 2, volume=300, amount=cents(7), remark="final")
+    source = [most_traded, bar("A", TUESDAY, 9), bar("B", WEDNESDAY, 5), bar("B", WEDNESDAY, 5)]
+    data_dir = tables(tmp_path, [bar("A", MONDAY, 1)], source)
+    columns = {"dt": "TRADED_ON", "trade_code": "SYMBOL", "close_price": "PX", "volume": "VOL"}
+    view = "quotes (TRADED_ON, SYMBOL, PX, VOL, VENUE_FEE)"
+    query = "SELECT DT, TRADE_CODE, CLOSE_PRICE, VOLUME, AMOUNT FROM marketinfo"
+    store, pool = open_history(folder, data_dir), local_table(spark, "AB", "trade_code string")
+    with embedded_market_database(read_table(spark, data_dir, "marketinfo")) as database:
+        database.execute(spark, f"CREATE VIEW {view} AS {query}")
+        quotes = replace(database, table="quotes", columns=columns)
+        lacking = replace(quotes, columns={**columns, "amount": "AMT"})
+        with pytest.raises(ValueError, match="amt"):
+            history.incremental_refresh(spark, data_dir, folder.path, database=lacking)
+        added = refresh_reporting_disputes(store, partial(quotes.pool_rows_since, pool))
+        whole_market = history.market_history_catch_up(spark, data_dir, database=quotes)
+    evidence = tuples(added, "trade_code", "source_rows", "is_disputed")
+    assert evidence == [("A", 2, True), ("B", 2, False)]
+    assert tuples(store.read(), "close_price", "venue_fee") == [(1, None), (2, 7), (5, 1000)]
+    assert closes(whole_market) == [("A", TUESDAY, 2), ("B", WEDNESDAY, 5)]
+
+
 def test_a_database_error_fails_the_extract(spark, awkward_dir):
     absent = MarketDatabase("jdbc:derby:memory:absent")
     with pytest.raises((Py4JJavaError, PySparkException)):
