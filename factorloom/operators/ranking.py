@@ -62,17 +62,3 @@ def with_group_position(rows: DataFrame, keys: Sequence[str], order: Ordering) -
     within_group = F.col("position") - F.col("_first") + 1
     joined = placed.join(lookup_side(extents), list(keys))
     return joined.withColumn("position", within_group).drop("_first")
-
-
-def with_mean_rank(
-    rows: DataFrame, keys: Sequence[str], value: str, identity: str, name: str
-) -> DataFrame:
-    """Add the rank of a non-null ``value`` within groups of any size; ties share their mean rank.
-
-    ``identity`` tells the rows of a group apart, which spreads a huge tie over many tasks.
-    """
-    placed = with_group_position(rows, keys, [value, identity])
-    ties = placed.groupBy(*keys, value).agg(
-        ((F.min("position") + F.max("position")) / 2).alias(name)
-    )
-    return placed.join(lookup_side(ties), [*keys, value]).drop("position", "group_size")

@@ -1,7 +1,8 @@
 """Finding highly correlated series without comparing all pairs.
 
-Random hyperplanes give each centred series a short signature per band (Charikar 2002). Only series
-that share a signature meet, and their correlation is then computed exactly, so no reported pair
+Random hyperplanes give each centred series a signature per band and one longer sketch (Charikar
+2002). Series that share a signature meet, but only with their ids and sketches. The few pairs whose
+sketches nearly agree then fetch their values, once, and are checked exactly, so no reported pair
 is false. Signatures grow with the number of series, and bands with the signatures, so that buckets
 stay small and the chance of missing a pair stays fixed.
 """
@@ -11,20 +12,25 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from statistics import NormalDist
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from factorloom.functions.vectors import from_matrix, to_matrix
+from factorloom.functions.vectors import dot, from_matrix, to_matrix
 from factorloom.operators.bounded import lookup_side
 from factorloom.operators.reuse import materialize
 from factorloom.operators.skew import max_group_rows
 
+MISS_RATE = 0.005
+
 _MIN_BITS = 6
-_TARGET_BUCKET_ROWS = 256
+# For unrelated series. Stocks move together, which makes their buckets many times as full.
+_TARGET_BUCKET_ROWS = 4
 _MAX_TILE_ROWS = 2048
+_SKETCH_WORDS = 8
 _BUCKET = ["band", "signature"]
 
 
@@ -32,51 +38,47 @@ _BUCKET = ["band", "signature"]
 class Banding:
     bits: int
     bands: int
+    max_sketch_distance: int
 
     @classmethod
     def for_search(cls, series_count: int, threshold: float, miss_rate: float) -> Banding:
-        """Enough bands that a pair right at ``threshold`` is missed at most at ``miss_rate``."""
+        """A pair right at ``threshold`` is missed at ``miss_rate``, a fifth of it by the sketch."""
         bits = max(_MIN_BITS, math.ceil(math.log2(max(series_count, 1) / _TARGET_BUCKET_ROWS)))
-        same_signature = (1 - math.acos(threshold) / math.pi) ** bits
-        return cls(bits, math.ceil(math.log(miss_rate) / math.log1p(-same_signature)))
+        differing, sketch_bits = math.acos(threshold) / math.pi, 64 * _SKETCH_WORDS
+        bands = math.log(0.8 * miss_rate) / math.log1p(-((1 - differing) ** bits))
+        distance = NormalDist(differing, math.sqrt(differing * (1 - differing) / sketch_bits))
+        return cls(bits, math.ceil(bands), round(sketch_bits * distance.inv_cdf(1 - miss_rate / 5)))
 
 
 def correlated_pairs(
-    series: DataFrame, threshold: float, miss_rate: float = 0.005, seed: int = 0
+    series: DataFrame, threshold: float, miss_rate: float = MISS_RATE, seed: int = 0
 ) -> DataFrame:
     """Pairs ``id_a < id_b`` with a Pearson ``correlation`` of at least ``threshold``.
 
     ``series`` has a string ``id`` and equally long, non-constant ``values``.
     """
+    units, pairs = likely_pairs(series, threshold, miss_rate, seed)
+    for side in ("a", "b"):
+        pairs = pairs.join(units.toDF(f"id_{side}", f"unit_{side}"), f"id_{side}")
+    correlation = F.least(dot("unit_a", "unit_b"), F.lit(1.0)).alias("correlation")
+    return pairs.select("id_a", "id_b", correlation).where(F.col("correlation") >= threshold)
+
+
+def likely_pairs(
+    series: DataFrame, threshold: float, miss_rate: float = MISS_RATE, seed: int = 0
+) -> tuple[DataFrame, DataFrame]:
+    """Each ``id`` with its ``unit`` vector, and the distinct pairs worth an exact check."""
     if not 0 < threshold < 1:
         raise ValueError(f"threshold must lie between 0 and 1: {threshold}")
     series = materialize(series)
     banding = Banding.for_search(series.count(), threshold, miss_rate)
     signed = materialize(_with_signatures(series, banding, seed))
-    buckets = signed.select("id", "unit", F.posexplode("signatures").alias(*_BUCKET))
-
-    def compare(tile: pa.Table) -> pa.Table:
-        units, parts = to_matrix(tile["unit"]), tile["part"].to_numpy()
-        left, right = (np.flatnonzero(parts == tile[side][0].as_py()) for side in ("low", "high"))
-        correlations = units[left] @ units[right].T
-        rows, columns = np.nonzero(correlations >= threshold)
-        one, other = left[rows], right[columns]
-        once = (one < other) | (parts[one] != parts[other])
-        return pa.table(
-            {
-                "one": tile["id"].take(one[once]),
-                "other": tile["id"].take(other[once]),
-                "correlation": np.minimum(correlations[rows, columns][once], 1),
-            }
-        )
-
-    return (
-        _in_tiles(buckets)
-        .groupBy(*_BUCKET, "low", "high")
-        .applyInArrow(compare, "one string, other string, correlation double")
-        .groupBy(F.least("one", "other").alias("id_a"), F.greatest("one", "other").alias("id_b"))
-        .agg(F.max("correlation").alias("correlation"))
-    )
+    meetings = _in_tiles(signed.select("id", "sketch", F.posexplode("signatures").alias(*_BUCKET)))
+    differences = (f"bit_count(a.sketch[{n}] ^ b.sketch[{n}])" for n in range(_SKETCH_WORDS))
+    distance = F.expr(" + ".join(differences))
+    ends = F.least("a.id", "b.id").alias("id_a"), F.greatest("a.id", "b.id").alias("id_b")
+    close = meetings.where(distance <= banding.max_sketch_distance)
+    return signed.select("id", "unit"), close.select(*ends).distinct()
 
 
 def _with_signatures(series: DataFrame, banding: Banding, seed: int) -> DataFrame:
@@ -84,33 +86,34 @@ def _with_signatures(series: DataFrame, banding: Banding, seed: int) -> DataFram
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            values = to_matrix(batch["values"])
+            values, chance = to_matrix(batch["values"]), np.random.default_rng(seed)
             units = values - values.mean(axis=1, keepdims=True)
             units /= np.linalg.norm(units, axis=1, keepdims=True)
-            shape = (banding.bands, units.shape[1], banding.bits)
-            planes = np.random.default_rng(seed).standard_normal(shape)
-            signatures = [(units @ band > 0) @ (1 << np.arange(banding.bits)) for band in planes]
-            columns = [batch["id"], from_matrix(units), from_matrix(np.column_stack(signatures))]
-            yield pa.record_batch(columns, names=["id", "unit", "signatures"])
+            signatures = _sign_words(units, banding.bands, banding.bits, chance)
+            sketch = _sign_words(units, _SKETCH_WORDS, 64, chance)
+            columns = [batch["id"], *map(from_matrix, (units, signatures, sketch))]
+            yield pa.record_batch(columns, names=["id", "unit", "signatures", "sketch"])
+
+    schema = "id string, unit array<double>, signatures array<bigint>, sketch array<bigint>"
+    return series.mapInArrow(sign, schema)
+
 
-    return series.mapInArrow(sign, "id string, unit array<double>, signatures array<bigint>")
+def _sign_words(
+    units: np.ndarray, words: int, bits: int, chance: np.random.Generator
+) -> np.ndarray:
+    planes = chance.standard_normal((words, units.shape[1], bits))
+    return np.column_stack([(units @ word > 0) @ (1 << np.arange(bits)) for word in planes])
 
 
 def _in_tiles(buckets: DataFrame) -> DataFrame:
-    """Cut crowded buckets into parts and pair those: tasks stay small and no pair is lost."""
+    """Pairs ``a``, ``b`` of a bucket. Crowded buckets are cut into parts, which meet in pairs."""
     part_rows = min(_MAX_TILE_ROWS, max_group_rows(buckets.sparkSession))
-    sizes = buckets.groupBy(*_BUCKET).count().where(F.col("count") > 1)
-    part_count = F.ceil(F.col("count") / part_rows)
-    return (
-        buckets.join(lookup_side(sizes), _BUCKET)
-        .withColumn("part", F.pmod(F.xxhash64("id"), part_count))
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), part_count - 1)))
-        .select(
-            *_BUCKET,
-            F.least("part", "partner").alias("low"),
-            F.greatest("part", "partner").alias("high"),
-            "part",
-            "id",
-            "unit",
-        )
-    )
+    crowded = buckets.groupBy(*_BUCKET).count().where(F.col("count") > part_rows)
+    parts = F.coalesce(F.ceil(F.col("count") / part_rows), F.lit(1))
+    part = F.pmod(F.xxhash64("id"), parts)
+    parted = buckets.join(lookup_side(crowded), _BUCKET, "left")
+    later, earlier = F.explode(F.sequence(part, parts - 1)), F.explode(F.sequence(F.lit(0), part))
+    lower = parted.select("*", part.alias("low"), later.alias("high")).alias("a")
+    upper = parted.select("*", part.alias("high"), earlier.alias("low")).alias("b")
+    once = (F.col("low") < F.col("high")) | (F.col("a.id") < F.col("b.id"))
+    return lower.join(upper.hint("merge"), [*_BUCKET, "low", "high"]).where(once)

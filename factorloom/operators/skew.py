@@ -31,13 +31,13 @@ def by_group_size(
     """Apply the cheap ``in_one_task`` to ordinary groups and ``across_tasks`` to oversized ones.
 
     Keys must not be null. If ``rows`` are costly, sizes can be taken from ``counted``, a cheaper
-    table whose groups are at least as large.
+    table whose groups are at least as large; the rows are then computed only once.
     """
     keys = list(keys)
     sizes = (counted or rows).groupBy(*keys).count()
     oversized = materialize(sizes.where(F.col("count") > max_group_rows(rows.sparkSession)))
     if oversized.isEmpty():
         return in_one_task(rows)
-    oversized = lookup_side(oversized)
+    oversized, rows = lookup_side(oversized), materialize(rows) if counted else rows
     ordinary = in_one_task(rows.join(oversized, keys, "left_anti"))
     return ordinary.unionByName(across_tasks(rows.join(oversized, keys, "left_semi")))

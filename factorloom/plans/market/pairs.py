@@ -39,13 +39,14 @@ def correlated_stock_pairs(
     year: int = 2025,
     threshold: float = 0.8,
     min_bars: int = 120,
+    miss_rate: float = 0.025,
 ) -> DataFrame:
     """Pairs of stocks whose daily returns in ``year`` correlate by at least ``threshold``.
 
-    Correlations are exact. A pair at the threshold is found with a probability of 99.5%, and
-    closer pairs almost surely.
+    Correlations are exact. A pair at the threshold is missed at ``miss_rate``, and closer
+    pairs far more rarely.
     """
     market = Market.read(spark, data_dir)
     days = Calendar(day for day in market.calendar.days if day.year == year)
-    pairs = correlated_pairs(return_series(market.closes, days, min_bars), threshold)
+    pairs = correlated_pairs(return_series(market.closes, days, min_bars), threshold, miss_rate)
     return pairs.toDF("code_a", "code_b", "correlation")

@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 from factorloom.functions.numeric import NEGLIGIBLE_SPREAD
 from factorloom.operators.bounded import local_table
 from factorloom.operators.reuse import persisted
-from factorloom.plans.factors.catalogue import FACTOR_NAMES
+from factorloom.plans.factors.catalogue import FACTOR_NAMES, factors_named
 from factorloom.plans.factors.panel import eligible_panel
 from factorloom.plans.factors.scaling import ScaledPanel
 from factorloom.plans.market.bars import Market
 from factorloom.plans.models.dataset import Periods, training_moments
+from factorloom.sources.files import Folder
 from factorloom.sources.workspace import output_folder
 
 MAX_SIMILARITY = 0.8
@@ -45,6 +46,13 @@ def nan_to_null(value: float) -> float | None:
     return None if np.isnan(value) else float(value)
 
 
+def read_factor_list(spark: SparkSession, path: str) -> list[str]:
+    """The names in a file such as ``factor_pruning`` writes. Unknown ones or none are an error."""
+    folder, _, name = path.rpartition("/")
+    names = Folder(spark, folder or ".").read_text(name).split()
+    return [factor.name for factor in factors_named(names)]
+
+
 def factor_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The correlation of every pair of scaled factors over all days."""
     market = Market.read(spark, data_dir)

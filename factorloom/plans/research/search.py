@@ -12,7 +12,15 @@ from pyspark.sql import DataFrame, SparkSession
 from factorloom.operators.bounded import local_table
 from factorloom.operators.moments import Moments
 from factorloom.operators.rolling import Frame
-from factorloom.plans.factors.catalogue import FACTOR_NAMES, FACTORS, Factor, Formula
+from factorloom.plans.factors.catalogue import (
+    FACTOR_NAMES,
+    FACTORS,
+    INPUTS,
+    TERMS,
+    WINDOW_LENGTHS,
+    Factor,
+    Formula,
+)
 from factorloom.plans.market.bars import Market
 from factorloom.plans.models.dataset import Periods, model_panel, split_moments
 from factorloom.plans.research.redundancy import first_blockers, nan_to_null, similarities
@@ -27,7 +35,6 @@ SEARCH_TERMS = (
     "volume_change",
     "volume",
 )
-SEARCH_LENGTHS = (10, 20)
 
 _SCHEMA = (
     "formula string, train_ic double, valid_ic double, test_ic double, nearest_factor string, "
@@ -36,9 +43,12 @@ _SCHEMA = (
 
 
 def candidate_factors(
-    terms: Sequence[str] = SEARCH_TERMS, lengths: Sequence[int] = SEARCH_LENGTHS
+    terms: Sequence[str] = SEARCH_TERMS, lengths: Sequence[int] = WINDOW_LENGTHS
 ) -> list[Factor]:
     """Four window summaries of every term and the correlation of every two, per window length."""
+    are_known = {*terms} <= {*INPUTS, *TERMS} and {*lengths} <= {*WINDOW_LENGTHS}
+    if not (terms and lengths and are_known):
+        raise ValueError(f"choose terms from {[*INPUTS, *TERMS]} and lengths from {WINDOW_LENGTHS}")
     formulas: dict[str, Formula] = {}
     for x in terms:
         formulas[f"sd({x})"] = partial(Frame.sd, x=x)
@@ -50,7 +60,7 @@ def candidate_factors(
     return [
         Factor(f"{name} over {length}", "candidate", formula, length)
         for name, formula in formulas.items()
-        for length in lengths
+        for length in sorted(set(lengths))
     ]
 
 
@@ -100,9 +110,11 @@ def factor_search(
     min_ic: float = 0.01,
     max_similarity: float = 0.7,
     periods: Periods = Periods(),
+    terms: Sequence[str] = SEARCH_TERMS,
+    lengths: Sequence[int] = WINDOW_LENGTHS,
 ) -> DataFrame:
-    """Try 120 further formulas for ones that predict returns and differ from the catalogue."""
-    candidates = candidate_factors()
+    """Try formulas of the terms for ones that predict returns and differ from the catalogue."""
+    candidates = candidate_factors(terms, lengths)
     with model_panel(Market.read(spark, data_dir), [*FACTORS, *candidates]) as panel:
         splits = split_moments(panel, periods, "train", "valid", "test")
     names = [candidate.name for candidate in candidates]

@@ -15,7 +15,7 @@ ROUTED_BY_GROUP_SIZE = [
     "factor_quantile_returns",
 ]
 # Reports on the factor list have their rows whatever the data.
-ROWS_WITHOUT_DATA = {"factor_correlations": 7140, "factor_pruning": 120, "factor_search": 120}
+ROWS_WITHOUT_DATA = {"factor_correlations": 7140, "factor_pruning": 120, "factor_search": 240}
 
 
 def check(spark, name: str, data_dir: str) -> int:

@@ -11,13 +11,14 @@ from pyspark.sql import functions as F
 from factorloom.functions.calendar import Calendar
 from factorloom.functions.vectors import to_matrix
 from factorloom.operators.bounded import collect_at_most, local_table, lookup_side
+from factorloom.operators.day_ranks import DayRanker, Entries
 from factorloom.operators.dedup import keep_last
 from factorloom.operators.moments import moments_by_group
 from factorloom.operators.order_statistics import medians, values_at_places
-from factorloom.operators.ranking import top_k, with_mean_rank, with_row_position
+from factorloom.operators.ranking import top_k, with_row_position
 from factorloom.operators.regression import fit_per_key, with_residual
 from factorloom.operators.rolling import Frame, Rolling, on_batches, with_lags
-from factorloom.operators.similarity import Banding, correlated_pairs
+from factorloom.operators.similarity import Banding, correlated_pairs, likely_pairs
 from factorloom.operators.skew import MAX_GROUP_ROWS_SETTING, by_group_size
 from tests.compare import assert_close, indexed, tuples
 
@@ -120,10 +121,24 @@ def test_row_positions_run_through_all_partitions(spark):
     assert [tuple(row) for row in placed] == [(999 - at, at + 1) for at in range(1000)]
 
 
-def test_mean_ranks_with_a_tie_that_spans_tasks(spark):
-    rows = spark.range(300).selectExpr("id", "int(id < 20) AS key", "greatest(id % 9, 6) AS value")
-    ranked = indexed(with_mean_rank(rows, ["key"], "value", "id", "place"), "id")
-    assert_close(ranked.place, ranked.groupby("key").value.rank())
+def test_mean_ranks_with_a_tie_that_spans_tasks(spark, settings):
+    def entries_of(day):
+        values = day["value"].to_numpy()[np.newaxis]
+        return Entries.of(values, day["id"].to_numpy(), ~np.isnan(values))
+
+    def finish(ranks, sizes):
+        place = ranks.keys + (sizes[0] + 1) / 2
+        return {"id": ranks.others, "place": place, "task_rows": np.full(len(place), len(place))}
+
+    settings(MAX_GROUP_ROWS_SETTING, 300)
+    day = "date_add(DATE '2025-01-06', int(id < 20)) AS dt"
+    value = "double(nullif(greatest(id % 90, 60), 70)) AS value"
+    rows = spark.range(3000).selectExpr("double(id) AS id", day, value)
+    ranker = DayRanker(rows, "id", 1, entries_of)
+    places = ranker.by_keys(finish, "id double, place double, task_rows bigint")
+    ranked = indexed(places.join(rows.drop("dt"), "id"), "id")
+    assert len(ranked) == 2967 and ranked.task_rows.max() < 600
+    assert_close(ranked.place, ranked.groupby("dt").value.rank())
 
 
 def test_order_statistics_of_heavy_tails_and_ties(spark):
@@ -197,3 +212,15 @@ def test_bands_grow_much_slower_than_the_number_of_series():
     small, large = (Banding.for_search(count, 0.8, 0.005) for count in (10**4, 10**7))
     assert small.bits < large.bits
     assert small.bands < large.bands < 15 * small.bands
+
+
+def test_few_pairs_of_a_market_get_an_exact_check(spark):
+    rng = np.random.default_rng(4)
+    series = rng.normal(size=(600, 240)) + 0.7 * rng.normal(size=240)
+    series[300:] = series[:300] + 0.75 * rng.normal(size=(300, 240))
+    rows = ((f"{at:03d}", values) for at, values in enumerate(series))
+    _, pairs = likely_pairs(local_table(spark, rows, "id string, values array<double>"), 0.8)
+    checked = {(int(a), int(b)) for a, b in pairs.collect()}
+    true_pairs = set(zip(*np.nonzero(np.triu(np.corrcoef(series) >= 0.8, 1))))
+    assert len(checked) < 0.005 * 600 * 599 / 2
+    assert len(checked & true_pairs) >= 0.975 * len(true_pairs) > 250

@@ -7,7 +7,6 @@ from datetime import date
 import numpy as np
 import pytest
 
-from factorloom.operators.skew import MAX_GROUP_ROWS_SETTING
 from factorloom.plans import market as market_jobs
 from factorloom.plans import research
 from factorloom.plans.research.cross_section import STYLES
@@ -85,9 +84,7 @@ def assert_within_rank_error(estimate: float, values: np.ndarray, quantile: floa
     assert low - 1e-9 <= estimate <= high + 1e-9
 
 
-@pytest.mark.parametrize("max_group_rows", [1000, 34])
-def test_factor_quantiles_of_every_day(spark, settings, awkward_dir, max_group_rows):
-    settings(MAX_GROUP_ROWS_SETTING, max_group_rows)
+def test_factor_quantiles_of_every_day(spark, awkward_dir):
     panel = run_sql(STATEMENTS["factor_panel"], awkward_dir).to_pandas().groupby("dt")
     report = indexed(research.approx_factor_quantiles(spark, awkward_dir), "dt", "factor")
     counts = panel[ALL_FACTORS].count().stack()
@@ -119,6 +116,7 @@ def test_search_finds_a_planted_effect_that_the_catalogue_cannot_see(spark, tmp_
             rows.append(bar(f"6000{number:02d}.SH", day, close, high_price=high, volume=volume))
     data_dir = write_tables(tmp_path, marketinfo=numbered(rows), trade_calendar=calendar(days))
     report = indexed(research.factor_search(spark, data_dir), "formula")
+    assert {int(formula.rpartition(" ")[2]) for formula in report.index} == {5, 10, 20, 60}
     new = report[report.verdict == "new"]
     best = new.train_ic.abs().idxmax()
     assert best.startswith(("corr(upper_shadow, volume", "corr(log_range, volume"))
