@@ -2,6 +2,7 @@
 
 from factorloom.plans.factors.outliers import factor_select_standardize
 from factorloom.plans.factors.smoothing import smoothed_trend_factors
+from factorloom.plans.factors.store import factor_store_update
 from factorloom.plans.factors.themes import (
     candle_factors,
     drawdown_factors,
@@ -19,6 +20,7 @@ __all__ = [
     "drawdown_factors",
     "factor_panel",
     "factor_select_standardize",
+    "factor_store_update",
     "momentum_factors",
     "price_volume_factors",
     "return_shape_factors",

@@ -16,14 +16,14 @@ from factorloom.operators.rolling import Frame
 
 WINDOW_LENGTHS = (5, 10, 20, 60)
 
-# Prices are whole cents, so that their sums are exact and equal ratios come out equal.
+# Prices and amounts are whole cents, so that their sums are exact and equal ratios come out equal.
 INPUTS = {
     "open": "double(open_price * 100)",
     "high": "double(high_price * 100)",
     "low": "double(low_price * 100)",
     "close": "double(close_price * 100)",
     "volume": "double(volume)",
-    "amount": "double(amount)",
+    "amount": "double(amount * 100)",
 }
 
 # Window functions over the stock's bars.
@@ -47,7 +47,7 @@ TERMS = {
     "squared_range": "log_range * log_range",
     "volume_change": "ln(try_divide(volume, volume_1_ago))",
     "signed_volume": "sign(ret) * volume",
-    "price_impact": "try_divide(abs_ret, amount)",
+    "price_impact": "try_divide(abs_ret, amount / 100)",
     "overnight": "open / close_1_ago - 1",
     "intraday": "try_divide(close, open) - 1",
     "upper_shadow": "(high - if(close > open, close, open)) / close",
@@ -78,7 +78,7 @@ MEASURES: dict[str, dict[str, Formula]] = {
     "volume": {
         "relative volume": lambda w: f"try_divide(volume, {w.mean('volume')})",
         "volume variability": lambda w: f"try_divide({w.sd('volume')}, {w.mean('volume')})",
-        "log traded value": lambda w: f"ln({w.mean('amount')})",
+        "log traded value": lambda w: f"ln({w.mean('amount')} / 100)",
     },
     "price_volume": {
         "price and volume correlation": lambda w: w.corr("close", "volume"),
@@ -88,7 +88,7 @@ MEASURES: dict[str, dict[str, Formula]] = {
             f"try_divide({w.sum('signed_volume')}, {w.sum('volume')})"
         ),
         "gap to the volume-weighted price": lambda w: (
-            f"try_divide(close / 100, try_divide({w.sum('amount')}, {w.sum('volume')})) - 1"
+            f"try_divide(close, try_divide({w.sum('amount')}, {w.sum('volume')})) - 1"
         ),
     },
     "candle": {
@@ -150,8 +150,10 @@ HEADLINE_FACTORS = ("alpha_003", "alpha_023", "alpha_103")
 
 
 def factors_named(names: Iterable[str]) -> list[Factor]:
-    """The factors with these names, each once. An unknown name is an error."""
+    """The factors with these names, each once. An unknown name is an error, and so is none."""
     by_name, names = dict(zip(FACTOR_NAMES, FACTORS)), list(dict.fromkeys(names))
+    if not names:
+        raise ValueError("the list of factors is empty")
     if unknown := [name for name in names if name not in by_name]:
         raise ValueError(f"unknown factors: {', '.join(unknown)}")
     return [by_name[name] for name in names]

@@ -43,9 +43,12 @@ class ScaledPanel:
     scale: Callable[[pa.Array, pa.Array], np.ndarray]
 
     @classmethod
-    def fit(cls, panel: DataFrame) -> ScaledPanel:
-        """Measure the days. What is broadcast grows with the calendar, not with the market."""
-        statistics = panel.sparkSession.sparkContext.broadcast(_day_statistics(panel))
+    def fit(cls, panel: DataFrame, measured: Column | bool = True) -> ScaledPanel:
+        """Measure the days, over all rows or only the ``measured`` ones.
+
+        What is broadcast grows with the calendar, not with the market.
+        """
+        statistics = panel.sparkSession.sparkContext.broadcast(_day_statistics(panel, measured))
 
         def scale(dates: pa.Array, factors: pa.Array) -> np.ndarray:
             days, means, deviations = statistics.value
@@ -88,12 +91,13 @@ class ScaledPanel:
         return moments_by_group(rows, vectors, len(self.names) + len(extras), group_count)
 
 
-def _day_statistics(panel: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _day_statistics(panel: DataFrame, measured: Column | bool) -> tuple[np.ndarray, ...]:
     """The sorted days, and per day and factor the mean and the deviation, NaN if it is useless."""
     width = len(factor_names(panel))
     deviation = F.stddev_samp("value")
     cells = (
-        factor_values(panel, "dt")
+        factor_values(panel, "dt", F.lit(measured).alias("measured"))
+        .withColumn("value", F.when(F.col("measured"), F.col("value")))
         .groupBy("dt", "slot")
         .agg(F.avg("value"), F.when(deviation >= NEGLIGIBLE_SPREAD, deviation))
     )

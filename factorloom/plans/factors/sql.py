@@ -35,12 +35,12 @@ _FORMULAS = (
     f"sqrt({_over('avg', 'log_range ** 2')} / (4 * ln(2)))",
     f"v / nullif({_over('avg', 'v')}, 0)",
     f"{_sd('v')} / nullif({_over('avg', 'v')}, 0)",
-    f"ln(nullif(greatest({_over('avg', 'a')}, 0), 0))",
+    f"ln(nullif(greatest({_over('sum', 'amount')}::DOUBLE / {{w}}, 0), 0))",
     _corr("c", "v"),
     _corr("r", "volume_change"),
     f"1000000 * {_over('avg', 'abs(r) / nullif(a, 0)')}",
     f"{_over('sum', 'sign(r) * v')} / nullif({_over('sum', 'v')}, 0)",
-    f"c / nullif({_over('sum', 'a')} / nullif({_over('sum', 'v')}, 0), 0) - 1",
+    f"c / nullif({_over('sum', 'amount')}::DOUBLE / nullif({_over('sum', 'v')}, 0), 0) - 1",
     _over("avg", "o / previous_c - 1"),
     _over("avg", "c / nullif(o, 0) - 1"),
     _over("avg", "(h - greatest(o, c) + 0 * o) / c"),
@@ -79,7 +79,7 @@ _TERMS_CTES = f"""{MARKET_CTES},
 inputs AS (
     SELECT dt, trade_code, eligible, bar_no, c, r, prev_close::DOUBLE AS previous_c,
            open_price::DOUBLE AS o, high_price::DOUBLE AS h, low_price::DOUBLE AS l,
-           volume::DOUBLE AS v, amount::DOUBLE AS a, (close_price * 100)::BIGINT AS cents
+           volume::DOUBLE AS v, amount, amount::DOUBLE AS a, (close_price * 100)::BIGINT AS cents
     FROM bars
 ),
 terms AS (
