@@ -32,8 +32,12 @@ _SPECIAL_OPTIONS = {
     "output_dir": {"help": "folder to publish to; reuse it to resume (default: a new one)"},
     "history_csv": {"metavar": "FILE", "help": "an existing history to take over on first use"},
     "periods": {"type": periods, "metavar": "TRAIN_END,VALID_END", "help": "two ISO dates"},
-    "database": {"type": database, "metavar": "FILE", "help": "JSON with url, table, properties"},
+    "database": {"type": database, "metavar": "FILE", "help": "JSON with url, table and more"},
     "run_times": {"type": datetime.fromisoformat, "nargs": "+", "help": "ISO times, in order"},
+    "first_load_time": {"type": datetime.fromisoformat, "help": "an ISO time"},
+    "factors": {"nargs": "+", "help": "factor names, or @FILE with one per line (default: all)"},
+    "factor_file": {"metavar": "FILE", "help": "factor names (default: those that pruning keeps)"},
+    "allow_untrained": {"action": "store_true", "default": False, "help": "publish it anyway"},
 }
 
 
@@ -55,11 +59,13 @@ def _add_job(commands, name: str, job: Callable) -> None:
     command.add_argument("--save-to", help="write the result to this new Parquet folder")
     for parameter in list(inspect.signature(job).parameters.values())[2:]:
         flag = f"--{parameter.name.replace('_', '-')}"
-        command.add_argument(flag, default=parameter.default, **_option_settings(parameter))
+        command.add_argument(flag, **{"default": parameter.default, **_option_settings(parameter)})
 
 
 def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="factorloom", description="Run one job on Spark.")
+    parser = argparse.ArgumentParser(
+        prog="factorloom", description="Run one job on Spark.", fromfile_prefix_chars="@"
+    )
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")
     for name, job in JOBS.items():
         _add_job(commands, name, job)

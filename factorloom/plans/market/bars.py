@@ -65,6 +65,8 @@ class Market:
     st_periods: DataFrame
     trade_calendar: DataFrame
     reuse_closes: bool = False
+    # The market that this one is a part of, which knows the calendar and the newest day.
+    whole: Market | None = None
 
     @classmethod
     def read(cls, spark: SparkSession, data_dir: str, reuse_closes: bool = False) -> Market:
@@ -86,6 +88,8 @@ class Market:
 
     @cached_property
     def calendar(self) -> Calendar:
+        if self.whole:
+            return self.whole.calendar
         return Calendar(row.dt for row in collect_at_most(self.trade_calendar, MAX_DAYS, "days"))
 
     @cached_property
@@ -95,6 +99,8 @@ class Market:
         That is the newest delivered date unless all of its bars were withdrawn, so normally only
         that one day has to be compacted.
         """
+        if self.whole:
+            return self.whole.newest_day
         delivered = last_date(self.deliveries.where(has_bar_key() & has_usable_close()))
         on_that_day = self.closes.where(F.col("dt") == date_literal(delivered))
         return last_date(on_that_day) or last_date(self.closes)
@@ -111,6 +117,12 @@ class Market:
         old = self.closes.where(~is_recent).join(lookup_side(short), "trade_code", "left_semi")
         return recent.unionByName(old)
 
+    def narrowed_to(self, rows: DataFrame) -> Market:
+        """Only the stocks that occur in ``rows``, with their closes computed once."""
+        codes = lookup_side(rows.select("trade_code").distinct())
+        deliveries = self.deliveries.join(codes, "trade_code", "left_semi")
+        return replace(self, deliveries=deliveries, reuse_closes=True, whole=self)
+
     def until(self, day: date) -> Market:
         """The market without any bar after ``day``."""
         return replace(self, deliveries=self.deliveries.where(F.col("dt") <= date_literal(day)))

@@ -1,6 +1,12 @@
-"""The two end-to-end runs: the daily signal and the backtest."""
+"""The end-to-end runs: the daily signal and the backtest."""
 
-from factorloom.plans.strategy.backtest import factor_model_run
-from factorloom.plans.strategy.daily import daily_run
+from factorloom.plans.strategy.backtest import factor_list_backtest, factor_model_run
+from factorloom.plans.strategy.daily import daily_run, daily_trade_ledger, market_signal_runs
 
-__all__ = ["daily_run", "factor_model_run"]
+__all__ = [
+    "daily_run",
+    "daily_trade_ledger",
+    "factor_list_backtest",
+    "factor_model_run",
+    "market_signal_runs",
+]

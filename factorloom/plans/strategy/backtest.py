@@ -2,20 +2,26 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from factorloom.operators.reuse import materialize
+from factorloom.plans.factors.catalogue import FACTOR_NAMES
+from factorloom.plans.factors.scaling import ScaledPanel
 from factorloom.plans.market.bars import Market
-from factorloom.plans.models.dataset import Periods
+from factorloom.plans.models.dataset import Periods, split_moments
+from factorloom.plans.models.linear import DEFAULT_PENALTY, LinearModel, try_penalties
 from factorloom.plans.portfolio.attribution import valued_holdings
 from factorloom.plans.portfolio.performance import net_values
 from factorloom.plans.portfolio.positions import newest_portfolios
 from factorloom.plans.portfolio.trading import target_weight_trades
+from factorloom.plans.research.redundancy import FACTOR_LIST_FILE, factor_pruning, read_factor_list
 from factorloom.plans.selection import rules
-from factorloom.plans.strategy.scoring import model_scores
+from factorloom.plans.strategy.scoring import model_scores, tuned_model
 from factorloom.sources.files import Folder
 from factorloom.sources.signal_files import write_signal_file
 from factorloom.sources.versions import Versions
@@ -40,24 +46,84 @@ def write_reports(
         write_signal_file(signal, folder.child(f"top_{size}"))
 
 
+def backtest(
+    market: Market,
+    learn: Callable[[ScaledPanel], LinearModel],
+    factors: Sequence[str],
+    sizes: Sequence[int],
+    periods: Periods,
+    folder: Folder,
+    needs_tuning: bool = False,
+) -> tuple[LinearModel, DataFrame]:
+    """Learn and save a model, and hold the saved model's picks through the year that follows.
+
+    The model and all reports are published together. Returns every holding with its return. With
+    ``needs_tuning``, a model that could not be tuned holds nothing.
+    """
+    rebalances = rules.rebalances_in(market, periods.valid_end.year + 1)
+    with Versions(folder).publishing() as draft:
+
+        def saved_model(panel: ScaledPanel) -> LinearModel:
+            learn(panel).save(draft)
+            return LinearModel.load(draft)
+
+        model, scored = model_scores(market, rebalances, periods.valid_end, saved_model, factors)
+        scored = scored.where(F.lit(model.is_tuned or not needs_tuning))
+        holdings = rules.equal_weight_holdings(scored, market.st_periods, sizes)
+        holdings = materialize(holdings.drop("pick_rank"))
+        held = market.narrowed_to(holdings)
+        write_reports(holdings, held, sizes, draft)
+    return model, rules.with_holding_return(holdings, held)
+
+
 def factor_model_run(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
     top_n: Sequence[int] = rules.PROFILE_SIZES,
     periods: Periods = Periods(),
+    factors: Sequence[str] = FACTOR_NAMES,
 ) -> DataFrame:
     """Train and tune the model, then hold its weekly picks through the year that follows.
 
-    There is one portfolio for each size in ``top_n``. The model and all reports are published
-    together; the result is every holding with its return.
+    There is one portfolio for each size in ``top_n``; the result is every holding with its return.
     """
-    market = Market.read(spark, data_dir, reuse_closes=True)
-    rebalances = rules.rebalances_in(market, periods.valid_end.year + 1)
-    model, scored = model_scores(market, rebalances, periods)
-    holdings = rules.equal_weight_holdings(scored, market.st_periods, top_n).drop("pick_rank")
-    holdings = materialize(holdings)
-    with Versions(output_folder(spark, "model_run", output_dir)).publishing() as draft:
-        model.save(draft)
-        write_reports(holdings, market, top_n, draft)
-    return rules.with_holding_return(holdings, market)
+    market, folder = Market.read(spark, data_dir), output_folder(spark, "model_run", output_dir)
+    learn = partial(tuned_model, periods=periods)
+    _, holdings = backtest(market, learn, factors, top_n, periods, folder)
+    return holdings
+
+
+def factor_list_backtest(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    top_n: Sequence[int] = rules.PROFILE_SIZES,
+    periods: Periods = Periods(),
+    factor_file: str | None = None,
+) -> DataFrame:
+    """Backtest a model of the listed factors alone; by default, of those that pruning keeps.
+
+    The model is the best one of the training period as it is, so that the reported validation
+    error is that of the very model that trades. Without rows to tune on, nothing is held.
+    """
+    folder = output_folder(spark, "factor_list_backtest", output_dir)
+    if factor_file is None:
+        factor_pruning(spark, data_dir, folder.path, periods=periods)
+    factors = read_factor_list(spark, factor_file or f"{folder.path}/{FACTOR_LIST_FILE}")
+
+    def learn(panel: ScaledPanel) -> LinearModel:
+        train, valid = split_moments(panel, periods, "train", "valid")
+        if trials := try_penalties(train, valid, periods.train_end, factors=panel.names):
+            return replace(trials[0].model, valid_rmse=trials[0].valid_rmse)
+        return LinearModel.fit(train, DEFAULT_PENALTY, periods.train_end, panel.names)
+
+    market = Market.read(spark, data_dir)
+    model, holdings = backtest(market, learn, factors, top_n, periods, folder, needs_tuning=True)
+    return holdings.withColumns(
+        {
+            "factor_count": F.lit(len(model.coefficients)),
+            "penalty": F.lit(model.penalty).cast("decimal(6,3)"),
+            "valid_rmse": F.lit(model.valid_rmse).cast("double"),
+        }
+    )

@@ -2,6 +2,7 @@
 
 import json
 import random
+from dataclasses import replace
 from datetime import date
 
 import pytest
@@ -14,6 +15,7 @@ from factorloom.plans.models.dataset import model_panel
 from factorloom.plans.models.linear import LinearModel
 from factorloom.plans.models.ridge import score_table
 from factorloom.plans.models.sql import SCALED_EXAMPLES_SQL
+from factorloom.plans.models.trees import MAX_TREES
 from factorloom.sources.tables import BAR_KEY
 from factorloom.sources.versions import Versions
 from tests.brute_force import ALL_FACTORS, predict, ridge, rmse, split
@@ -96,8 +98,10 @@ def test_importance_refits_without_each_measure(spark, awkward_dir, examples, di
 def test_walk_forward_uses_only_ended_labels_and_resumes(spark, awkward_dir, folder):
     rows = run_sql(SCALED_EXAMPLES_SQL, awkward_dir).to_pandas().set_index(["dt", "trade_code"])
     labelled = rows.dropna(subset="label")
-    finished = LinearModel(42.0, {}, 0.1, 1, date(2024, 12, 31))
+    finished = LinearModel(42.0, dict.fromkeys(ALL_FACTORS, 0.0), 0.1, 1, date(2024, 12, 31))
     finished.save(folder, "model-2025-01.json")
+    replace(finished, penalty=100.0).save(folder, "model-2025-02.json")
+    replace(finished, coefficients={}).save(folder, "model-2025-03.json")
     scores = indexed(models.walk_forward_scores(spark, awkward_dir, folder.path), *BAR_KEY)
     assert len(scores) == len(split(rows, "test"))
     (_, january), *later_months = scores.groupby("model_month")
@@ -117,9 +121,13 @@ def test_boosted_trees_score_every_row_and_save_the_best_size(spark, awkward_dir
     assert ((train.pred - train.label) ** 2).mean() < train.label.var(ddof=0)
 
     saved = Versions(folder).latest().folder
-    errors = json.loads(saved.read_text("validation_rmse.json"))
+    trials = json.loads(saved.read_text("validation_rmse.json"))
     model = GBTRegressionModel.load(saved.child("model").path)
-    assert model.getNumTrees == int(min(errors, key=errors.get))
+    best = min(trials, key=lambda trial: trial["rmse"])
+    assert (model.getMaxDepth(), model.getNumTrees) == (best["depth"], best["trees"])
+    assert len(trials) > 1 and all(trial["trees"] < MAX_TREES for trial in trials)
+    valid = split(scores, "valid")
+    assert ((valid.pred - valid.label) ** 2).mean() ** 0.5 == pytest.approx(best["rmse"])
 
 
 def test_boosted_trees_find_a_planted_non_linear_effect_on_held_out_days(spark, tmp_path):
