@@ -10,7 +10,7 @@ from operator import or_
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Code patterns of the boards, and how far a price may rise on them in one day.
+# Code patterns of the boards, and how far a price may move on them in one day.
 MAIN_BOARD_CODES = ("60%.SH", "00%.SZ")
 GROWTH_BOARD_CODES = ("30%.SZ", "68%.SH")
 STANDARD_LIMIT = Decimal("0.1")
@@ -22,10 +22,18 @@ def on_main_board(code: str = "trade_code") -> Column:
 
 
 def upper_limit_price(previous_close: str, code: str = "trade_code") -> Column:
-    """The day's highest allowed price. Decimal throughout, as doubles misround half cents."""
-    limit = F.when(_like_any(code, GROWTH_BOARD_CODES), F.lit(1 + GROWTH_BOARD_LIMIT)).otherwise(
-        F.lit(1 + STANDARD_LIMIT)
-    )
+    """The day's highest allowed price."""
+    return _limit_price(previous_close, code, direction=1)
+
+
+def lower_limit_price(previous_close: str, code: str = "trade_code") -> Column:
+    return _limit_price(previous_close, code, direction=-1)
+
+
+def _limit_price(previous_close: str, code: str, direction: int) -> Column:
+    """Decimal throughout, as doubles misround half cents."""
+    wide, narrow = (F.lit(1 + direction * limit) for limit in (GROWTH_BOARD_LIMIT, STANDARD_LIMIT))
+    limit = F.when(_like_any(code, GROWTH_BOARD_CODES), wide).otherwise(narrow)
     return F.round(F.col(previous_close) * limit, 2).cast("decimal(13,2)")
 
 

@@ -6,6 +6,8 @@ from factorloom.plans.portfolio.attribution import (
     stock_attribution,
 )
 from factorloom.plans.portfolio.compliance import signal_validation
+from factorloom.plans.portfolio.exits import blocked_sales, trade_round_trips
+from factorloom.plans.portfolio.luck import strategy_luck_test
 from factorloom.plans.portfolio.parity import risk_parity_weights
 from factorloom.plans.portfolio.performance import (
     drawdown_episodes,
@@ -14,6 +16,7 @@ from factorloom.plans.portfolio.performance import (
     portfolio_returns,
 )
 from factorloom.plans.portfolio.risk import factor_risk_attribution
+from factorloom.plans.portfolio.tail_risk import portfolio_value_at_risk
 from factorloom.plans.portfolio.trading import (
     basket_orders,
     portfolio_turnover,
@@ -24,6 +27,7 @@ from factorloom.plans.portfolio.trading import (
 
 __all__ = [
     "basket_orders",
+    "blocked_sales",
     "drawdown_episodes",
     "factor_risk_attribution",
     "final_holdings",
@@ -32,10 +36,13 @@ __all__ = [
     "performance_summary",
     "portfolio_returns",
     "portfolio_turnover",
+    "portfolio_value_at_risk",
     "position_crowding",
     "rebalance_trades",
     "risk_parity_weights",
     "signal_validation",
     "stock_attribution",
+    "strategy_luck_test",
     "strategy_signal_files",
+    "trade_round_trips",
 ]

@@ -10,6 +10,7 @@ volatility. Given ``y``, every stock solves that equation on its own. So Newton'
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 from factorloom.functions.calendar import Calendar
 from factorloom.functions.numeric import simple_return
 from factorloom.functions.vectors import collect_in_order, dot, to_matrix, total
-from factorloom.operators.bounded import collect_at_most, distinct_days, local_table, lookup_side
+from factorloom.operators.bounded import distinct_days, local_table, lookup_side
 from factorloom.operators.moments import moments_by_group
 from factorloom.operators.reuse import materialize
 from factorloom.operators.skew import by_group_size
@@ -31,7 +32,7 @@ RETURN_DAYS = 60
 
 _TOLERANCE = 1e-11
 _MAX_STEPS = 200
-_MAX_OVERSIZED = 10_000
+_OVERSIZED_PER_BLOCK = 1000
 _HOLDING = ["strategy_id", "trade_code", "exec_date", "daily_volatility"]
 
 # Maps one ``y`` per portfolio to each portfolio's ``Zᵀ u`` and ``Zᵀ diag(u² / (1 + u²)) Z``.
@@ -122,9 +123,15 @@ def _solve_portfolio(portfolio: pa.Table) -> pa.Table:
 
 
 def _solve_across_tasks(holdings: DataFrame) -> DataFrame:
-    """The same iteration for the few oversized portfolios, with one Spark aggregation per step."""
-    strategies = holdings.select("strategy_id").distinct()
-    ids = [row[0] for row in collect_at_most(strategies, _MAX_OVERSIZED, "oversized portfolios")]
+    waiting, blocks = materialize(holdings.select("strategy_id").distinct()), []
+    while ids := [row[0] for row in waiting.orderBy("strategy_id").take(_OVERSIZED_PER_BLOCK)]:
+        blocks.append(_solve_block(holdings, ids))
+        waiting = waiting.where(F.col("strategy_id") > ids[-1])
+    return reduce(DataFrame.union, blocks)
+
+
+def _solve_block(holdings: DataFrame, ids: list[int]) -> DataFrame:
+    """The same iteration for some oversized portfolios, with one Spark aggregation per step."""
     u = F.col("u")
 
     def with_stakes(y: np.ndarray) -> DataFrame:

@@ -223,3 +223,78 @@ SELECT d.*, usual_amount,
        CASE WHEN usual_amount > 0 THEN target_value / usual_amount END AS days_of_trading
 FROM demand d ASOF LEFT JOIN usual u ON d.trade_code = u.trade_code AND exec_date > u.dt
 """
+
+TRADE_ROUND_TRIPS_SQL = f"""
+WITH {_HELD_CTES},
+marked AS (
+    SELECT *, coalesce(lag(exec_date) OVER own <> previous_date, true) AS is_entry
+    FROM periods WINDOW own AS (PARTITION BY strategy_id, trade_code ORDER BY exec_date)
+),
+numbered AS (
+    SELECT *, sum(is_entry::INT) OVER (PARTITION BY strategy_id, trade_code ORDER BY exec_date) trip
+    FROM marked
+),
+trips AS (
+    SELECT strategy_id, trade_code, min(exec_date) AS entry_date, max(end_date) AS exit_date,
+           bool_or(coalesce(next_date > end_date, true)) AS is_open, count(*) AS rebalance_count
+    FROM numbered GROUP BY strategy_id, trade_code, trip
+),
+priced AS (
+    SELECT t.*, bought.close_price AS entry_price, sold.close_price AS exit_price,
+           sold.c / bought.c - 1 AS trip_return, bought.dt AS entry_bar
+    FROM trips t
+    ASOF LEFT JOIN bars bought ON t.trade_code = bought.trade_code AND entry_date >= bought.dt
+    ASOF LEFT JOIN bars sold ON t.trade_code = sold.trade_code AND exit_date >= sold.dt
+)
+SELECT p.* EXCLUDE entry_bar, max(c / entry_price::DOUBLE - 1) AS best_return,
+       min(c / entry_price::DOUBLE - 1) AS worst_return
+FROM priced p LEFT JOIN bars b ON p.trade_code = b.trade_code AND dt BETWEEN entry_bar AND exit_date
+GROUP BY ALL
+"""
+
+BLOCKED_SALES_SQL = f"""
+WITH {MARKET_CTES},
+sells AS (FROM ({REBALANCE_TRADES_SQL}) WHERE side = 'sell' AND exec_date <= (FROM today)),
+judged AS (
+    SELECT *, CASE WHEN coalesce(volume, 0) <= 0 THEN 'no_volume'
+        WHEN close_price <= round(prev_close * CASE
+            WHEN trade_code LIKE '30%.SZ' OR trade_code LIKE '68%.SH' THEN 0.8 ELSE 0.9 END, 2)
+        THEN 'limit_down' END AS obstacle
+    FROM bars
+)
+SELECT strategy_id, exec_date, s.trade_code, -weight_change AS sold_weight,
+       CASE WHEN planned.dt = exec_date THEN planned.obstacle ELSE 'no_bar' END AS reason,
+       planned.close_price AS planned_price, sale.dt AS sale_date, sale.close_price AS sale_price,
+       sold_weight * (sale.c / planned.c - 1) AS delay_effect
+FROM sells s
+ASOF LEFT JOIN judged planned ON s.trade_code = planned.trade_code AND exec_date >= planned.dt
+ASOF LEFT JOIN (FROM judged WHERE obstacle IS NULL) sale
+    ON s.trade_code = sale.trade_code AND exec_date < sale.dt
+WHERE reason IS NOT NULL
+"""
+
+PORTFOLIO_VALUE_AT_RISK_SQL = f"""
+WITH {POSITION_CTES},
+stock_days AS (FROM (SELECT DISTINCT trade_code FROM positions), trade_calendar),
+day_returns AS (
+    SELECT d.trade_code, d.dt,
+           coalesce(c / lag(c) OVER (PARTITION BY d.trade_code ORDER BY d.dt) - 1, 0) AS gain
+    FROM stock_days d ASOF LEFT JOIN bars b ON d.trade_code = b.trade_code AND d.dt >= b.dt
+),
+losses AS (
+    SELECT strategy_id, exec_date, dt, -sum(weight * gain) AS loss
+    FROM positions LEFT JOIN day_returns USING (trade_code) GROUP BY ALL
+),
+scenarios AS (
+    SELECT strategy_id, exec_date,
+           list_reverse_sort((list(loss ORDER BY dt DESC) FILTER (dt < exec_date))[:252]) AS worst,
+           CASE WHEN min(dt) FILTER (dt > exec_date) <= (FROM today)
+               THEN arg_min(loss, dt) FILTER (dt > exec_date) END AS next_loss
+    FROM losses GROUP BY strategy_id, exec_date
+)
+SELECT strategy_id, exec_date, coalesce(len(worst), 0)::INT AS scenario_count,
+       worst[(scenario_count + 19) // 20] AS value_at_risk,
+       list_avg(worst[:(scenario_count + 19) // 20]) AS expected_shortfall,
+       next_loss, next_loss > value_at_risk + 1e-9 AS breached
+FROM scenarios
+"""

@@ -1,6 +1,7 @@
 """Risk figures against their definitions, and the files that strategies trade from."""
 
 import csv
+from datetime import date
 from pathlib import Path
 
 import numpy as np
@@ -9,18 +10,19 @@ import pytest
 
 from factorloom.operators.skew import MAX_GROUP_ROWS_SETTING
 from factorloom.plans import portfolio
-from factorloom.plans.factors.catalogue import FAMILIES
+from factorloom.plans.factors.catalogue import FACTOR_NAMES, FAMILIES
 from factorloom.plans.portfolio.positions import read_positions
-from factorloom.plans.portfolio.risk import RiskModel, variance_by_source
+from factorloom.plans.portfolio.risk import RiskModel, aligned_membership, variance_by_source
 from factorloom.sources.tables import read_table
-from factorloom.sources.versions import Versions
 from tests.compare import STATEMENTS, assert_close, indexed, run_sql
+from tests.markets import bar, calendar, numbered, weekdays, write_tables
 
 
 @pytest.mark.parametrize("max_group_rows", [1000, 4])
 def test_parity_weights_give_every_holding_the_same_risk(
-    spark, settings, awkward_dir, market, max_group_rows
+    spark, settings, monkeypatch, awkward_dir, market, max_group_rows
 ):
+    monkeypatch.setattr(portfolio.parity, "_OVERSIZED_PER_BLOCK", 2)
     settings(MAX_GROUP_ROWS_SETTING, max_group_rows)
     report = indexed(portfolio.risk_parity_weights(spark, awkward_dir), "strategy_id", "trade_code")
     closes = indexed(market.closes, "dt", "trade_code").close_price.astype(float).unstack()
@@ -55,14 +57,16 @@ def test_risk_sources_add_up_to_the_variance_under_the_model(spark, awkward_dir,
     industries = indexed(model.industries, "dt", "industry").industry_return.unstack(fill_value=0)
     for key, held in list(positions.toPandas().groupby(["strategy_id", "exec_date"]))[::20]:
         known = stocks[stocks.dt < key[1]].drop_duplicates("trade_code", keep="last")
-        held = held.merge(known, on="trade_code").dropna(subset="specific_variance")
+        held = held.merge(known, on="trade_code", how="left")
         history = days[days.index.isin([day for day in market.calendar.days if day < key[1]][-60:])]
-        exposures = held.weight @ held[list(FAMILIES)]
+        exposures = held.weight @ held[list(FAMILIES)].fillna(0)
         returns = pd.DataFrame(list(history.family_returns), history.index, FAMILIES) * exposures
         returns["market"] = history.market_return * held.weight.sum()
-        returns["industry"] = industries[held.industry] @ held.weight.to_numpy()
+        own_industries = industries.reindex(columns=held.industry, fill_value=0)
+        returns["industry"] = own_industries @ held.weight.to_numpy()
         expected = returns.cov(ddof=0).sum()
-        expected["specific"] = held.weight**2 @ held.specific_variance
+        specific = held.specific_variance.fillna(history.usual_specific_variance.mean())
+        expected["specific"] = held.weight**2 @ specific
         assert_close(report.loc[key].variance, expected * 252)
 
 
@@ -77,11 +81,70 @@ def test_forecast_risk_is_near_the_risk_that_followed(spark, sample_dir):
 def test_each_strategy_has_one_signal_file_also_after_a_rerun(spark, awkward_dir, folder):
     portfolio.strategy_signal_files(spark, awkward_dir, folder.path)
     signals = portfolio.strategy_signal_files(spark, awkward_dir, folder.path).toPandas()
-    published = Versions(folder).latest().folder
     for strategy, lines in signals.groupby("strategy_id"):
-        (file,) = Path(published.path, f"strategy_id={strategy}").glob("*.csv")
+        (file,) = Path(folder.path, "latest", f"strategy_id={strategy}").glob("*.csv")
+        assert file.name == "latest_signal.csv"
         header, *written = csv.reader(file.read_text(encoding="utf-8").splitlines())
         assert header == ["TRADE_CODE", "weight", "pred", "signal_date", "exec_date"]
         assert [(line[0], float(line[1]), line[4]) for line in written] == sorted(
             zip(lines.trade_code, lines.weight, map(str, lines.exec_date))
         )
+
+
+def test_a_planted_market_puts_the_risk_in_the_planted_sources(spark, tmp_path):
+    """Two industries swing against each other, and warned stocks swing wildly together."""
+    rng, days = np.random.default_rng(0), weekdays(date(2025, 1, 1), date(2025, 6, 30))
+    swing, frenzy = rng.normal(0, [[0.03], [0.08]], (2, len(days)))
+    codes = [f"600{number:03d}.SH" for number in range(75)]
+    moves = [swing] * 30 + [-swing] * 30 + [frenzy] * 15
+    closes = 500 * np.cumprod(1 + np.array(moves) + rng.normal(0, 0.003, (75, len(days))), axis=1)
+    bars = [bar(code, *each) for code, own in zip(codes, closes) for each in zip(days, own)]
+    held = {1: codes[:20], 2: codes[-1:], 3: ["609999.SH"]}
+    lines = [
+        {"strategy_id": strategy, "exec_date": days[-1], "trade_code": code, "weight": 1 / len(own)}
+        for strategy, own in held.items()
+        for code in own
+    ]
+    data_dir = write_tables(
+        tmp_path,
+        marketinfo=numbered(bars),
+        securities=[{"trade_code": c, "industry": str(at < 30)} for at, c in enumerate(codes)],
+        st_periods=[{"trade_code": code, "start_dt": days[0]} for code in codes[60:]],
+        trade_calendar=calendar(days),
+        signal_archive=numbered(lines, "line_id"),
+    )
+    report = indexed(portfolio.factor_risk_attribution(spark, data_dir), "strategy_id", "source")
+    assert report.variance_share[1, "industry"] > 0.9 and report.variance_share[2, "specific"] > 0.8
+    assert abs(report.variance_share[1, "market"]) < 0.02
+    assert report.covered_weight[3, "specific"] == 0
+    assert report.variance[3, "specific"] == pytest.approx(252 * 0.003**2, rel=0.3)
+
+
+def test_factors_that_run_against_their_family_are_turned_round():
+    signs = np.ones(len(FACTOR_NAMES))
+    signs[108:116] = -1
+    weights = aligned_membership(list(FACTOR_NAMES), np.outer(signs, signs))
+    assert list(weights.sum(axis=0)) == list(signs)
+
+
+def test_luck_is_judged_as_by_a_direct_simulation(spark, awkward_dir, market):
+    report = indexed(portfolio.strategy_luck_test(spark, awkward_dir), "strategy_id")
+    held, universe, flags = (
+        run_sql(STATEMENTS[name], awkward_dir).to_pandas()
+        for name in ("stock_attribution", "main_board_universe", "limit_up_flags")
+    )
+    buyable = universe.merge(flags[~flags.limit_up]).groupby("dt").trade_code.agg(list)
+    closes = flags.set_index(["dt", "trade_code"]).close_price.astype(float).unstack().ffill()
+    rng = np.random.default_rng(0)
+    assert list(report.index) == sorted(set(held.strategy_id))
+    for strategy, own in held.groupby("strategy_id"):
+        actual, expected, outcomes = 1, 1, np.ones(5000)
+        for (start, end), period in own.groupby(["exec_date", "end_date"]):
+            pool = buyable[max(day for day in market.calendar.days if day <= start)]
+            gains = (closes.loc[:end].iloc[-1] / closes.loc[:start].iloc[-1] - 1)[pool].to_numpy()
+            actual *= 1 + period.contribution.sum()
+            expected *= 1 + period.weight.sum() * gains.mean()
+            outcomes *= 1 + rng.choice(gains, (5000, len(period))) @ period.weight.to_numpy()
+        row = report.loc[strategy]
+        assert (row.total_return, row.random_return) == pytest.approx((actual - 1, expected - 1))
+        assert row.p_value == pytest.approx((outcomes >= actual - 1e-9).mean(), abs=0.06)
