@@ -9,9 +9,20 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 
 # Work arrays are some tens of times the size of the text that they describe.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Have the session send texts to Python a slice at a time, unless it has a setting of its own.
+
+    Spark's usual 10,000 documents at once cost every task some hundred megabytes outside the heap.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, str(SLICE_BYTES))
 
 
 def index_ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from factorloom.functions.vectors import array_literal, from_matrix, total
 from factorloom.llm import corpus, kneser_ney
-from factorloom.llm.batches import text_slices
+from factorloom.llm.batches import text_slices, use_small_batches
 from factorloom.operators.bounded import collect_at_most, lookup_side
 from factorloom.operators.reuse import materialize
 
@@ -93,6 +93,7 @@ class LanguageIdentifier:
 
     def _measured(self, docs: DataFrame) -> DataFrame:
         """Each input ``row`` with its ``n_symbols`` and its ``entropies`` under all languages."""
+        use_small_batches(docs.sparkSession)
         shared, order = self.models, self.order
 
         @F.arrow_udf("n_symbols bigint, entropies array<double>")
@@ -164,6 +165,7 @@ def _ngram_counts(labelled: DataFrame, order: int) -> DataFrame:
                     grams = grams.append_column("lang", pa.repeat(lang, grams.num_rows))
                     yield grams.append_column("reserved", pa.repeat(reserved, grams.num_rows))
 
+    use_small_batches(labelled.sparkSession)
     counts = materialize(
         labelled.mapInArrow(count, "gram string, count bigint, lang string, reserved boolean")
         .groupBy("lang", "reserved", "gram")

@@ -24,7 +24,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from factorloom.functions.vectors import collect_in_order
 from factorloom.llm import corpus
-from factorloom.llm.batches import text_slices
+from factorloom.llm.batches import text_slices, use_small_batches
 from factorloom.llm.tokenizer import Encoder, broadcast_tokenizer
 
 SEQUENCE_LENGTH = 2048
@@ -142,6 +142,7 @@ def pack_documents(
     if length < 1 or open_windows < 1:
         raise ValueError("the length and the number of open windows must be positive")
     max_padding = length // 64 if max_padding is None else max_padding
+    use_small_batches(docs.sparkSession)
     tokenizer = broadcast_tokenizer(docs.sparkSession, tokenizer_path)
 
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from factorloom.functions.vectors import to_matrix
 from factorloom.llm import corpus
+from factorloom.llm.batches import use_small_batches
 from factorloom.llm.text_features import FEATURES, text_features
 from factorloom.operators.order_statistics import values_at_places
 from factorloom.operators.ranking import with_row_position
@@ -36,6 +37,7 @@ _MAX_STEPS = 100
 
 def document_features(docs: DataFrame) -> DataFrame:
     """``doc_id`` and ``features`` of every row. This is the only pass over the texts."""
+    use_small_batches(docs.sparkSession)
     features = text_features(corpus.decodable_text()).alias("features")
     return materialize(docs.select(corpus.doc_id(), features))
 
