@@ -52,7 +52,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     links = materialize(links.select("node", "parent"))
     tasks = max(1, ceil(links.count() / max_group_rows(links.sparkSession)))
     neighbours = links.repartitionByRange(tasks, "parent", "node")
-    links = stored(neighbours.mapInArrow(_contract, LINK_SCHEMA), "links")
+    links = stored(neighbours.mapInArrow(_local_stars, LINK_SCHEMA), "links")
     for step in cycle((_large_star, _small_star)):
         nodes = materialize(_neighbourhoods(links))
         if nodes.where((F.col("smallest") < F.col("node")) & (F.col("degree") > 1)).isEmpty():
@@ -60,7 +60,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         links = stored(step(links, nodes).distinct(), "links")
 
 
-def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _local_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     ends = [np.column_stack([batch["node"], batch["parent"]]) for batch in batches]
     if ends:
         ids, pairs = np.unique(np.concatenate(ends), return_inverse=True)

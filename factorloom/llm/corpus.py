@@ -71,4 +71,5 @@ def with_new_text(docs: DataFrame, row: Column, new_text: Column) -> Column:
     changed = row.withField("text", F.coalesce(new_text, row["text"]))
     if "n_chars" not in docs.columns:
         return changed
-    return changed.withField("n_chars", F.coalesce(F.length(new_text), row["n_chars"]))
+    length = F.length(new_text).cast(docs.schema["n_chars"].dataType)
+    return changed.withField("n_chars", F.coalesce(length, row["n_chars"]))

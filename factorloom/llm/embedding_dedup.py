@@ -74,7 +74,8 @@ def near_duplicate_vectors(
         F.first("embedding").alias("embedding"),
     )
     search = _Search.plan(usable, min_cosine, 1 - recall, cell_rows, seed)
-    located = stored(distinct.withColumn("at", search.locate()).select("*", "at.*").drop("at"), "cells")
+    located = distinct.withColumn("place", search.locate()).select(*distinct.columns, "place.*")
+    located = stored(located, "cells")
     links = materialize(_verified_links(located, search).unionByName(_hub_links(located)))
 
     degrees = links.groupBy("node").agg(F.sum("n_links").alias("n_links"))

@@ -142,7 +142,7 @@ def estimate(counts: DataFrame, order: int, max_ngrams: int) -> dict[str, Charac
     terms = (
         grams.withColumns({"total": F.sum("count").over(same_context), "band": band})
         .join(lookup_side(kept_cells), ["lang", "length", "band"])
-        .select("lang", "gram", ((F.col("count") - F.col("discount")) / F.col("total")).alias("term"))
+        .select("lang", "gram", F.expr("(count - discount) / total AS term"))
     )
     table = arrow_table_of_at_most(terms, max_ngrams, "n-grams")
     languages = sorted(table["lang"].unique().to_pylist())
@@ -150,7 +150,7 @@ def estimate(counts: DataFrame, order: int, max_ngrams: int) -> dict[str, Charac
 
 
 def _with_shorter_ngrams(counts: DataFrame, order: int) -> DataFrame:
-    """N-grams of every ``length`` with their Kneser-Ney ``count`` and how often they were ``seen``."""
+    """N-grams of every ``length``, with their Kneser-Ney ``count`` and times ``seen``."""
     longest = counts.select("lang", "gram", "count", F.col("count").alias("seen"))
     endings = F.array(*(F.right("gram", F.lit(length)) for length in range(2, order + 1)))
     shorter = (

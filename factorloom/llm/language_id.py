@@ -113,7 +113,8 @@ class LanguageIdentifier:
         n_symbols, bits = F.col("n_symbols"), F.col("bits")
         best = F.array_position("entropies", bits).cast("int") - 1
         odds = F.transform("entropies", lambda other: F.pow(2.0, (bits - other) * n_symbols))
-        excess = F.greatest(bits - F.get(array_literal(self.usual_bits, "double"), best), F.lit(0.0))
+        usual = F.get(array_literal(self.usual_bits, "double"), best)
+        excess = F.greatest(bits - usual, F.lit(0.0))
         strain = excess / (self.margin_bits * F.sqrt(_relative_variance()))
         language = F.get(array_literal(self.languages, "string"), best)
         measured = self._measured(docs)

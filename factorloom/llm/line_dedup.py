@@ -162,7 +162,7 @@ class LineIndex:
         return replace(self, references=references, counts=counts, filters=filters)
 
     def _dropped_lines(self) -> DataFrame:
-        """The sorted numbers of the lines that each document loses.
+        """The numbers of the lines that each document loses.
 
         The references to one shard probe its filter in parts, since one line may be in most
         documents.
@@ -182,22 +182,19 @@ class LineIndex:
             .where(F.col("doc_id") != F.col("keeper"))
             .select("doc_id", F.inline("lines"))
             .groupBy("doc_id", "text_hash")
-            .agg(F.sort_array(F.collect_list("line_no")).alias("dropped"))
+            .agg(F.collect_list("line_no").alias("dropped"))
         )
 
     def _with_new_text(self, docs: DataFrame) -> DataFrame:
         """Each input ``row`` with its ``dropped`` lines and ``new_text``, null if it loses none."""
         rows = docs.select(corpus.doc_id(), corpus.text_hash(), F.struct("*").alias("row"))
         lines = F.when(F.isnotnull("dropped"), _lines(F.col("row.text")))
-        between_dropped = F.zip_with(
-            F.array_prepend("dropped", -1),
-            F.array_append("dropped", F.size("lines")),
-            lambda previous, line_no: F.slice("lines", previous + 2, line_no - previous - 1),
-        )
+        staying = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "dropped")
+        kept_lines = F.transform(staying, lambda line_no: F.col("lines")[line_no])
         return (
             rows.join(self._dropped_lines(), ["doc_id", "text_hash"], "left")
             .withColumn("lines", lines)
-            .withColumn("new_text", F.array_join(F.flatten(between_dropped), "\n"))
+            .withColumn("new_text", F.array_join(kept_lines, "\n"))
         )
 
 

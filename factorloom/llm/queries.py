@@ -91,4 +91,5 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's quality score, learned without the labels of the held-out quarter."""
     labels = read_corpus_table(spark, data_dir, "labels").where(~is_held_out())
     scored = score_quality(_texts(spark, data_dir), labels)
-    return scored.select("doc_id", is_held_out().alias("held_out"), "score", "predicted", "strength")
+    held_out = is_held_out().alias("held_out")
+    return scored.select("doc_id", held_out, "score", "predicted", "strength")

@@ -76,11 +76,12 @@ def _word_measures(texts: pa.Array) -> dict[str, np.ndarray]:
     triples = mixed[:-2] * np.uint32(0x9E3779B1) + mixed[1:-1] * np.uint32(0x85EBCA77) + mixed[2:]
     in_one_text = owners[:-2] == owners[2:]
     repeated_triples, _ = _repeats(owners[2:][in_one_text], triples[in_one_text], len(texts))
+    has_letter = pc.match_substring_regex(words, r"\pL")
     length = _mean(pc.utf8_length(words), numbers, bounds)
     return {
         "shortness": 1 / np.sqrt(counts),
         "word_length": length / (length + 5),
-        "words_without_letters": 1 - _mean(pc.match_substring_regex(words, r"\pL"), numbers, bounds),
+        "words_without_letters": 1 - _mean(has_letter, numbers, bounds),
         "repeated_words": repeats / counts,
         "commonest_word": commonest / counts,
         "repeated_word_triples": repeated_triples / counts,

@@ -82,7 +82,7 @@ def _blocks(spark: SparkSession, path: str, id_bytes: int, block_tokens: int) ->
     listed = spark.read.format("binaryFile").load(path)
     files = materialize(
         listed.where(F.col("length") >= id_bytes)
-        .select(F.col("path").alias("file"), F.floor(F.col("length") / id_bytes).alias("file_tokens"))
+        .select(F.col("path").alias("file"), F.expr(f"length div {id_bytes} AS file_tokens"))
         .withColumn("blocks", F.ceil(F.col("file_tokens") / block_tokens))
     )
     total = files.agg(F.sum("blocks")).first()[0] or 1

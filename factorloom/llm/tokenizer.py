@@ -45,7 +45,8 @@ def _byte_ranks(definition: dict) -> dict[bytes, int] | None:
     model, splitter = definition["model"], definition["pre_tokenizer"] or {}
     affixes = ("dropout", "continuing_subword_prefix", "end_of_word_suffix")
     is_plain = (
-        (model["type"], splitter.get("type"), definition["normalizer"]) == ("BPE", "ByteLevel", None)
+        (model["type"], splitter.get("type")) == ("BPE", "ByteLevel")
+        and definition["normalizer"] is None
         and (splitter["add_prefix_space"], splitter.get("use_regex", True)) == (False, True)
         and not any(model.get(option) for option in affixes)
         and all(

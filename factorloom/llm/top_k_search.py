@@ -53,7 +53,7 @@ def quantize(vectors: DataFrame, scale: float) -> DataFrame:
 def top_inner_products(
     queries: DataFrame, candidates: DataFrame, k: int, block_rows: int = BLOCK_ROWS
 ) -> DataFrame:
-    """``query_id``, ``rank`` from 1, ``vec_id`` and ``score`` of each query's ``k`` best candidates.
+    """``query_id``, ``rank`` from 1, ``vec_id`` and ``score`` of each query's ``k`` best matches.
 
     Both tables have ``vec_id`` and an ``embedding`` of integers. A query never finds its own id,
     ties go to the smaller id, and a query with fewer candidates gets them all.
@@ -133,7 +133,7 @@ def _promising_pairs(searchers: DataFrame, data: DataFrame, pivots: int) -> Data
 
 
 def _search(pairs: DataFrame, k: int) -> DataFrame:
-    """Per pair of trees, what the queries ``found`` at or above their floors, and new ``floors``."""
+    """Per pair of trees, what the queries ``found`` at or above their floors, and new floors."""
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for pair in (batch[row : row + 1] for batch in batches for row in range(batch.num_rows)):

@@ -20,7 +20,7 @@ def test_components_of_a_shuffled_chain_a_star_and_loops(spark, settings, links_
     links = [*zip(chain, chain[1:]), *((999, leaf) for leaf in range(500, 900)), (70, 70), (5, 5)]
     found = connected_components(local_table(spark, links + links[:9], LINK_SCHEMA))
     expected = smallest_reachable({node for link in links for node in link}, links)
-    assert sorted(found.collect()) == sorted(item for item in expected.items() if item[0] != item[1])
+    assert sorted(found.collect()) == sorted((n, root) for n, root in expected.items() if n != root)
 
 
 def test_a_key_with_half_of_the_rows_does_not_gather_them(spark, settings):

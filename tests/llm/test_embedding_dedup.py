@@ -75,7 +75,7 @@ def test_hot_groups_chains_and_copies_match_brute_force(spark, monkeypatch):
 
 def test_odd_vectors(spark):
     unusable = [None, None, [], [0.0, -0.0], [0.0, -0.0], [1.0, None], [math.nan, 1], [math.inf, 1]]
-    usable = [(20, [1.0, 0.0]), (21, [3.0]), (22, [-1.0, 0.0]), (20, [1.0, 0.0]), (None, [1.0, 0.0])]
+    usable = [(20, [1.0, 0]), (21, [3.0]), (22, [-1.0, 0]), (20, [1.0, 0]), (None, [1.0, 0])]
     table = with_clashing_columns(vectors(spark, [*enumerate(unusable), *usable]))
     assert sorted(near_duplicate_vectors(table).collect()) == [
         *((n, 0, n, True) for n in range(len(unusable))),

@@ -78,7 +78,7 @@ def test_new_texts_are_accepted_and_unknown_languages_rejected(spark, identifier
 
 def test_odd_rows_have_defined_verdicts(spark, identifier):
     long = prose(random.Random(3), 50_000, "el")
-    rows = [(1, None), (2, ""), (3, "12 + 3 …"), (4, long, "ka"), (None, "kakita"), (None, "kakita")]
+    rows = [(1, None), (2, ""), (3, "12 + 3 …"), (4, long, "ka"), *[(None, "kakita")] * 2]
     docs = with_clashing_columns(documents(spark, rows))
     # Deliberately corrupted: the byte FF is not UTF-8.
     docs = docs.withColumn("text", F.concat("text", F.unhex(F.lit("FF")).cast("string")))

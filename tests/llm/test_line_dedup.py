@@ -47,11 +47,13 @@ def test_a_filter_has_no_false_negatives_and_forgets_what_is_deleted():
 
 def test_keys_limits_and_odd_rows(spark):
     rng, notice = random.Random(0), "Every word of this made-up notice repeats."
-    spellings = [notice, notice.upper(), f" \t{notice}\r", f"{notice}\n\n{notice}", f"x\n{notice}\n"]
-    texts = [*spellings, f" {notice}", f"{prose(rng, 20_000)}\n{notice}\nend", None, ""]
+    spellings = [notice, notice.upper(), f" \t{notice}\r", f"{notice}\n\n{notice}"]
+    spellings.append(f"x\n{notice}\n")
+    texts = [*spellings, f"\u00a0{notice}", f"{prose(rng, 20_000)}\n{notice}\nend", None, ""]
     texts += ["é" * 40] * 5 + ["É" * 40] + ["y" * 39] * 6 + ["z" * 40 + "\n" + "z" * 40] * 4
     rows = list(enumerate(texts))
     rows += [rows[-1], rows[0], (0, f"same id, other text\n{notice}"), (None, notice)]
+    rows.append((-1, f"{notice}\nstays\n" * 100_000))
     docs = with_clashing_columns(documents(spark, rows))
     index = LineIndex.build(docs)
     result = index.clean(docs)
@@ -86,8 +88,8 @@ def test_insertions_and_deletions_equal_a_fresh_index(spark, folder):
     assert_cleans(shrunk, remaining)
     fresh = LineIndex.build(documents(spark, remaining), rule)
     assert tuples(shrunk.counts) == tuples(fresh.counts)
-    tags = sum(np.count_nonzero(np.frombuffer(row.slots, "<u2")) for row in shrunk.filters.collect())
-    assert tags == fresh.counts.where("n_documents >= 3").count()
+    tags = np.frombuffer(b"".join(row.slots for row in shrunk.filters.collect()), "<u2")
+    assert np.count_nonzero(tags) == fresh.counts.where("n_documents >= 3").count()
 
 
 def test_an_empty_index_can_grow(spark):

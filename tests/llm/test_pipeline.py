@@ -14,8 +14,8 @@ STAGES = dict(corpus_pipeline.STAGES)
 
 
 def test_every_stage_takes_effect(spark, tmp_path, monkeypatch):
-    rng, languages = random.Random(0), ["ka", "br", "el"]
-    clean = [(n, prose(rng, 120, languages[n % 3]), languages[n % 3], f"s{n % 2}") for n in range(200)]
+    rng, languages = random.Random(0), (["ka", "br", "el"] * 67)[:200]
+    clean = [(n, prose(rng, 120, lang), lang, f"s{n % 2}") for n, lang in enumerate(languages)]
     noticed = [(300 + n, f"{prose(rng, 120)}\n{NOTICE}", "ka", "s1") for n in range(6)]
     one_line = prose(rng, 3000).replace("\n", " ")
     near_copies = [(400 + n, one_line + " ka" * n, "ka", "s1") for n in range(3)]
@@ -59,7 +59,8 @@ def test_every_stage_takes_effect(spark, tmp_path, monkeypatch):
 )
 def test_a_stage_on_odd_rows_and_on_none(spark, tmp_path, name, expected):
     repeated, long = (3, "kaki tamo", "ka", "a"), (4, prose(random.Random(0), 30_000), None, None)
-    rows = [(1, None, "ka", "a"), (2, "", None, "a"), repeated, repeated, long, (None, "ro", "ka", "a")]
+    rows = [(1, None, "ka", "a"), (2, "", None, "a"), repeated, repeated, long]
+    rows.append((None, "ro", "ka", "a"))
     docs = with_clashing_columns(documents(spark, rows))
     result = STAGES[name](spark, docs, str(tmp_path))
     if name == "packing":

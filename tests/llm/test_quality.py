@@ -54,7 +54,8 @@ def test_planted_strengths_are_recovered_from_noisy_preferences(spark):
 
 
 def test_unlabelled_and_odd_rows_are_judged(spark, rows):
-    odd = [(400, None), (401, ""), (402, prose(random.Random(1), 30_000)), (None, "No id."), rows[1]]
+    long = prose(random.Random(1), 30_000)
+    odd = [(400, None), (401, ""), (402, long), (None, "No id."), rows[1]]
     known = [(n, int(n % 5 > 0)) for n in range(200)] + [(0, 1), (None, 0), (250, None), (999, 0)]
     docs = with_clashing_columns(documents(spark, rows + odd))
     found = quality.score_quality(docs, with_clashing_columns(labels(spark, known))).collect()

@@ -12,7 +12,8 @@ from tokenizers import Tokenizer
 from factorloom.llm.tokenizer import DEFAULT_FILE, Encoder, broadcast_tokenizer
 from tests.llm.corpora import prose
 
-FRAGMENTS = [*" \n\t\r\x0b\x1c\x00\x85\xa0   　'.é中😀7", "  ", "'s", "the", "'ll"]
+FRAGMENTS = [*" \n\t\r\x0b\x1c\x00\x85\xa0\u1680\u2003\u2028\u3000'.é中😀7"]
+FRAGMENTS += ["  ", "'s", "the", "'ll"]
 
 
 def both(spark, file: str = DEFAULT_FILE, plain_text: bool = False) -> tuple[Encoder, Tokenizer]:
