@@ -128,14 +128,6 @@ class Market:
         return replace(self, deliveries=self.deliveries.where(F.col("dt") <= date_literal(day)))
 
 
-def first_date(rows: DataFrame, day: Column | str = "dt") -> date | None:
-    return _leading_date(rows, day, ascending=True)
-
-
 def last_date(rows: DataFrame, day: Column | str = "dt") -> date | None:
-    return _leading_date(rows, day, ascending=False)
-
-
-def _leading_date(rows: DataFrame, day: Column | str, ascending: bool) -> date | None:
-    leader = rows.select(day).toDF("day").dropna().orderBy("day", ascending=ascending).first()
+    leader = rows.select(day).toDF("day").dropna().orderBy(F.desc("day")).first()
     return leader.day if leader else None

@@ -36,8 +36,12 @@ def read_history_file(spark: SparkSession, path: str, date_format: str | None =
     Dates are ISO unless a format is given. Text that is no date or number is an error, and so is
     a number with more decimals than its column holds.
     """
-    lines = spark.read.csv(path, header=True, multiLine=True, escape='"', mode="FAILFAST")
-    lines = lines.select(line_in_task().alias("line_no"), "*").withColumnsRenamed(_NAMES_BY_HEADER)
+    # Only a quoted field that runs over a line end keeps the file from being read in splits.
+    open_quotes = spark.read.text(path).where(F.regexp_count("value", F.lit('"')) % 2 == 1)
+    in_one_task = not open_quotes.isEmpty()
+    lines = spark.read.csv(path, header=True, multiLine=in_one_task, escape='"', mode="FAILFAST")
+    line_no = (F.col("_metadata.file_block_start") + line_in_task()).alias("line_no")
+    lines = lines.select(line_no, "*").withColumnsRenamed(_NAMES_BY_HEADER)
     return with_bar_types(lines).withColumn("dt", F.to_date("dt", date_format))
 
 

@@ -19,7 +19,7 @@ from factorloom.plans.history.refresh import fetch_from_tables, open_history, re
 from factorloom.sources.database import MarketDatabase
 from factorloom.sources.dated import read_by_month
 from factorloom.sources.embedded_database import embedded_market_database
-from factorloom.sources.history_store import HistoryStore
+from factorloom.sources.history_store import HistoryStore, read_history_file
 from factorloom.sources.tables import read_table
 from factorloom.sources.versions import Versions
 from tests.compare import STATEMENTS, assert_same_table, run_sql, tuples
@@ -96,6 +96,18 @@ def test_a_history_kept_as_one_file_is_taken_over(spark, tmp_path, folder):
     ]
 
 
+@pytest.mark.parametrize(("note", "is_split"), [('"a, b"', True), ('"a\nb"', False)])
+def test_a_long_history_file_keeps_its_order_over_splits(spark, settings, tmp_path, note, is_split):
+    settings("spark.sql.files.maxPartitionBytes", 1000)
+    file = tmp_path / "history.csv"
+    lines = ["TRADE_CODE,DT,VOLUME,NOTE", *(f"A,2025-01-06,{n},{note}" for n in range(200))]
+    file.write_text("\n".join(lines))
+    bars = read_history_file(spark, str(file))
+    rows = bars.selectExpr("*", "spark_partition_id() AS task").collect()
+    assert [row.volume for row in sorted(rows)] == list(range(200))
+    assert (len({row.task for row in rows}) > 1) == is_split
+
+
 @pytest.mark.parametrize("values", ["1.2345,100", "1.23,100.9"])
 def test_a_takeover_that_would_round_a_value_fails(spark, tmp_path, folder, values):
     file = tmp_path / "history.csv"
