@@ -1,8 +1,11 @@
 """Properties of the physical plans that decide whether a job scales."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from factorloom.jobs import JOBS
+from factorloom.operators.skew import MAX_GROUP_ROWS_SETTING
+from factorloom.plans.history.quality import with_broken_rules
 from factorloom.plans.history.refresh import fetch_from_tables
 
 
@@ -19,6 +22,20 @@ def plan_of(capsys, settings):
     return explain
 
 
+@pytest.fixture
+def checkpoints(spark, monkeypatch) -> list:
+    """The DataFrames that get checkpointed, whose plans the result's own plan no longer shows."""
+    seen, frame_type = [], type(spark.range(0))
+    checkpoint = frame_type.checkpoint
+
+    def note_and_checkpoint(rows):
+        seen.append(rows)
+        return checkpoint(rows)
+
+    monkeypatch.setattr(frame_type, "checkpoint", note_and_checkpoint)
+    return seen
+
+
 @pytest.mark.parametrize("name", ["factor_panel", "return_shape_factors", "calendar_filled_prices"])
 def test_one_shuffle_compacts_and_one_groups_by_stock(spark, awkward_dir, plan_of, name):
     plan = plan_of(JOBS[name](spark, awkward_dir))
@@ -44,6 +61,29 @@ def test_the_refresh_pushes_its_start_date_into_the_scan(spark, awkward_dir, mar
 @pytest.mark.parametrize(
     "name", ["look_ahead_audit", "portfolio_returns", "signal_validation", "trading_gaps"]
 )
-def test_nothing_that_grows_is_broadcast_or_sent_to_one_task(spark, awkward_dir, plan_of, name):
-    plan = plan_of(JOBS[name](spark, awkward_dir))
+def test_nothing_that_grows_is_broadcast_or_sent_to_one_task(
+    spark, awkward_dir, plan_of, checkpoints, name
+):
+    result = JOBS[name](spark, awkward_dir)
+    plan = "".join(map(plan_of, [*checkpoints, result]))
     assert not any(word in plan for word in ("Broadcast", "Cartesian", "SinglePartition"))
+
+
+def test_oversized_days_are_ranked_without_storing_single_values(
+    spark, settings, awkward_dir, market, checkpoints
+):
+    settings(MAX_GROUP_ROWS_SETTING, 29)
+    JOBS["factor_rank_ic"](spark, awkward_dir)
+    assert sum(rows.count() for rows in checkpoints) < 1.1 * market.closes.count()
+
+
+def test_validation_splits_a_stock_that_floods_the_feed(spark, settings, market, plan_of):
+    settings("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", 1000)
+    settings("spark.sql.adaptive.advisoryPartitionSizeInBytes", 1000)
+    columns = {name: F.lit(None).cast(kind) for name, kind in market.deliveries.dtypes}
+    columns |= {"row_id": F.xxhash64("id"), "trade_code": F.expr("string(least(id, 999))")}
+    flood = spark.range(30_000, numPartitions=6).withColumns(columns)
+    securities = spark.range(1000).selectExpr("string(id) AS trade_code")
+    checked = with_broken_rules(flood, securities, market.calendar)
+    tasks = checked.select("row_id", "rules", F.spark_partition_id().alias("task")).toPandas().task
+    assert len(tasks) == 30_000 and tasks.value_counts().max() < 10_000
