@@ -39,8 +39,8 @@ _PIECES = pa.schema(
 )
 # A sequence id holds the number of its task above this bit, which is set if the task is a merge.
 _MERGED_BIT = 32
-_PARTITIONS_PER_MERGE = 64
-_WINDOWS_PER_BATCH = 512
+_PARTITIONS_PER_MERGE = 8
+_WINDOWS_PER_BATCH = 128
 # Short Parquet pages let the merge skip to the leftovers at the end of each file.
 _SHORT_PAGES = {"parquet.page.row.count.limit": "256"}
 
@@ -129,7 +129,7 @@ def pack_documents(
 
     A document is cut if it is longer than a sequence, or to fill up a window that would otherwise
     be emitted with over ``max_padding`` free places (by default 1/64 of the length). Only the last
-    sequence of a merge, one per 64 partitions, can have more.
+    sequence of a merge, one per eight partitions, can have more.
 
     Returns one row per piece: ``doc_id``, ``start`` in the document, ``length``, ``doc_tokens``,
     ``sequence_id`` (unique, not consecutive), ``offset`` in the sequence, and the ``ids`` as
