@@ -25,6 +25,13 @@ def use_small_batches(spark: SparkSession) -> None:
         spark.conf.set(_BATCH_BYTES_SETTING, str(SLICE_BYTES))
 
 
+def then_release_memory[T](results: Iterable[T]) -> Iterator[T]:
+    """A task's results. Its worker lives on, so what it has freed is then handed back."""
+    yield from results
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def index_ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The runs ``start, start + 1, ...`` of the given lengths, one after another."""
     before = np.cumsum(lengths) - lengths

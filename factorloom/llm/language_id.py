@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from factorloom.functions.vectors import array_literal, from_matrix, total
 from factorloom.llm import corpus, kneser_ney
-from factorloom.llm.batches import text_slices, use_small_batches
+from factorloom.llm.batches import text_slices, then_release_memory, use_small_batches
 from factorloom.operators.bounded import collect_at_most, lookup_side
 from factorloom.operators.reuse import materialize
 
@@ -96,8 +96,7 @@ class LanguageIdentifier:
         use_small_batches(docs.sparkSession)
         shared, order = self.models, self.order
 
-        @F.arrow_udf("n_symbols bigint, entropies array<double>")
-        def measure(texts: pa.Array) -> pa.Array:
+        def measure_batch(texts: pa.Array) -> pa.Array:
             models, measured = [kneser_ney.CharacterModel(*m) for m in shared.value], []
             for some in text_slices(texts):
                 n_symbols, bits = kneser_ney.cross_entropies(models, some, order)
@@ -105,6 +104,10 @@ class LanguageIdentifier:
                 measured.append(pa.StructArray.from_arrays(columns, ["n_symbols", "entropies"]))
             return pa.concat_arrays(measured)
 
+        @F.arrow_udf("n_symbols bigint, entropies array<double>")
+        def measure(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            return then_release_memory(map(measure_batch, batches))
+
         # Marked so that Spark does not score every text again for a filter on the result.
         measures = measure.asNondeterministic()(corpus.decodable_text()).alias("measures")
         return docs.select(F.struct("*").alias("row"), measures).select("row", "measures.*")
@@ -167,8 +170,9 @@ def _ngram_counts(labelled: DataFrame, order: int) -> DataFrame:
                     yield grams.append_column("reserved", pa.repeat(reserved, grams.num_rows))
 
     use_small_batches(labelled.sparkSession)
+    schema = "gram string, count bigint, lang string, reserved boolean"
     counts = materialize(
-        labelled.mapInArrow(count, "gram string, count bigint, lang string, reserved boolean")
+        labelled.mapInArrow(lambda batches: then_release_memory(count(batches)), schema)
         .groupBy("lang", "reserved", "gram")
         .agg(F.sum("count").alias("count"))
     )

@@ -24,7 +24,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from factorloom.functions.vectors import collect_in_order
 from factorloom.llm import corpus
-from factorloom.llm.batches import text_slices, use_small_batches
+from factorloom.llm.batches import text_slices, then_release_memory, use_small_batches
 from factorloom.llm.tokenizer import Encoder, broadcast_tokenizer
 
 SEQUENCE_LENGTH = 2048
@@ -148,7 +148,8 @@ def pack_documents(
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         documents = _tokenized(batches, Encoder(*tokenizer.value), end_id)
         windows = Packer(length, max_padding).fill(documents, open_windows)
-        return _piece_batches(windows, TaskContext.get().partitionId() << _MERGED_BIT + 1)
+        first_id = TaskContext.get().partitionId() << _MERGED_BIT + 1
+        return then_release_memory(_piece_batches(windows, first_id))
 
     def merge(key: tuple[pa.Scalar], pieces: pa.Table) -> pa.Table:
         windows = Packer(length, max_padding).merge(_windows_of(pieces, length))
