@@ -11,16 +11,17 @@ from typing import NamedTuple
 
 import numpy as np
 
-from factorloom.llm.batches import index_ranges
+from factorloom.llm.batches import bounds_of, index_ranges
 
 # The reach of a level is that of the level above it divided by this.
 BASE = 1.3
 LEAF_POINTS = 16
 NO_SCORE = np.iinfo(np.int64).min
 _MAX_SCORE = np.iinfo(np.int64).max
-# Queries stay together, for larger matrix products, until their ball loosens the bound by this
-# many times as much as a data ball does.
+# A query node is split once its ball loosens the bound this many times as much as a data ball does.
 _QUERY_SPLIT_RATIO = 1.5
+# Query nodes share their matrix products until walking alone would save each of them this many.
+_PRODUCTS_PER_WALK = 4096
 _MAX_PRODUCTS = 1 << 20
 
 
@@ -102,67 +103,97 @@ class DualTreeSearch:
         self._query_points, self._data_points = queries.points * 1.0, data.points * 1.0
         self._query_norms = np.linalg.norm(self._query_points, axis=1)
         self._data_norms = np.linalg.norm(self._data_points, axis=1)
+        self._query_sizes = queries.stops - queries.starts
         self._data_sizes = data.stops - data.starts
         self.scores = np.full((len(queries.ids), k), NO_SCORE)
         self.ids = np.zeros_like(self.scores)
         self.products = 0
         root = np.zeros(1, np.int64)
-        self._offer(slice(0, len(queries.ids)), root)
-        pending = [(0, root)]
+        self._offer(np.arange(len(queries.ids)), root)
+        pending = [(root, root)]
         while pending:
             pending += self._descend(*pending.pop())
 
-    def worst_kth(self, members: slice = slice(None)) -> float:
-        """The least score, per unit of its length, that one of these queries could still use."""
-        kth = np.maximum(self.scores[members, -1], self._floors[members])
+    def worst_kth(self) -> float:
+        """The least score, per unit of its length, that one of the queries could still use."""
+        return self._worst_kths(np.zeros(1, np.int64))[0]
+
+    def _kth(self, members: np.ndarray) -> np.ndarray:
+        return np.maximum(self.scores[members, -1], self._floors[members])
+
+    def _members(self, groups: np.ndarray) -> np.ndarray:
+        return index_ranges(self._queries.starts[groups], self._query_sizes[groups])
+
+    def _worst_kths(self, groups: np.ndarray) -> np.ndarray:
+        members = self._members(groups)
+        kth = self._kth(members)
         per_unit = kth / np.maximum(self._query_norms[members], 1)
-        return np.where(kth > -_MAX_SCORE, per_unit, -np.inf).min()
+        firsts = bounds_of(self._query_sizes[groups])[:-1]
+        return np.minimum.reduceat(np.where(kth > -_MAX_SCORE, per_unit, -np.inf), firsts)
 
-    def _descend(self, group: int, nodes: np.ndarray) -> list[tuple[int, np.ndarray]]:
-        """Walk a query node down the data tree; returns its children once it should be split.
+    def _descend(self, groups: np.ndarray, nodes: np.ndarray) -> list[tuple[np.ndarray, ...]]:
+        """Prune the pairs of these query and data nodes, and open the wider side of the rest.
 
-        The centres of ``nodes`` have been offered to its queries already.
+        The centres of ``nodes`` have been offered to the queries already. Returns the next steps.
         """
         queries, data = self._queries, self._data
-        members = slice(queries.starts[group], queries.stops[group])
-        children = range(queries.first_child[group], queries.first_child[group + 1])
-        while len(nodes := self._unpruned(group, members, nodes[self._data_sizes[nodes] > 1])):
-            radii = data.radii[nodes]
-            query_slack = queries.radii[group] * self._data_norms[data.starts[nodes]].max()
-            if children and query_slack > _QUERY_SPLIT_RATIO * radii.max():
-                return [(child, nodes) for child in children]
-            widest = radii * BASE >= radii.max()
-            opened, new_points = data.expand(nodes[widest])
-            self._offer(members, new_points)
-            nodes = np.append(nodes[~widest], opened)
-        return []
-
-    def _unpruned(self, group: int, members: slice, nodes: np.ndarray) -> np.ndarray:
-        centres, direction = self._data.starts[nodes], directions(self._query_points[members.start])
+        nodes = nodes[self._data_sizes[nodes] > 1]
+        if len(groups) > 1 and len(groups) * len(nodes) > _MAX_PRODUCTS:
+            return [(half, nodes) for half in np.array_split(groups, 2)]
+        alive = self._unpruned(groups, nodes)
+        if not alive.any():
+            return []
+        rows, columns = alive.any(axis=1), alive.any(axis=0)
+        groups, nodes, alive = groups[rows], nodes[columns], alive[rows][:, columns]
+        needless = self._query_sizes[groups] @ ~alive @ self._data_sizes[nodes]
+        if needless > _PRODUCTS_PER_WALK * len(groups):
+            return [(group, nodes[own]) for group, own in zip(groups[:, None], alive)]
+        radii = data.radii[nodes]
+        query_slack = queries.radii[groups] * self._data_norms[data.starts[nodes]].max()
+        has_children = queries.first_child[groups + 1] > queries.first_child[groups]
+        loose = has_children & (query_slack > _QUERY_SPLIT_RATIO * radii.max())
+        if loose.any():
+            return [(np.append(groups[~loose], queries.expand(groups[loose])[0]), nodes)]
+        widest = radii * BASE >= radii.max()
+        opened, new_points = data.expand(nodes[widest])
+        self._offer(self._members(groups), new_points)
+        return [(groups, np.append(nodes[~widest], opened))]
+
+    def _unpruned(self, groups: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+        """Whether each pair of balls can still reach the worst kth score of its query node."""
+        centres = self._data.starts[nodes]
+        heads = directions(self._query_points[self._queries.starts[groups]])
         bounds = score_bound(
-            self._data_points[centres] @ direction,
-            np.linalg.norm(direction),
-            self._queries.radii[group],
+            heads @ self._data_points[centres].T,
+            np.linalg.norm(heads, axis=1, keepdims=True),
+            self._queries.radii[groups, None],
             self._data_norms[centres],
             self._data.radii[nodes],
         )
-        return nodes[bounds >= self.worst_kth(members)]
+        return bounds >= self._worst_kths(groups)[:, None]
 
-    def _offer(self, members: slice, points: np.ndarray) -> None:
-        k = self.scores.shape[1]
+    def _offer(self, members: np.ndarray, points: np.ndarray) -> None:
         points = points[np.argsort(self._data.ids[points])]
-        step = max(k, _MAX_PRODUCTS // (members.stop - members.start))
+        step = max(1, _MAX_PRODUCTS // len(members))
         for some in np.split(points, range(step, len(points), step)):
-            scores, ids = _first_best(self._exact_scores(members, some), self._data.ids[some], k)
-            scores = np.hstack([self.scores[members], scores])
-            ids = np.hstack([self.ids[members], ids])
-            best = np.lexsort((ids, ~scores))[:, :k]
-            self.scores[members] = np.take_along_axis(scores, best, 1)
-            self.ids[members] = np.take_along_axis(ids, best, 1)
-
-    def _exact_scores(self, members: slice, points: np.ndarray) -> np.ndarray:
+            scores = self._exact_scores(members, some)
+            useful = scores >= self._kth(members)[:, None]
+            if useful.any():
+                rows, columns = useful.any(axis=1), useful.any(axis=0)
+                self._keep_best(members[rows], some[columns], scores[rows][:, columns])
+
+    def _keep_best(self, members: np.ndarray, points: np.ndarray, scores: np.ndarray) -> None:
+        k = self.scores.shape[1]
+        scores, ids = _first_best(scores, self._data.ids[points], k)
+        scores = np.hstack([self.scores[members], scores])
+        ids = np.hstack([self.ids[members], ids])
+        best = np.lexsort((ids, ~scores))[:, :k]
+        self.scores[members] = np.take_along_axis(scores, best, 1)
+        self.ids[members] = np.take_along_axis(ids, best, 1)
+
+    def _exact_scores(self, members: np.ndarray, points: np.ndarray) -> np.ndarray:
         """Doubles are exact below 2^53. Beyond, whole numbers of any size are used."""
-        self.products += (members.stop - members.start) * len(points)
+        self.products += len(members) * len(points)
         if self._query_norms[members].max() * self._data_norms[points].max() < 2.0**52:
             return (self._query_points[members] @ self._data_points[points].T).astype(np.int64)
         scores = self._queries.points[members].astype(object) @ self._data.points[points].T

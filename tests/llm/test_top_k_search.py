@@ -4,7 +4,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from factorloom.llm import queries, top_k_search
+from factorloom.llm import cover_tree, queries, top_k_search
 from factorloom.llm.cover_tree import NO_SCORE, CoverTree, DualTreeSearch
 from factorloom.llm.sql import BEST_MATCHES_SQL
 from factorloom.llm.top_k_search import quantize, top_inner_products
@@ -95,3 +95,20 @@ def test_an_empty_side_finds_nothing(spark):
 def test_the_best_matches_are_those_of_their_sql(spark, sample_dir):
     found = queries.best_matches(spark, sample_dir).toArrow()
     assert_same_table(found, run_corpus_sql(BEST_MATCHES_SQL, sample_dir))
+
+
+@pytest.mark.parametrize("products_per_walk", [0, math.inf], ids=["alone", "together"])
+@pytest.mark.parametrize("max_products", [50, 1 << 20], ids=["small steps", "large steps"])
+def test_how_query_nodes_share_their_work_changes_no_match(
+    monkeypatch, products_per_walk, max_products
+):
+    monkeypatch.setattr(cover_tree, "_PRODUCTS_PER_WALK", products_per_walk)
+    monkeypatch.setattr(cover_tree, "_MAX_PRODUCTS", max_products)
+    points = clustered(900, width=4)
+    points[::7], points[1] = points[0], 0
+    data = CoverTree.build(np.arange(900), points)
+    searchers = CoverTree.build(np.arange(120), points[:120], of_queries=True)
+    scores = points[searchers.ids] @ points.T
+    for floors in (np.full(120, NO_SCORE), np.sort(scores)[:, -5]):
+        search = DualTreeSearch(searchers, data, 5, floors)
+        assert np.array_equal(search.ids, np.argsort(-scores, kind="stable")[:, :5])
