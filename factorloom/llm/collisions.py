@@ -4,6 +4,9 @@ On a Gaussian direction, two vectors at distance ``d`` differ by a normal variab
 ``d``. They collide if one falls into a window centred on the other (Huang et al., "Query-Aware
 Locality-Sensitive Hashing", 2015). Their number of collisions is therefore binomial, which gives
 the largest count that still lets a chosen share of the close pairs pass.
+
+A window is a run of a sorted projection, so its rows are the difference of two prefixes. Prefixes
+are kept as bit sets, which makes a window cost the same however many rows fall into it.
 """
 
 from __future__ import annotations
@@ -16,14 +19,13 @@ from typing import NamedTuple
 
 import numpy as np
 
-from factorloom.llm.batches import index_ranges
-
 PROJECTIONS = 48
 # The chance that a pair right at the threshold collides on one projection.
 _COLLISION_CHANCE = 0.7
 # A projection is stored in one byte, in steps of 1/32. Rounding never parts a colliding pair.
 _STEPS_PER_UNIT = 32
-_MAX_COLLISIONS = 1 << 22
+_LEVELS = 256
+_MAX_COLLISIONS = 1 << 20
 
 
 def sketches(units: np.ndarray, directions: np.ndarray) -> np.ndarray:
@@ -50,18 +52,33 @@ class CollisionRule(NamedTuple):
         """Batches of the row numbers of the pairs of sketches that collide often enough."""
         if not len(data):
             return
-        # Shifting each projection into a range of its own lets one sort serve them all.
-        shifts = np.arange(PROJECTIONS) * 1024
-        values = (data + shifts).ravel()
-        order = np.argsort(values)
-        values, owners = values[order], order // PROJECTIONS
+        prefixes, rows_below = _sorted_projections(data)
+        projection, centres = np.arange(PROJECTIONS)[:, None], _levels(queries)
+        low = rows_below[projection, np.maximum(centres - self.half_window, 0)]
+        high = rows_below[projection, np.minimum(centres + self.half_window + 1, _LEVELS)]
         step = max(1, _MAX_COLLISIONS // data.size)
+        counts = np.empty((len(queries), len(data)), np.uint8)
         for first in range(0, len(queries), step):
-            centres = queries[first : first + step] + shifts
-            low = np.searchsorted(values, centres - self.half_window, side="left")
-            sizes = np.searchsorted(values, centres + self.half_window, side="right") - low
-            pairs = np.repeat(np.arange(len(centres)) * len(data), sizes.sum(axis=1))
-            pairs += owners[index_ranges(low.ravel(), sizes.ravel())]
-            counts = np.bincount(pairs, minlength=len(centres) * len(data))
-            query, row = np.divmod(np.flatnonzero(counts >= self.min_count), len(data))
-            yield first + query, row
+            some = slice(first, first + step)
+            windows = prefixes[projection, high[:, some]] ^ prefixes[projection, low[:, some]]
+            collisions = np.unpackbits(windows.view(np.uint8), bitorder="little")
+            totals = collisions.reshape(*windows.shape[:2], -1).sum(axis=0, dtype=np.uint8)
+            counts[some] = totals[:, : len(data)]
+        yield np.nonzero(counts >= self.min_count)
+
+
+def _levels(rows: np.ndarray) -> np.ndarray:
+    """Sketches as one row per projection, with values from 0."""
+    return np.ascontiguousarray(rows.T, np.int16) + _LEVELS // 2
+
+
+def _sorted_projections(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Per projection, the bit sets of its first 0, 1, ... rows, and the rows below each level."""
+    projection, levels = np.arange(PROJECTIONS)[:, None], _levels(data)
+    word, bit = np.divmod(np.argsort(levels, kind="stable"), 64)
+    prefixes = np.zeros((PROJECTIONS, len(data) + 1, ceil(len(data) / 64)), "<i8")
+    prefixes[projection, np.arange(1, len(data) + 1), word] = 1 << bit
+    np.bitwise_or.accumulate(prefixes, axis=1, out=prefixes)
+    above = (projection * (_LEVELS + 1) + levels + 1).ravel()
+    sizes = np.bincount(above, minlength=PROJECTIONS * (_LEVELS + 1))
+    return prefixes, sizes.reshape(PROJECTIONS, -1).cumsum(axis=1)

@@ -37,6 +37,17 @@ def test_candidates_are_the_pairs_with_enough_collisions():
     assert (query == row).sum() >= 980 and (query != row).sum() < 1000
 
 
+@pytest.mark.parametrize("rows", [1, 63, 64, 65, 130])
+def test_windows_stop_at_the_ends_of_a_projection(rows):
+    rng, rule = np.random.default_rng(rows), CollisionRule(half_window=11, min_count=20)
+    extremes = np.array([-128, -117, -116, 115, 116, 127], np.int8)
+    left, right = (rng.choice(extremes, (count, PROJECTIONS)) for count in (40, rows))
+    found = [*map(np.concatenate, zip(*rule.candidates(left, right)))]
+    collisions = (abs(left[:, None].astype(np.int16) - right) <= 11).sum(axis=2)
+    assert 0 < len(found[0]) < collisions.size
+    assert np.array_equal(found, np.nonzero(collisions >= 20))
+
+
 def test_recall_just_above_the_threshold_and_no_link_just_below(spark):
     rng = np.random.default_rng(1)
     above, below = units(rng, 500), units(rng, 300)
