@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 
 from factorloom.functions.numeric import NEGLIGIBLE_SPREAD, z_score
 from factorloom.functions.vectors import from_matrix, to_matrix
-from factorloom.operators.bounded import MAX_DAYS, arrow_table_of_at_most, lookup_side
+from factorloom.operators.bounded import lookup_side
+from factorloom.operators.day_statistics import day_statistics
 from factorloom.operators.moments import Moments, moments_by_group
-from factorloom.plans.factors.panel import factor_names, factor_values
+from factorloom.plans.factors.panel import factor_names
 
 
 def with_z_scores(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -93,15 +94,6 @@ class ScaledPanel:
 
 def _day_statistics(panel: DataFrame, measured: Column | bool) -> tuple[np.ndarray, ...]:
     """The sorted days, and per day and factor the mean and the deviation, NaN if it is useless."""
-    width = len(factor_names(panel))
-    deviation = F.stddev_samp("value")
-    cells = (
-        factor_values(panel, "dt", F.lit(measured).alias("measured"))
-        .withColumn("value", F.when(F.col("measured"), F.col("value")))
-        .groupBy("dt", "slot")
-        .agg(F.avg("value"), F.when(deviation >= NEGLIGIBLE_SPREAD, deviation))
-    )
-    table = arrow_table_of_at_most(cells, MAX_DAYS * width, "daily factor statistics")
-    table = table.sort_by([("dt", "ascending"), ("slot", "ascending")])
-    days, _, means, deviations = (column.to_numpy().reshape(-1, width) for column in table.columns)
-    return days[:, 0], means, deviations
+    rows = panel.select("dt", F.col("factors").alias("vector"), F.lit(measured).alias("measured"))
+    days, means, deviations = day_statistics(rows, len(factor_names(panel)))
+    return days, means, np.where(deviations >= NEGLIGIBLE_SPREAD, deviations, np.nan)

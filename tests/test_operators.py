@@ -12,6 +12,7 @@ from factorloom.functions.calendar import Calendar
 from factorloom.functions.vectors import to_matrix
 from factorloom.operators.bounded import collect_at_most, local_table, lookup_side
 from factorloom.operators.day_ranks import DayRanker, Entries
+from factorloom.operators.day_statistics import day_statistics
 from factorloom.operators.dedup import keep_last
 from factorloom.operators.moments import moments_by_group
 from factorloom.operators.order_statistics import medians, values_at_places
@@ -224,3 +225,21 @@ def test_few_pairs_of_a_market_get_an_exact_check(spark):
     true_pairs = set(zip(*np.nonzero(np.triu(np.corrcoef(series) >= 0.8, 1))))
     assert len(checked) < 0.005 * 600 * 599 / 2
     assert len(checked & true_pairs) >= 0.975 * len(true_pairs) > 250
+
+
+def test_day_statistics_pool_batches_and_tasks_without_losing_precision(spark, settings):
+    settings("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
+    rng, days = np.random.default_rng(0), [date(2025, 1, day) for day in (6, 7, 8)]
+    values = np.column_stack([1e9 + rng.normal(size=90), np.full(90, 1e7 / 3), rng.normal(size=90)])
+    values[::3, 2] = np.nan
+    rows = [(days[0], np.where(np.isnan(row), None, row).tolist(), True) for row in values]
+    rows += [(days[0], [5.0] * 3, False), (days[0], [5.0] * 3, None)]
+    rows += [(days[1], [1.0, None, 2.0], True), (days[2], [1.0] * 3, False)]
+    table = local_table(spark, rows, "dt date, vector array<double>, measured boolean")
+    found_days, means, deviations = day_statistics(table.repartition(3), 3)
+    assert found_days.tolist() == days
+    assert means[0] == pytest.approx(np.nanmean(values, axis=0), rel=1e-12)
+    assert deviations[0, ::2] == pytest.approx(np.nanstd(values, axis=0, ddof=1)[::2], rel=1e-6)
+    assert deviations[0, 1] == 0
+    assert means[1].tolist() == [1, 0, 2] and np.isnan(deviations[1:]).all()
+    assert [part.shape for part in day_statistics(table.limit(0), 3)] == [(0,), (0, 3), (0, 3)]
