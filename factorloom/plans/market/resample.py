@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from factorloom.functions.calendar import Calendar
 from factorloom.functions.numeric import simple_return
+from factorloom.functions.vectors import collect_in_order
+from factorloom.operators.reuse import materialize
 from factorloom.plans.market.bars import Market, by_stock, read_bars
 
 
@@ -35,6 +37,22 @@ def with_price(rows: DataFrame, prices: DataFrame, day: str, name: str) -> DataF
     return rows.join(on_day.hint("merge"), ["trade_code", day], "left")
 
 
+def with_price_path(rows: DataFrame, closes: DataFrame, days: Calendar) -> DataFrame:
+    """Add the stock's ``price_path`` over ``days``, so that one join prices any number of days.
+
+    A path runs from the stock's first price to the last of the days, so the calendar bounds it.
+    The paths are stored and shuffled afresh, which lets adaptive execution split a hot stock.
+    """
+    path = collect_in_order(F.col("close_price").cast("double"), "dt").alias("price_path")
+    paths = materialize(carried_forward(closes, days).groupBy("trade_code").agg(path))
+    return rows.join(paths.hint("merge"), "trade_code", "left")
+
+
+def price_on(day: str, days: Calendar) -> Column:
+    """The close in ``price_path`` on ``day``, which is one of ``days``; null without one."""
+    return F.try_element_at("price_path", days.count_through(day) - len(days.days) - 1)
+
+
 def filled_prices(closes: DataFrame, calendar: Calendar) -> DataFrame:
     """A price and a return for every trading day from a stock's first bar to its last."""
     return carried_forward(closes, calendar, past_last_bar=False).select(

@@ -7,6 +7,7 @@ from factorloom.jobs import JOBS
 from factorloom.operators.skew import MAX_GROUP_ROWS_SETTING
 from factorloom.plans.history.quality import with_broken_rules
 from factorloom.plans.history.refresh import fetch_from_tables
+from factorloom.plans.market.resample import with_price_path
 
 
 @pytest.fixture
@@ -87,3 +88,16 @@ def test_validation_splits_a_stock_that_floods_the_feed(spark, settings, market,
     checked = with_broken_rules(flood, securities, market.calendar)
     tasks = checked.select("row_id", "rules", F.spark_partition_id().alias("task")).toPandas().task
     assert len(tasks) == 30_000 and tasks.value_counts().max() < 10_000
+
+
+def test_pricing_splits_a_stock_that_most_portfolios_hold(spark, settings, market):
+    settings("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", 1000)
+    settings("spark.sql.adaptive.advisoryPartitionSizeInBytes", 1000)
+    favourite = market.closes.first().trade_code
+    stock = F.when(F.col("id") >= 1000, favourite).otherwise(F.col("id").cast("string"))
+    held = spark.range(30_000, numPartitions=6).select(F.xxhash64("id"), stock.alias("trade_code"))
+    priced = with_price_path(held, market.closes, market.calendar)
+    marks = {"price_path": F.isnotnull("price_path"), "task": F.spark_partition_id()}
+    rows = priced.withColumns(marks).toPandas()
+    assert len(rows) == 30_000 and rows.price_path.sum() == 29_000
+    assert rows.task.value_counts().max() < 10_000
