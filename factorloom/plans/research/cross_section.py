@@ -12,7 +12,7 @@ from factorloom.plans.factors.panel import factor_columns
 from factorloom.plans.factors.scaling import with_z_scores
 from factorloom.plans.market.bars import Market
 from factorloom.plans.market.universe import eligible_only
-from factorloom.plans.models.dataset import Periods, labelled_panel, with_label_end
+from factorloom.plans.models.dataset import Periods, labelled_source, with_label_end
 from factorloom.sources.tables import read_table
 
 # The factor that stands for each style.
@@ -49,7 +49,8 @@ def factor_returns(spark: SparkSession, data_dir: str, periods: Periods = Period
     """What each of four styles earned over each day's coming week, holding the others equal."""
     market = Market.read(spark, data_dir)
     styles = [F.col("factors")[slot].alias(style) for slot, style in enumerate(STYLES)]
-    raw = labelled_panel(market, factors_named(STYLES.values())).select("dt", "label", *styles)
+    panel = labelled_source(market, factors_named(STYLES.values())).rows
+    raw = panel.select("dt", "label", *styles)
     exposures = with_label_end(with_z_scores(materialize(raw), list(STYLES)), market.calendar)
     labelled = exposures.where(periods.split().isNotNull() & F.col("label").isNotNull())
     fits = fit_per_key(labelled, ["dt"], "label", list(STYLES), STYLE_PENALTY)

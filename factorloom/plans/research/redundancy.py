@@ -11,9 +11,8 @@ from pyspark.sql import functions as F
 
 from factorloom.functions.numeric import NEGLIGIBLE_SPREAD
 from factorloom.operators.bounded import local_table
-from factorloom.operators.reuse import persisted
 from factorloom.plans.factors.catalogue import FACTOR_NAMES, factors_named
-from factorloom.plans.factors.panel import eligible_panel
+from factorloom.plans.factors.panel import PanelSource
 from factorloom.plans.factors.scaling import ScaledPanel
 from factorloom.plans.market.bars import Market
 from factorloom.plans.models.dataset import Periods, training_moments
@@ -56,8 +55,8 @@ def read_factor_list(spark: SparkSession, path: str) -> list[str]:
 def factor_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The correlation of every pair of scaled factors over all days."""
     market = Market.read(spark, data_dir)
-    with persisted(eligible_panel(market.bars, market.st_periods)) as panel:
-        (moments,) = ScaledPanel.fit(panel).moments(F.lit(0), 1)
+    with PanelSource.of_eligible(market.bars, market.st_periods).reused() as source:
+        (moments,) = ScaledPanel.fit(source).moments(F.lit(0), 1)
     correlation = moments.correlation
     pairs = [
         (FACTOR_NAMES[a], FACTOR_NAMES[b], nan_to_null(correlation[a, b]))
