@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from factorloom.functions.calendar import date_literal
 from factorloom.functions.numeric import simple_return
 from factorloom.functions.vectors import collect_in_order, total
-from factorloom.operators.bounded import lookup_side
+from factorloom.operators.weighted_sums import weighted_sums
 from factorloom.plans.market.bars import Market, by_stock
 from factorloom.plans.market.resample import carried_forward
 from factorloom.plans.portfolio.positions import PORTFOLIO_KEY, of_held_stocks, read_positions
@@ -18,14 +18,10 @@ SCENARIO_DAYS = 252
 TAIL_ODDS = 20
 
 _BREACH_TOLERANCE = 1e-9
-_MAX_BROADCAST_RETURNS = 4_000_000
 
 
 def daily_losses(positions: DataFrame, market: Market) -> DataFrame:
-    """Each portfolio's ``loss`` by calendar ``day_no``, over its scenario days and the next two.
-
-    A stock's returns travel as one array, and are spread over days only inside the summing task.
-    """
+    """Each portfolio's array of ``losses``, over its scenario days and at least the next two."""
     calendar, zero = market.calendar, F.lit(0.0)
     day_count = len(calendar.days)
     daily_return = simple_return("close_price", F.lag("close_price").over(by_stock()))
@@ -35,32 +31,26 @@ def daily_losses(positions: DataFrame, market: Market) -> DataFrame:
         .withColumn("daily_return", F.coalesce(daily_return, zero))
         .groupBy("trade_code")
         .agg(collect_in_order("daily_return", "dt").alias("returns"))
-        .withColumn("returns", F.concat(before_listing, "returns"))
-    )
-    series = lookup_side(series, _MAX_BROADCAST_RETURNS // max(day_count, 1))
-    first_day = F.greatest(calendar.count_before("exec_date") - SCENARIO_DAYS, F.lit(0)) + 1
-    returns = F.coalesce("returns", F.array_repeat(zero, day_count))
-    window = F.slice(returns, F.col("first_day"), SCENARIO_DAYS + 2)
-    return (
-        positions.join(series, "trade_code", "left")
-        .withColumn("first_day", first_day)
-        .select(*PORTFOLIO_KEY, "weight", "first_day", F.posexplode_outer(window))
-        .groupBy(*PORTFOLIO_KEY, (F.col("first_day") + F.col("pos")).alias("day_no"))
-        .agg((zero - F.sum(F.col("weight") * F.col("col"))).alias("loss"))
+        .select("trade_code", F.concat(before_listing, "returns").alias("values"))
     )
+    skipped = F.greatest(calendar.count_before("exec_date") - SCENARIO_DAYS, F.lit(0))
+    sums = weighted_sums(positions, PORTFOLIO_KEY, series, "trade_code", skipped, SCENARIO_DAYS + 2)
+    losses = F.transform("sums", lambda gain: zero - gain)
+    return sums.select(*PORTFOLIO_KEY, losses.alias("losses"))
 
 
 def tail_risks(positions: DataFrame, market: Market) -> DataFrame:
     """Per portfolio, the loss at the edge of its tail, the mean loss in it, and the next loss."""
-    calendar, day_no, loss = market.calendar, F.col("day_no"), F.col("loss")
-    scenarios = F.collect_list(F.when(day_no <= calendar.count_before("exec_date"), loss))
-    next_loss = F.max(F.when(day_no == calendar.count_through("exec_date") + 1, loss))
+    calendar = market.calendar
+    days_before = calendar.count_before("exec_date")
+    scenario_count = F.least(days_before, F.lit(SCENARIO_DAYS))
+    scenarios = F.slice("losses", 1, scenario_count)
+    next_loss = F.get("losses", scenario_count + calendar.count_through("exec_date") - days_before)
     has_happened = calendar.day_after("exec_date") <= date_literal(market.newest_day)
     tail = F.slice("losses", 1, F.ceil(F.size("losses") / TAIL_ODDS).cast("int"))
     return (
         daily_losses(positions, market)
-        .groupBy(*PORTFOLIO_KEY)
-        .agg(F.sort_array(scenarios, asc=False).alias("losses"), next_loss.alias("next_loss"))
+        .withColumns({"losses": F.sort_array(scenarios, asc=False), "next_loss": next_loss})
         .select(
             *PORTFOLIO_KEY,
             F.size("losses").alias("scenario_count"),
