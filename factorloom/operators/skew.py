@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +22,18 @@ def max_group_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(MAX_GROUP_ROWS_SETTING, str(_DEFAULT_MAX_GROUP_ROWS)))
 
 
+def spread_by(
+    rows: DataFrame, keys: Sequence[str], rows_per_task: int, counted: DataFrame | None = None
+) -> DataFrame:
+    """Partition by ``keys`` ahead of a step that multiplies the rows.
+
+    Spark sizes tasks by the bytes that they read, however much they then make of them. Here their
+    number follows that of the rows, or of ``counted``, a cheaper table that is at least as long.
+    """
+    tasks = math.ceil((counted or rows).count() / rows_per_task)
+    return rows.repartition(max(tasks, rows.sparkSession.sparkContext.defaultParallelism), *keys)
+
+
 def by_group_size(
     rows: DataFrame,
     keys: Sequence[str],

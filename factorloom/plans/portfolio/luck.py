@@ -16,6 +16,7 @@ from factorloom.functions.vectors import collect_in_order, from_matrix
 from factorloom.operators.bounded import lookup_side
 from factorloom.operators.ranking import with_group_position
 from factorloom.operators.reuse import materialize
+from factorloom.operators.skew import spread_by
 from factorloom.plans.market.bars import Market
 from factorloom.plans.market.limits import with_limit_up
 from factorloom.plans.market.resample import with_price
@@ -32,6 +33,8 @@ TRIALS = 1000
 
 _STRATA = 2048
 _POSITIONS_PER_DRAW = 1000
+_DRAWS_PER_TASK = 5000
+_MAX_BROADCAST_PERIODS = 8192
 _TIE_TOLERANCE = 1e-9
 _PERIOD = ["exec_date", "end_date"]
 
@@ -81,15 +84,14 @@ def luck_test(positions: DataFrame, market: Market, trials: int = TRIALS) -> Dat
             (F.product(1 + expected) - 1).alias("random_return"),
         )
     )
-    outcomes = (
+    draw = F.pmod(F.xxhash64("trade_code"), "draws").alias("draw")
+    draws = materialize(
         held.join(lookup_side(portfolios.select(*PORTFOLIO_KEY, "draws")), PORTFOLIO_KEY)
-        .groupBy("strategy_id", *_PERIOD, F.pmod(F.xxhash64("trade_code"), "draws").alias("draw"))
+        .groupBy("strategy_id", *_PERIOD, "draws", draw)
         .agg(F.sort_array(F.collect_list("weight")).alias("weights"))
-        .repartition(market.spark.sparkContext.defaultParallelism)
-        .join(pools, _PERIOD, "left")
-        .select(*PORTFOLIO_KEY, F.posexplode(_random_gains(trials)).alias("trial", "gain"))
-        .groupBy(*PORTFOLIO_KEY, "trial")
-        .agg(F.sum("gain").alias("gain"))
+    )
+    outcomes = (
+        _trial_gains(draws, lookup_side(pools, _MAX_BROADCAST_PERIODS), trials)
         .groupBy("strategy_id", "trial")
         .agg((F.product(1 + F.col("gain")) - 1).alias("outcome"))
     )
@@ -98,6 +100,23 @@ def luck_test(positions: DataFrame, market: Market, trials: int = TRIALS) -> Dat
     return joined.groupBy(*strategies.columns).agg(F.avg(matches).alias("p_value"))
 
 
+def _trial_gains(draws: DataFrame, pools: DataFrame, trials: int) -> DataFrame:
+    """Each portfolio's ``gain`` per ``trial``.
+
+    A strategy's portfolios of one draw share a task, which can compound them before any shuffle.
+    Only larger portfolios are spread over tasks and have their gains added up across them.
+    """
+
+    def gains(rows: DataFrame, *keys: str) -> DataFrame:
+        by_trial = F.posexplode(_random_gains(trials)).alias("trial", "gain")
+        spread = spread_by(rows, keys, _DRAWS_PER_TASK)
+        return spread.join(pools, _PERIOD, "left").select(*PORTFOLIO_KEY, by_trial)
+
+    parts = gains(draws.where("draws > 1"), *PORTFOLIO_KEY, "draw")
+    large = parts.groupBy(*PORTFOLIO_KEY, "trial").agg(F.sum("gain").alias("gain"))
+    return gains(draws.where("draws = 1"), "strategy_id").unionByName(large)
+
+
 def _random_gains(trials: int) -> Column:
     """What the row's ``weights`` earn in each trial. The row's key is the seed, so reruns agree."""
 
