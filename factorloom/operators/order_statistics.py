@@ -22,14 +22,19 @@ _FEW_VALUES = 4096
 
 
 def values_at_places(
-    rows: DataFrame, keys: Sequence[str], value: str, places: Callable[[Column], list[Column]]
+    rows: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    places: Callable[[Column], list[Column]],
+    copies: Column | int = 1,
 ) -> DataFrame:
     """Per group, the array ``values`` of its ``places(n)``-th smallest values, counting from 1.
 
     ``n`` is the size of the group. Keys must not be null, and values must be finite doubles.
+    A row stands for so many ``copies`` of its value.
     """
     keys = list(keys)
-    values = rows.select(*keys, F.col(value).alias("value"))
+    values = rows.select(*keys, F.col(value).alias("value"), F.lit(copies).alias("copies"))
     searches = materialize(
         values.groupBy(*keys)
         .agg(*_extent())
@@ -50,7 +55,7 @@ def medians(rows: DataFrame, keys: Sequence[str], value: str, name: str) -> Data
 
 def _extent(prefix: str = "") -> list[Column]:
     return [
-        F.count("*").alias(f"{prefix}size"),
+        F.sum("copies").alias(f"{prefix}size"),
         F.min("value").alias(f"{prefix}low"),
         F.max("value").alias(f"{prefix}high"),
     ]

@@ -8,12 +8,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from factorloom.functions.calendar import date_literal
-from factorloom.functions.numeric import without_noise
 from factorloom.functions.vectors import total
-from factorloom.operators.bounded import lookup_side
-from factorloom.operators.order_statistics import values_at_places
-from factorloom.operators.reuse import materialize, persisted
-from factorloom.plans.factors.panel import eligible_panel, factor_values, name_of_slot
+from factorloom.operators.reuse import materialize
+from factorloom.operators.vector_histograms import bin_counts, elements_at_places
+from factorloom.plans.factors.panel import PanelSource, eligible_panel, factor_values, name_of_slot
 from factorloom.plans.market.bars import Market
 from factorloom.plans.models.dataset import Periods
 from factorloom.sources.dated import month_of
@@ -41,28 +39,25 @@ def monthly_profile(panel: DataFrame) -> DataFrame:
     )
 
 
-def population_stability(panel: DataFrame, base_end: date) -> DataFrame:
+def population_stability(source: PanelSource, base_end: date) -> DataFrame:
     """Per factor and later month, the population stability index against values up to ``base_end``.
 
-    Bins are the base's exact deciles. The panel is read several times, so persist it first.
+    Bins are the base's exact deciles. The bars are read three times, so cache them first.
     """
-    month = F.when(F.col("dt") > date_literal(base_end), month_of("dt")).alias("month_start")
-    is_base = F.col("month_start").isNull()
-    values = factor_values(panel, month).dropna(subset="value")
-    values = values.withColumn("value", without_noise("value"))
-    edges = values_at_places(
-        values.where(is_base),
-        ["slot"],
-        "value",
+    panel, last_base_day = source.rows, date_literal(base_end)
+    in_base, vector = F.col("dt") <= last_base_day, F.col("factors").alias("vector")
+    edges = elements_at_places(
+        source.where(in_base).rows.select(vector),
+        len(source.factors),
         lambda n: [F.ceil(k * n / DRIFT_BINS) for k in range(1, DRIFT_BINS)],
     )
-    bin_no = sum((F.col("values")[k] < F.col("value")).cast("int") for k in range(DRIFT_BINS - 1))
+    period = F.when(in_base, last_base_day).otherwise(F.last_day("dt")).alias("period")
+    month = F.when(F.col("period") > last_base_day, month_of("period")).alias("month_start")
+    is_base = F.col("month_start").isNull()
     counts = [F.expr(f"sum(if(bin = {k}, count, 0))") for k in range(DRIFT_BINS)]
     histograms = materialize(
-        values.join(lookup_side(edges), "slot")
-        .groupBy("slot", "month_start", bin_no.alias("bin"))
-        .count()
-        .groupBy("slot", "month_start")
+        bin_counts(panel.select(period, vector), edges)
+        .groupBy("slot", month)
         .agg(F.sum("count").alias("value_count"), F.array(*counts).alias("counts"))
     )
     base = histograms.where(is_base).select("slot", _shares().alias("base_shares"))
@@ -89,5 +84,5 @@ def factor_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def factor_drift(spark: SparkSession, data_dir: str, periods: Periods = Periods()) -> DataFrame:
     """How far each factor's monthly distribution has moved from the one the model learned from."""
     market = Market.read(spark, data_dir)
-    with persisted(eligible_panel(market.bars, market.st_periods)) as panel:
-        return population_stability(panel, periods.valid_end)
+    with PanelSource.of_eligible(market.bars, market.st_periods).reused() as source:
+        return population_stability(source, periods.valid_end)
