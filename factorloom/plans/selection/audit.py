@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from factorloom.functions.calendar import Calendar
 from factorloom.operators.dedup import keep_last
+from factorloom.operators.skew import spread_by
 from factorloom.plans.market.bars import Market, by_stock, has_bar_key, has_usable_close
 from factorloom.plans.market.limits import with_limit_up
 from factorloom.plans.selection.momentum import (
@@ -18,6 +19,9 @@ from factorloom.plans.selection.momentum import (
 )
 from factorloom.plans.selection.rules import ranked_candidates
 
+# A task sorts each of its versions about five times over, once for every week that sees it.
+_VERSIONS_PER_TASK = 250_000
+
 
 def closes_as_known(deliveries: DataFrame, signal_days: Calendar, depth: int) -> DataFrame:
     """Per stock and signal day number ``week``, at least its last ``depth`` bars as known then.
@@ -46,9 +50,9 @@ def closes_as_known(deliveries: DataFrame, signal_days: Calendar, depth: int) ->
         F.max(F.when(is_final, F.col("arrived"))).over(next_finals),
     )
     never = F.lit(len(signal_days.days) + 1)
+    versions = keep_last(arrivals, ["trade_code", "dt", "arrived"], "row_id")
     return (
-        keep_last(arrivals, ["trade_code", "dt", "arrived"], "row_id")
-        .repartition("trade_code")
+        spread_by(versions, ["trade_code"], _VERSIONS_PER_TASK, counted=deliveries)
         .withColumn("replaced", F.min("arrived").over(later_versions))
         .where(has_usable_close())
         .withColumn("finals_so_far", F.count_if(is_final).over(by_stock()))
