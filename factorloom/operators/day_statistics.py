@@ -1,4 +1,4 @@
-"""Daily means and deviations of a vector column, without a row per element.
+"""Daily means, deviations and cross products of a vector column, without a row per element.
 
 Each task pools its rows into one summary per day, and the summaries of a day are pooled in turn
 (Chan, Golub and LeVeque, 1979). Both steps stream, so a task holds one batch and one summary per
@@ -14,11 +14,14 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from factorloom.functions.vectors import from_matrix, to_matrix
 from factorloom.operators.bounded import MAX_DAYS, arrow_table_of_at_most
 
 _SCHEMA = "dt date, counts array<bigint>, means array<double>, squares array<double>"
+# Pairs take several times the room of their rows, so only so many rows are paired at once.
+_PAIRED_ROWS = 500
 
 
 class _Summary(NamedTuple):
@@ -45,7 +48,45 @@ class _Summary(NamedTuple):
         return _Summary(counts, self.means + gap * share, squares)
 
 
-_DaySummaries = Iterator[tuple[np.datetime64, _Summary]]
+class _PairSummary(NamedTuple):
+    """Per pair of elements, over the rows that have both: the means and the products about them."""
+
+    counts: np.ndarray
+    x: np.ndarray
+    y: np.ndarray
+    xx: np.ndarray
+    xy: np.ndarray
+    yy: np.ndarray
+
+    @classmethod
+    def of(cls, values: np.ndarray, targets: np.ndarray) -> _PairSummary:
+        """Measuring from the first complete pair gives equal values a spread of exactly 0."""
+        x, y = values[:, None, :], targets[:, :, None]
+        both = ~np.isnan(x) & ~np.isnan(y)
+        counts, first = both.sum(axis=0, dtype=float), both.argmax(axis=0)
+        x, y = np.where(np.isnan(x), 0, x), np.where(np.isnan(y), 0, y)
+        x0, y0 = (np.take_along_axis(each, first[None], 0)[0] * (counts > 0) for each in (x, y))
+        x, y = (x - x0) * both, (y - y0) * both
+        dx, dy = (each.sum(axis=0) / np.maximum(counts, 1) for each in (x, y))
+        xx, xy, yy = (np.einsum("ijk,ijk->jk", a, b) for a, b in ((x, x), (x, y), (y, y)))
+        products = xx - counts * dx * dx, xy - counts * dx * dy, yy - counts * dy * dy
+        return cls(*(field.ravel() for field in (counts, x0 + dx, y0 + dy, *products)))
+
+    def pooled_with(self, other: _PairSummary) -> _PairSummary:
+        counts = self.counts + other.counts
+        dx, dy, share = other.x - self.x, other.y - self.y, other.counts / np.maximum(counts, 1)
+        weight = self.counts * share
+        return _PairSummary(
+            counts,
+            self.x + dx * share,
+            self.y + dy * share,
+            self.xx + other.xx + weight * dx * dx,
+            self.xy + other.xy + weight * dx * dy,
+            self.yy + other.yy + weight * dy * dy,
+        )
+
+
+_DaySummaries = Iterator[tuple[np.datetime64, _Summary | _PairSummary]]
 
 
 def day_statistics(rows: DataFrame, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -64,17 +105,48 @@ def day_statistics(rows: DataFrame, width: int) -> tuple[np.ndarray, np.ndarray,
     return table["dt"].to_numpy(), means, np.sqrt(squares / freedom)
 
 
-def _of_rows(batch: pa.RecordBatch) -> _DaySummaries:
-    dates, values = batch["dt"].to_numpy(zero_copy_only=False), to_matrix(batch["vector"])
-    measured = batch["measured"].fill_null(False).to_numpy(zero_copy_only=False)
+def day_products(rows: DataFrame, width: int) -> DataFrame:
+    """Per day, ``slot`` of ``vector`` (x) and ``target`` of ``targets`` (y), their cross products.
+
+    ``xx``, ``xy`` and ``yy`` are summed about the means of the ``count`` rows that have both.
+    """
+    schema = ", ".join(["dt date", *(f"{name} array<double>" for name in _PairSummary._fields)])
+    pairs = F.arrays_zip(F.col("counts").alias("count"), "xx", "xy", "yy")
+    return (
+        rows.select("dt", "vector", "targets")
+        .mapInArrow(partial(_pool, _of_pairs), schema)
+        .repartition("dt")
+        .mapInArrow(partial(_pool, partial(_of_summaries, kind=_PairSummary)), schema)
+        .select("dt", F.posexplode(pairs))
+        .selectExpr("dt", f"pos % {width} AS slot", f"int(pos div {width}) AS target", "col.*")
+    )
+
+
+def _days(batch: pa.RecordBatch) -> Iterator[tuple[np.datetime64, np.ndarray]]:
+    """Each day of the batch with the places of its rows."""
+    dates = batch["dt"].to_numpy(zero_copy_only=False)
     order = np.argsort(dates, kind="stable")
     days, firsts = np.unique(dates[order], return_index=True)
-    for day, own in zip(days, np.split(order, firsts[1:])):
+    return zip(days, np.split(order, firsts[1:]))
+
+
+def _of_rows(batch: pa.RecordBatch) -> _DaySummaries:
+    values = to_matrix(batch["vector"])
+    measured = batch["measured"].fill_null(False).to_numpy(zero_copy_only=False)
+    for day, own in _days(batch):
         yield day, _Summary.of(values[own[measured[own]]])
 
 
-def _of_summaries(batch: pa.RecordBatch) -> _DaySummaries:
-    summaries = map(_Summary, *(to_matrix(batch[name]) for name in _Summary._fields))
+def _of_pairs(batch: pa.RecordBatch) -> _DaySummaries:
+    values, targets = to_matrix(batch["vector"]), to_matrix(batch["targets"])
+    for day, own in _days(batch):
+        for start in range(0, len(own), _PAIRED_ROWS):
+            some = own[start : start + _PAIRED_ROWS]
+            yield day, _PairSummary.of(values[some], targets[some])
+
+
+def _of_summaries(batch: pa.RecordBatch, kind: type = _Summary) -> _DaySummaries:
+    summaries = map(kind, *(to_matrix(batch[name]) for name in kind._fields))
     return zip(batch["dt"].to_numpy(zero_copy_only=False), summaries)
 
 
@@ -87,4 +159,4 @@ def _pool(
             totals[day] = totals[day].pooled_with(summary) if day in totals else summary
     if totals:
         vectors = (from_matrix(np.array(field)) for field in zip(*totals.values()))
-        yield pa.record_batch([pa.array(np.array([*totals])), *vectors], ["dt", *_Summary._fields])
+        yield pa.record_batch([pa.array(np.array([*totals])), *vectors], ["dt", *summary._fields])

@@ -9,8 +9,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from factorloom.functions.numeric import NEGLIGIBLE_SPREAD
+from factorloom.functions.vectors import array_literal
 from factorloom.operators.bounded import local_table
-from factorloom.plans.factors.panel import eligible_panel, factor_names, factor_values, name_of_slot
+from factorloom.operators.day_statistics import day_products
+from factorloom.plans.factors.panel import eligible_panel, factor_names, name_of_slot
 from factorloom.plans.market.bars import Market
 from factorloom.plans.models.dataset import with_forward_returns
 from factorloom.plans.research.ranks import MIN_STOCKS_FOR_CORRELATION
@@ -26,17 +28,13 @@ def information_coefficients(market: Market, horizons: Sequence[int]) -> DataFra
     returns = {f"return_{days}": days for days in horizons}
     bars = with_forward_returns(market.bars, market.calendar, returns)
     panel = eligible_panel(bars, market.st_periods, keep=list(returns))
-    by_horizon = [
-        F.struct(F.lit(days).alias("horizon"), _correlation_with(name).alias("ic"))
-        for name, days in returns.items()
-    ]
+    pairs = panel.withColumns({"vector": F.col("factors"), "targets": F.array(*returns)})
+    horizon = F.get(array_literal(returns.values(), "int"), "target").alias("horizon")
     slots = range(len(factor_names(panel)))
     every_pair = local_table(market.spark, product(slots, horizons), "slot int, horizon int")
     return (
-        factor_values(panel, "dt", *returns)
-        .groupBy("dt", "slot")
-        .agg(F.array(*by_horizon).alias("ics"))
-        .select("slot", F.inline("ics"))
+        day_products(pairs, len(slots))
+        .select("slot", horizon, _correlation().alias("ic"))
         .unionByName(every_pair, allowMissingColumns=True)
         .groupBy(name_of_slot(panel), "horizon")
         .agg(
@@ -48,12 +46,11 @@ def information_coefficients(market: Market, horizons: Sequence[int]) -> DataFra
     )
 
 
-def _correlation_with(later_return: str) -> Column:
+def _correlation() -> Column:
     """Over the stocks that have both; null if they are too few or either side hardly varies."""
-    pair = (later_return, "value")
-    count, xx, yy = F.regr_count(*pair), F.regr_sxx(*pair), F.regr_syy(*pair)
+    count, xx, yy = F.col("count"), F.col("xx"), F.col("yy")
     both_vary = F.least(xx, yy) >= (count - 1) * NEGLIGIBLE_SPREAD**2
-    correlation = F.regr_sxy(*pair) / F.sqrt(xx * yy)
+    correlation = F.col("xy") / F.sqrt(xx * yy)
     return F.when((count >= MIN_STOCKS_FOR_CORRELATION) & both_vary, correlation)
 
 
