@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from factorloom.operators.reuse import materialize
+from factorloom.session import setting
 from factorloom.sources.csv_dialect import BAR_HEADERS
 from factorloom.sources.tables import BAR_TYPES, BAR_VALUES
 
@@ -20,20 +21,29 @@ _DATE = r"\A(?!0000)([0-9]{4}-[0-9]{2}-[0-9]{2})(?: (?:[01][0-9]|2[0-3])(?::[0-5
 _WHOLE_NUMBER = r"\A-?[0-9]+\z"
 _MONEY = r"\A-?[0-9]+(\.[0-9]{1,2})?\z"
 
+# By default Spark lists each subfolder in a task of its own, and counts every file as 4 MB or more.
+# An archive of small files then spends its time starting tasks.
+_LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+_FILE_COST_SETTING = "spark.sql.files.openCostInBytes"
+_FILE_COST = "128k"
+
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every line below the header of the UTF-8 files in ``folder``, except the empty ones.
 
     Columns are ``file``, ``line_no`` (the header is line 1), ``text`` and the file's ``header``.
     """
-    lines = materialize(
-        spark.read.text(folder, lineSep="\n", recursiveFileLookup=True).select(
-            F.col("_metadata.file_path").alias("file"),
-            F.col("_metadata.file_block_start").alias("block"),
-            F.monotonically_increasing_id().alias("id"),
-            F.regexp_replace("value", r"\r\z", "").alias("text"),
+    with setting(spark, _LISTING_TASKS_SETTING, str(4 * spark.sparkContext.defaultParallelism)):
+        files = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True)
+    with setting(spark, _FILE_COST_SETTING, _FILE_COST):
+        lines = materialize(
+            files.select(
+                F.col("_metadata.file_path").alias("file"),
+                F.col("_metadata.file_block_start").alias("block"),
+                F.monotonically_increasing_id().alias("id"),
+                F.regexp_replace("value", r"\r\z", "").alias("text"),
+            )
         )
-    )
     by_block = Window.partitionBy("file").orderBy("block")
     header = F.regexp_replace(F.first("first_line").over(by_block), r"\A\x{FEFF}", "")
     lines_before = F.sum("line_count").over(by_block) - F.col("line_count")
