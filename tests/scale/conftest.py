@@ -1,6 +1,8 @@
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from factorloom.plans.factors.panel import MAX_CACHED_VALUES_SETTING
+from tests.scale.plans import rows_shuffled
 
 
 @pytest.fixture
@@ -19,3 +21,24 @@ def stored(spark, settings, monkeypatch) -> list:
     for name in ("persist", "checkpoint"):
         monkeypatch.setattr(frame_type, name, noting(getattr(frame_type, name)))
     return seen
+
+
+@pytest.fixture
+def small_tasks(monkeypatch) -> int:
+    """Gives a task so few deliveries that a small market counts as large."""
+    monkeypatch.setattr("factorloom.plans.market.bars._DELIVERIES_PER_TASK", 2000, raising=False)
+    return 2000
+
+
+@pytest.fixture
+def shuffled(settings, monkeypatch) -> list[int]:
+    """The row counts of the shuffles behind what gets written when no table is broadcast."""
+    settings("spark.sql.autoBroadcastJoinThreshold", -1)
+    counts, write = [], DataFrameWriter.parquet
+
+    def note_and_write(writer, *arguments, **options):
+        counts.extend(rows_shuffled(writer._df))
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_and_write)
+    return counts

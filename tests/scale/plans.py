@@ -11,6 +11,11 @@ def holds_factors(rows: DataFrame) -> bool:
 
 def most_rows_shuffled(result: DataFrame) -> int:
     """Runs ``result``, and gives the row count of its largest shuffle."""
+    return max(rows_shuffled(result))
+
+
+def rows_shuffled(result: DataFrame) -> list[int]:
+    """Runs ``result``, and gives the row count of each of its shuffles."""
 
     def shuffles(node) -> Iterator[int]:
         if node.nodeName() == "Exchange":
@@ -21,4 +26,4 @@ def most_rows_shuffled(result: DataFrame) -> int:
             yield from shuffles(node.children().apply(at))
 
     result.collect()
-    return max(shuffles(result._jdf.queryExecution().executedPlan().executedPlan()))
+    return list(shuffles(result._jdf.queryExecution().executedPlan().executedPlan()))
