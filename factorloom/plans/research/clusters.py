@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
@@ -9,22 +14,39 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from factorloom.functions.numeric import without_noise
-from factorloom.functions.vectors import total
+from factorloom.functions.vectors import from_matrix, total
 from factorloom.operators.bounded import collect_at_most, local_table
 from factorloom.operators.reuse import materialize
+from factorloom.plans.factors.panel import PanelSource
 from factorloom.plans.factors.scaling import ScaledPanel
 from factorloom.plans.market.bars import Market
-from factorloom.plans.models.dataset import Periods, model_panel
+from factorloom.plans.models.dataset import Periods
 
 _MAX_ITERATIONS = 100
 _MAX_STARTS = 10
 
 
 def stock_profiles(panel: ScaledPanel) -> DataFrame:
-    """Each stock's mean factor vector as ``profile``, and the ``day_count`` behind it."""
-    mean = vector_to_array(Summarizer.mean(array_to_vector(panel.vector())))
-    by_stock = panel.rows.groupBy("trade_code")
-    return by_stock.agg(F.count("*").alias("day_count"), mean.alias("profile"))
+    """Each stock's mean factor vector as ``profile``, and the ``day_count`` behind it.
+
+    Spark sorts the vectors that it averages, on disk if they are many. So each run of a stock's
+    rows is first reduced to one vector.
+    """
+    scale = panel.scale
+
+    def run_means(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            runs = pc.run_end_encode(batch["trade_code"], run_end_type=pa.int64())
+            ends = runs.run_ends.to_numpy()
+            days = np.diff(ends, prepend=0)
+            sums = np.add.reduceat(scale(batch["dt"], batch["factors"]), ends - days)
+            means = from_matrix(sums / days[:, np.newaxis])
+            yield pa.record_batch({"trade_code": runs.values, "days": days, "mean": means})
+
+    rows = panel.rows.select("trade_code", "dt", "factors")
+    parts = rows.mapInArrow(run_means, "trade_code string, days bigint, mean array<double>")
+    mean = vector_to_array(Summarizer.mean(array_to_vector(F.col("mean")), F.col("days")))
+    return parts.groupBy("trade_code").agg(F.sum("days").alias("day_count"), mean.alias("profile"))
 
 
 def clustered(profiles: DataFrame, cluster_count: int) -> DataFrame:
@@ -69,6 +91,8 @@ def stock_clusters(
     spark: SparkSession, data_dir: str, cluster_count: int = 8, periods: Periods = Periods()
 ) -> DataFrame:
     """Clusters of stocks whose scaled factors were alike during the test period."""
-    with model_panel(Market.read(spark, data_dir)) as panel:
-        profiles = materialize(stock_profiles(panel.where(periods.is_test())))
+    market = Market.read(spark, data_dir).spread_by_stock()
+    universe = PanelSource.of_eligible(market.bars, market.st_periods)
+    with universe.where(periods.is_test()).reused() as source:
+        profiles = materialize(stock_profiles(ScaledPanel.fit(source)))
     return clustered(profiles, cluster_count)
