@@ -36,9 +36,13 @@ class ChangedStocks:
         """The table's rows of these stocks, each from so many days before its own ``since`` on."""
         if day is None:
             return self.rows_where(table, F.lit(True))
-        first_month = (self._first_day - timedelta(days=days_before)).replace(day=1)
-        months = {month for month in table.periods() if month >= first_month}
-        return self.rows_where(table, F.col(day) >= F.date_sub("since", days_before), months)
+        is_recent = F.col(day) >= F.date_sub("since", days_before)
+        return self.rows_where(table, is_recent, self._months(table, days_before))
+
+    def rows_before(self, table: KeyedTable, day: str, days_before: int) -> DataFrame:
+        """The table's rows of these stocks, each on so many days before its own ``since``."""
+        is_near = F.datediff("since", day).between(1, days_before)
+        return self.rows_where(table, is_near, self._months(table, days_before))
 
     def rows_where(
         self, table: KeyedTable, condition: Column, months: set[date] | None = None
@@ -52,6 +56,10 @@ class ChangedStocks:
             months, lambda rows: rows.where(self._listed).join(stocks, matches, "left_semi")
         )
 
+    def _months(self, table: KeyedTable, days_before: int) -> set[date]:
+        first_month = (self._first_day - timedelta(days=days_before)).replace(day=1)
+        return {month for month in table.periods() if month >= first_month}
+
 
 class KnownCloses:
     """The last version of every close. Unusable ones are kept too: they outrank older versions."""
@@ -71,8 +79,9 @@ class KnownCloses:
         Older closes are read only for the few stocks that the recent ones leave short.
         """
         recent = changed.rows_in(self._table, "dt", USUAL_LOOKBACK_DAYS).where(has_usable_close())
-        earlier = recent.join(changed.stocks, "trade_code").where(F.col("dt") < F.col("since"))
-        covered = earlier.groupBy("trade_code").count().where(F.col("count") >= earlier_bars)
+        earlier = changed.rows_before(self._table, "dt", USUAL_LOOKBACK_DAYS)
+        counts = earlier.where(has_usable_close()).groupBy("trade_code").count()
+        covered = counts.where(F.col("count") >= earlier_bars)
         short = ChangedStocks(changed.stocks.join(covered, "trade_code", "left_anti"), "since")
         old = short.rows_where(self._table, F.col("dt") < F.date_sub("since", USUAL_LOOKBACK_DAYS))
         closes = recent.unionByName(old.where(has_usable_close())).drop("row_id")

@@ -62,7 +62,7 @@ class ExecutionCheck(FeedJob):
         due = materialize(keep_last(stale.union(arrived), POSITION_KEY, "line_id"))
         stocks = ChangedStocks(due, "exec_date")
         checked = with_status(due, self._closes.bars_since(stocks, earlier_bars=1))
-        self._table.upsert(materialize(checked.withColumn("batch_no", F.lit(batch_no))))
+        self._table.upsert_distinct(checked.withColumn("batch_no", F.lit(batch_no)), counted=due)
 
 
 def stream_execution_check(
