@@ -3,16 +3,20 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from factorloom.operators.bounded import lookup_side
 from factorloom.operators.reuse import materialize
+from factorloom.session import setting
 
 MAX_GROUP_ROWS_SETTING = "spark.factorloom.maxGroupRows"
 _DEFAULT_MAX_GROUP_ROWS = 100_000
+_SHUFFLE_WIDTH_SETTING = "spark.sql.shuffle.partitions"
+_ROWS_PER_PARTITION = 500_000
 
 Transform = Callable[[DataFrame], DataFrame]
 
@@ -34,6 +38,18 @@ def spread_by(
     return rows.repartition(max(tasks, rows.sparkSession.sparkContext.defaultParallelism), *keys)
 
 
+@contextmanager
+def shuffles_sized_for(spark: SparkSession, row_count: int) -> Iterator[None]:
+    """Give the block's shuffles enough partitions for so many narrow rows.
+
+    Spark merges small partitions, but never splits those of a sort or an aggregation.
+    """
+    needed = math.ceil(row_count / _ROWS_PER_PARTITION)
+    width = max(needed, int(spark.conf.get(_SHUFFLE_WIDTH_SETTING)))
+    with setting(spark, _SHUFFLE_WIDTH_SETTING, str(width)):
+        yield
+
+
 def by_group_size(
     rows: DataFrame,
     keys: Sequence[str],

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from factorloom.operators.reuse import persisted
+from factorloom.operators.skew import shuffles_sized_for
 from factorloom.sources.csv_dialect import (
     BAR_HEADERS,
     MAX_LINES_PER_TASK,
@@ -85,9 +86,12 @@ class HistoryStore:
         order = history_order() + (["line_no"] if "line_no" in rows.columns else [])
         lines = rows.orderBy(*order).drop("line_no").withColumnsRenamed(BAR_HEADERS)
         with persisted(rows), self._versions.publishing() as draft:
-            lines.write.options(**WRITE_OPTIONS).csv(draft.path)
+            extent = _extent(rows)
+            # A file is read by one task, so a longer history needs more files, not larger ones.
+            with shuffles_sized_for(rows.sparkSession, extent[0]):
+                lines.write.options(**WRITE_OPTIONS).csv(draft.path)
             draft.write_text(_SCHEMA_FILE, lines.schema.toNullable().toDDL())
-            draft.write_text(_EXTENT_FILE, json.dumps(_extent(rows), default=str))
+            draft.write_text(_EXTENT_FILE, json.dumps(extent, default=str))
 
 
 def _extent(rows: DataFrame) -> tuple[int, date | None, date | None]:
