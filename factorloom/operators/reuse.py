@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from factorloom.session import setting
 from factorloom.sources.workspace import shared_folder
@@ -23,11 +23,15 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 def materialize_alone(rows: DataFrame) -> DataFrame:
     """The same, and Spark frees the shuffle files behind the rows at once, not some time later."""
-    with setting(rows.sparkSession, _SHUFFLE_CLEANUP_SETTING, "true"):
-        # The setting holds for DataFrames that are made while it is on.
+    with freeing_shuffles(rows.sparkSession):
         return materialize(rows.select("*"))
 
 
+def freeing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """DataFrames and writes that are made in the block free their shuffle files once they ran."""
+    return setting(spark, _SHUFFLE_CLEANUP_SETTING, "true")
+
+
 @contextmanager
 def persisted(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache for the length of the block. Lost partitions are recomputed from their lineage."""

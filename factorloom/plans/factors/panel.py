@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from factorloom.functions.exchange import on_main_board
 from factorloom.functions.vectors import array_literal
+from factorloom.operators.buckets import bucketed
 from factorloom.operators.reuse import persisted
 from factorloom.operators.rolling import Rolling
 from factorloom.plans.factors import catalogue
@@ -78,6 +79,10 @@ class PanelSource:
     keep: Sequence[str] = ()
     in_batches: bool = False
     stored: DataFrame | None = None
+    # The number of tasks over which the bars are spread by stock.
+    tasks: int = 1
+    # Whether the panel is still read after the block that keeps its bars.
+    read_later: bool = False
 
     @classmethod
     def of_all(cls, bars: DataFrame, keep: Sequence[str] = ()) -> PanelSource:
@@ -90,16 +95,22 @@ class PanelSource:
         st_periods: DataFrame,
         factors: Sequence[Factor] = FACTORS,
         keep: Sequence[str] = (),
+        tasks: int = 1,
     ) -> PanelSource:
         """The spells are joined while the rows are narrow, so the wide rows are never shuffled."""
         flagged = with_special_treatment(bars.where(on_main_board()), st_periods)
         marked = flagged.withColumn("in_panel", ~F.col("under_st")).drop("under_st")
-        return cls(marked, factors, keep)
+        return cls(marked, factors, keep, tasks=tasks)
 
     @property
     def names(self) -> list[str]:
         return [factor.name for factor in self.factors]
 
+    @property
+    def is_bucketed(self) -> bool:
+        """Whether the bars are kept in files, being more than the cores can take at once."""
+        return self.tasks > self.bars.sparkSession.sparkContext.defaultParallelism
+
     @property
     def keys(self) -> DataFrame:
         """The panel's rows without their factors, which are then not computed."""
@@ -127,9 +138,12 @@ class PanelSource:
     @contextmanager
     def cached(self) -> Iterator[PanelSource]:
         """Keep the bars for the length of the block, laid out so that no pass shuffles them."""
-        # A window makes Spark group and sort by stock only if the bars are not yet in that order.
-        in_order = self.bars.withColumn("place", F.row_number().over(by_stock()))
-        with persisted(in_order) as bars:
+        if self.is_bucketed:
+            kept = bucketed(self.bars, "trade_code", "dt", self.tasks, self.read_later)
+        else:
+            # A window makes Spark group and sort by stock only if the bars are not yet in order.
+            kept = persisted(self.bars.withColumn("place", F.row_number().over(by_stock())))
+        with kept as bars:
             yield replace(self, bars=bars)
 
     @contextmanager

@@ -98,6 +98,8 @@ class Market:
     reuse_closes: bool = False
     # The market that this one is a part of, which knows the calendar and the newest day.
     whole: Market | None = None
+    # The number of tasks over which ``spread_by_stock`` has dealt the stocks.
+    tasks: int = 1
 
     @classmethod
     def read(cls, spark: SparkSession, data_dir: str, reuse_closes: bool = False) -> Market:
@@ -165,7 +167,7 @@ class Market:
             return self
         deliveries = _dealt_by_stock(self.deliveries, tasks)
         st_periods = self.st_periods.distinct().repartition(tasks, "trade_code")
-        return replace(self, deliveries=deliveries, st_periods=st_periods, whole=self)
+        return replace(self, deliveries=deliveries, st_periods=st_periods, whole=self, tasks=tasks)
 
     def until(self, day: date) -> Market:
         """The market without any bar after ``day``."""

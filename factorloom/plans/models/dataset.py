@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -77,8 +77,8 @@ def with_forward_returns(
 def labelled_source(market: Market, factors: Sequence[Factor] = FACTORS) -> PanelSource:
     """The universe with ``label``, the return of holding the stock for a week, and its end."""
     bars = with_forward_returns(market.bars, market.calendar, {"label": HOLDING_DAYS})
-    bars = with_label_end(bars, market.calendar)
-    return PanelSource.of_eligible(bars, market.st_periods, factors, ["label", "label_end"])
+    bars, labels = with_label_end(bars, market.calendar), ["label", "label_end"]
+    return PanelSource.of_eligible(bars, market.st_periods, factors, labels, market.tasks)
 
 
 def with_label_end(rows: DataFrame, calendar: Calendar) -> DataFrame:
@@ -87,9 +87,15 @@ def with_label_end(rows: DataFrame, calendar: Calendar) -> DataFrame:
 
 
 @contextmanager
-def model_panel(market: Market, factors: Sequence[Factor] = FACTORS) -> Iterator[ScaledPanel]:
-    """The labelled panel scaled by day. Its bars are cached for the length of the block."""
-    with labelled_source(market.spread_by_stock(), factors).reused() as source:
+def model_panel(
+    market: Market, factors: Sequence[Factor] = FACTORS, read_later: bool = False
+) -> Iterator[ScaledPanel]:
+    """The labelled panel scaled by day. Its bars are kept for the length of the block.
+
+    Set ``read_later`` if rows of the panel are only computed after the block.
+    """
+    labelled = labelled_source(market.spread_by_stock(), factors)
+    with replace(labelled, read_later=read_later).reused() as source:
         yield ScaledPanel.fit(source)
 
 
@@ -118,7 +124,7 @@ def tuning_moments(market: Market, periods: Periods) -> list[Moments]:
 
 def training_set(spark: SparkSession, data_dir: str, periods: Periods = Periods()) -> DataFrame:
     """The rows that models learn from and score, with one column per scaled factor."""
-    with model_panel(Market.read(spark, data_dir)) as panel:
+    with model_panel(Market.read(spark, data_dir), read_later=True) as panel:
         split, scaled = periods.split().alias("data_split"), panel.vector().alias("scaled")
         rows = panel.where(periods.split().isNotNull()).rows
     rows = rows.select("dt", "trade_code", split, "label", "label_end", scaled)

@@ -92,7 +92,7 @@ def stock_clusters(
 ) -> DataFrame:
     """Clusters of stocks whose scaled factors were alike during the test period."""
     market = Market.read(spark, data_dir).spread_by_stock()
-    universe = PanelSource.of_eligible(market.bars, market.st_periods)
+    universe = PanelSource.of_eligible(market.bars, market.st_periods, tasks=market.tasks)
     with universe.where(periods.is_test()).reused() as source:
         profiles = materialize(stock_profiles(ScaledPanel.fit(source)))
     return clustered(profiles, cluster_count)

@@ -55,7 +55,8 @@ def read_factor_list(spark: SparkSession, path: str) -> list[str]:
 def factor_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The correlation of every pair of scaled factors over all days."""
     market = Market.read(spark, data_dir).spread_by_stock()
-    with PanelSource.of_eligible(market.bars, market.st_periods).reused() as source:
+    universe = PanelSource.of_eligible(market.bars, market.st_periods, tasks=market.tasks)
+    with universe.reused() as source:
         (moments,) = ScaledPanel.fit(source).moments(F.lit(0), 1)
     correlation = moments.correlation
     pairs = [

@@ -80,6 +80,10 @@ class Folder:
         """Remove an entry that the caller itself has made in this run, under a name of its own."""
         self._fs.delete(self._at(name), True)
 
+    def remove_own_at_exit(self, name: str) -> None:
+        """The same, but only when the application ends."""
+        self._fs.deleteOnExit(self._at(name))
+
     @contextmanager
     def staging(self) -> Iterator[str]:
         """The name of a new hidden subfolder, which is removed afterwards."""
