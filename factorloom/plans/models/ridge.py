@@ -103,10 +103,12 @@ def prediction_attribution(
     periods: Periods = Periods(),
 ) -> DataFrame:
     """Each test-period score as the contributions of the six factor families."""
-    with model_panel(Market.read(spark, data_dir)) as panel:
+    with model_panel(Market.read(spark, data_dir), read_later=True) as panel:
         (train,) = split_moments(panel, periods, "train")
         model = LinearModel.fit(train, penalty, periods.train_end)
-        return materialize(model.family_contributions(_rows_to_score(panel, periods, model)))
+        contributions = model.family_contributions(_rows_to_score(panel, periods, model))
+        # Bucketed bars outlast the block, and take less room than a copy of the result would.
+        return contributions if panel.source.is_bucketed else materialize(contributions)
 
 
 def factor_importance(
